@@ -1,0 +1,106 @@
+"""Report cleaning and mapping against the plain-Python statement of the rules."""
+
+from __future__ import annotations
+
+import os
+from decimal import Decimal
+
+import pytest
+
+from folhaflow import queries as Q
+from tests import brute_force as B
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data(request):
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    d = os.path.join(root, request.param)
+    return d, B.clean_all(os.path.join(d, "va_sheet_rows.parquet"))
+
+
+def test_layout(spark, data):
+    d, expected = data
+    got = {r.report_id: r.asDict() for r in Q.report_layout(spark, d).collect()}
+    assert set(got) == set(expected)
+    for rid, (layout, _, _, _) in expected.items():
+        row = got[rid]
+        for k, v in layout.items():
+            assert row[k] == v, (rid, k)
+
+
+def test_row_kinds(spark, data):
+    d, expected = data
+    got = {(r.report_id, r.row_idx): r.row_kind for r in Q.row_kinds(spark, d).collect()}
+    want = {(rid, i): k for rid, (_, kinds, _, _) in expected.items() for i, k in kinds.items()}
+    assert got == want
+
+
+def test_clean_records(spark, data):
+    d, expected = data
+    got = {(r.report_id, r.row_idx): (r.name, r.tax_id, r.post, r.amount)
+           for r in Q.clean_records(spark, d).collect()}
+    want = {(rid, rec["row_idx"]): (rec["name"], rec["tax_id"], rec["post"], rec["amount"])
+            for rid, (_, _, recs, _) in expected.items() for rec in recs}
+    assert got == want
+
+
+def test_report_meta(spark, data):
+    d, expected = data
+    got = {r.report_id: (r.period, r.map_code) for r in Q.report_meta(spark, d).collect()}
+    want = {rid: (m["period"], m["map_code"]) for rid, (_, _, _, m) in expected.items() if m is not None}
+    assert got == want
+
+
+def test_report_errors(spark, data):
+    d, expected = data
+    got = {r.report_id: (r.code, r.detail) for r in Q.report_errors(spark, d).collect()}
+    want = {}
+    for rid, (layout, _, recs, meta) in expected.items():
+        missing = [n for n, k in zip(("NOME", "CPF", "POSTO", "VALOR"),
+                                     ("name_pos", "tax_id_pos", "post_pos", "amount_pos"))
+                   if layout[k] is None]
+        if missing:
+            want[rid] = ("BAD_HEADER", ",".join(missing))
+        elif not recs:
+            want[rid] = ("NO_RECORDS", "")
+    assert got == want
+
+
+def test_mapping_table(spark, data):
+    d, _ = data
+    expected = B.mapping_tables(os.path.join(d, "post_mapping_rows.parquet"))
+    got = {(r.mapping_id, r.post_key): (r.contract, r.row_idx) for r in Q.mapping_load(spark, d).collect()}
+    want = {(m, k): (c, i) for m, t in expected.items() for k, (c, i, _) in t.items()}
+    assert got == want
+
+
+def test_contract_summary_adds_up_to_kpis(spark, data):
+    d, expected = data
+    summary = Q.contract_summary(spark, d).collect()
+    kpis = {r.report_id: r for r in Q.report_kpis(spark, d).collect()}
+    per_report = {}
+    for r in summary:
+        n, t = per_report.get(r.report_id, (0, Decimal(0)))
+        per_report[r.report_id] = (n + r.n_records, t + r.total_amount)
+    assert set(per_report) == set(kpis)
+    for rid, (n, t) in per_report.items():
+        assert kpis[rid].n_records == n and kpis[rid].total_amount == t
+    want_total = sum(rec["amount"] for _, (_, _, recs, _) in expected.items() for rec in recs)
+    assert sum(t for _, t in per_report.values()) == want_total
+
+
+def test_assignment_uses_latest_mapping(spark, data):
+    d, expected = data
+    tables = B.mapping_tables(os.path.join(d, "post_mapping_rows.parquet"))
+    import pyarrow.parquet as pq
+    pub = {}
+    for r in pq.read_table(os.path.join(d, "post_mapping_rows.parquet"), columns=["mapping_id", "published_at"]).to_pylist():
+        pub[r["mapping_id"]] = r["published_at"]
+    latest = max(pub, key=lambda m: (pub[m], m))
+    table = tables.get(latest, {})
+    got = {(r.report_id, r.row_idx): r.contract for r in Q.assign_contracts(spark, d).collect()}
+    want = {(rid, rec["row_idx"]): table.get(B.key(rec["post"]), ("SEM_CONTRATO",))[0]
+            for rid, (_, _, recs, _) in expected.items() for rec in recs}
+    assert got == want
