@@ -20,6 +20,8 @@ from folhaflow.operators import mapping as M
 from folhaflow.operators import quality as Q
 from folhaflow.operators import reports as R
 from folhaflow.operators import summaries as S
+from folhaflow.plans import export as X
+from folhaflow.plans import requests as P
 from folhaflow.sources import deliveries as D
 from folhaflow.sources import tables as T
 
@@ -255,3 +257,119 @@ def contract_amount_stats(spark: SparkSession, data_dir: str, mapping_id: int |
     return S.contract_amount_stats(ReportContext(spark, data_dir, mapping_id).assigned)
 
 
+
+
+# ---- quality and people -------------------------------------------------------------
+
+def tax_id_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, padded, over-long and fine tax IDs per report."""
+    return Q.tax_id_quality(ReportContext(spark, data_dir).classified)
+
+
+def amount_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose amount text could not be read as a number."""
+    return Q.amount_parse_failures(ReportContext(spark, data_dir).classified)
+
+
+def duplicate_people_in_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People listed more than once in the same report."""
+    return Q.duplicate_people_in_report(ReportContext(spark, data_dir).records)
+
+
+def tax_id_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax IDs printed under different names across reports."""
+    return Q.tax_id_name_conflicts(ReportContext(spark, data_dir).records)
+
+
+def people_in_several_contracts(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
+    """People split across several contracts within one report."""
+    return Q.people_in_several_contracts(ReportContext(spark, data_dir, mapping_id).assigned)
+
+
+def employee_monthly_history(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
+    """Money and contracts per person and report month."""
+    return Q.employee_monthly_history(_assigned_with_month(ReportContext(spark, data_dir, mapping_id)))
+
+
+def employee_amount_changes(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
+    """Change of each person's monthly amount from their previous month."""
+    return Q.employee_amount_changes(employee_monthly_history(spark, data_dir, mapping_id))
+
+
+def late_deliveries(spark: SparkSession, data_dir: str, grace_days: int = 35) -> DataFrame:
+    """Report files that arrived long after the month they cover (every delivery, not only current)."""
+    rows = T.sheet_rows(spark, data_dir)
+    files = D.delivered_files(rows)
+    body = D.file_sheet_rows(rows)
+    layout = R.report_layout(body, files)
+    meta = R.report_meta(R.classify_rows(body, layout))
+    months = meta.select("file_id", R.period_month(F.col("period")).alias("month"))
+    return Q.late_deliveries(files.join(months, "file_id"), grace_days)
+
+
+def company_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months each company delivered a readable report for, gaps included."""
+    ctx = ReportContext(spark, data_dir)
+    return Q.company_month_coverage(ctx.report_months, ctx.errors)
+
+
+# ---- export requests and export plans -------------------------------------------------
+
+def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    known_reports = T.sheet_rows(spark, data_dir).select("report_id").unionByName(
+        T.workbooks(spark, data_dir).select("report_id")
+    )
+    known_mappings = T.mapping_rows(spark, data_dir).select("mapping_id")
+    return P.validate_requests(T.export_requests(spark, data_dir), known_reports, known_mappings)
+
+
+def reference_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference month and year of each export request."""
+    return P.reference_months(T.export_requests(spark, data_dir))
+
+
+def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every export request, resolved when valid."""
+    return _validated(spark, data_dir).select(
+        "request_id", "report_id", "mapping_id", "status", "ref_month", "ref_year", "include_unmapped"
+    )
+
+
+def archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive name and folder of every valid export request."""
+    return P.archive_names(_validated(spark, data_dir))
+
+
+def _request_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = ReportContext(spark, data_dir)
+    keyed = ctx.records.withColumn("post_key", match_key(F.col("post")))
+    return X.request_records(_validated(spark, data_dir), keyed, ctx.mapping_table)
+
+
+def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every per-contract workbook of every valid request."""
+    return X.export_rows(_request_records(spark, data_dir))
+
+
+def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive entry with its names, layout, count and total."""
+    contracts = X.kept_contracts(_request_records(spark, data_dir))
+    return X.export_manifest(contracts).select(*X.MANIFEST_COLUMNS)
+
+
+def export_mapped_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of exported contracts per valid request, flagging empty exports."""
+    contracts = X.kept_contracts(_request_records(spark, data_dir))
+    return X.export_mapped_only(_validated(spark, data_dir), contracts)
+
+
+def entry_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts whose file names clash inside one archive."""
+    contracts = X.kept_contracts(_request_records(spark, data_dir))
+    return X.entry_name_collisions(X.export_manifest(contracts))
+
+
+def oversize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-contract exports too long for one worksheet."""
+    contracts = X.kept_contracts(_request_records(spark, data_dir))
+    return X.oversize_contracts(X.export_manifest(contracts))

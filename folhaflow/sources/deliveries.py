@@ -84,3 +84,28 @@ def landed_duplicates(rows: DataFrame) -> DataFrame:
         )
         .filter(F.col("n_extra") > 0)
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+CURRENT_DELIVERIES_SQL = """
+WITH files AS (
+    SELECT report_id, file_id, max(received_at) AS received_at
+    FROM va_sheet_rows GROUP BY report_id, file_id
+), ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY report_id ORDER BY received_at DESC, file_id DESC) AS rn,
+           count(*) OVER (PARTITION BY report_id) AS n_files
+    FROM files
+)
+SELECT report_id, file_id, received_at, n_files, n_files > 1 AS superseded
+FROM ranked WHERE rn = 1
+"""
+
+LANDED_DUPLICATES_SQL = """
+WITH per_row AS (
+    SELECT file_id, sheet_idx, row_idx, max(report_id) AS report_id, count(*) AS copies
+    FROM va_sheet_rows GROUP BY file_id, sheet_idx, row_idx
+)
+SELECT file_id, max(report_id) AS report_id, count(*) AS n_rows, CAST(sum(copies - 1) AS BIGINT) AS n_extra
+FROM per_row GROUP BY file_id HAVING sum(copies - 1) > 0
+"""
