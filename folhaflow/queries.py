@@ -8,7 +8,7 @@ collected.  Functions that depend on a mapping version take ``mapping_id``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folhaflow import config as C
@@ -17,13 +17,16 @@ from folhaflow.functions.names import safe_file_name, sheet_title
 from folhaflow.functions.text import match_key
 from folhaflow.functions.values import amount, brl, tax_id
 from folhaflow.operators import mapping as M
+from folhaflow.operators import people as L
 from folhaflow.operators import quality as Q
 from folhaflow.operators import reports as R
 from folhaflow.operators import summaries as S
 from folhaflow.plans import export as X
 from folhaflow.plans import requests as P
 from folhaflow.sources import deliveries as D
+from folhaflow.session import checkpoint_dir
 from folhaflow.sources import tables as T
+from folhaflow.sources import workbooks as W
 
 
 # ---- column functions over the landed cells ---------------------------------
@@ -373,3 +376,125 @@ def oversize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-contract exports too long for one worksheet."""
     contracts = X.kept_contracts(_request_records(spark, data_dir))
     return X.oversize_contracts(X.export_manifest(contracts))
+
+
+# ---- people linking, approximate figures, re-deliveries --------------------------------
+
+def employee_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records grouped into people through shared tax IDs or identical name and post."""
+    checkpoint_dir(spark)
+    return L.identity_groups(ReportContext(spark, data_dir).records)
+
+
+def unmapped_post_nearest_keys(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
+    """Closest mapped key (edit distance at most 3) of every unmapped post key."""
+    ctx = ReportContext(spark, data_dir, mapping_id)
+    keys = ctx.unmapped.filter(F.col("post_key") != "").groupBy("post_key").agg(
+        F.count("*").alias("n_records")
+    )
+    return L.nearest_keys(keys, ctx.lookup)
+
+
+def approx_distinct_people(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
+    """Estimated distinct people per contract and month."""
+    return L.approx_distinct_people(_assigned_with_month(ReportContext(spark, data_dir, mapping_id)))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
+    """Approximate amount percentiles per contract."""
+    return L.approx_amount_quantiles(ReportContext(spark, data_dir, mapping_id).assigned)
+
+
+def approx_frequent_unmapped_posts(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
+    """Unmapped post keys that carry the most records."""
+    return L.frequent_unmapped_posts(ReportContext(spark, data_dir, mapping_id).assigned)
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the current delivery of a re-delivered report changed against the one before it."""
+    rows = T.sheet_rows(spark, data_dir)
+    files = D.delivered_files(rows)
+    ranked = files.select(
+        "report_id", "file_id",
+        F.row_number().over(
+            Window.partitionBy("report_id").orderBy(F.col("received_at").desc(), F.col("file_id").desc())
+        ).alias("rank"),
+    ).filter(F.col("rank") <= 2)
+    pairs = ranked.groupBy("report_id").agg(
+        F.max(F.when(F.col("rank") == 1, F.col("file_id"))).alias("new_file"),
+        F.max(F.when(F.col("rank") == 2, F.col("file_id"))).alias("old_file"),
+    ).filter(F.col("old_file").isNotNull())
+    chosen = pairs.select(F.explode(F.array("new_file", "old_file")).alias("file_id"))
+    body = D.file_sheet_rows(rows, chosen)
+    layout = R.report_layout(body, files.join(chosen, "file_id", "left_semi"))
+    recs = R.clean_records(R.classify_rows(body, layout), keep_file=True)
+    new = recs.join(pairs.select(F.col("new_file").alias("file_id")), "file_id", "left_semi").select(
+        "report_id", "row_idx", F.struct("name", "tax_id", "post", "amount").alias("n")
+    )
+    old = recs.join(pairs.select(F.col("old_file").alias("file_id")), "file_id", "left_semi").select(
+        "report_id", "row_idx", F.struct("name", "tax_id", "post", "amount").alias("o")
+    )
+    both = new.join(old, ["report_id", "row_idx"], "full_outer")
+    change = (
+        F.when(F.col("o").isNull(), "added")
+        .when(F.col("n").isNull(), "removed")
+        .when(F.col("n") != F.col("o"), "changed")
+    )
+    return both.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "report_id", "row_idx", "change",
+        F.col("o.amount").alias("old_amount"), F.col("n.amount").alias("new_amount"),
+        F.col("o.tax_id").alias("old_tax_id"), F.col("n.tax_id").alias("new_tax_id"),
+    )
+
+
+# ---- uploaded workbooks ------------------------------------------------------------------
+
+def _decoded(spark: SparkSession, data_dir: str):
+    """Uploads and their decoded entries; decoding runs once and is checkpointed."""
+    checkpoint_dir(spark)
+    uploads = T.workbooks(spark, data_dir)
+    return uploads, W.decode_workbooks(uploads).checkpoint()
+
+
+def ingest_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet rows of every upload whose content is an Office Open XML workbook."""
+    _, decoded = _decoded(spark, data_dir)
+    return W.sheet_rows_of(decoded, "xlsx")
+
+
+def ingest_xls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet rows of every upload whose content is a legacy compound-file workbook."""
+    _, decoded = _decoded(spark, data_dir)
+    return W.sheet_rows_of(decoded, "xls")
+
+
+def ingest_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format of every upload by content; unreadable files are recorded, not fatal."""
+    uploads, decoded = _decoded(spark, data_dir)
+    return W.ingest_mixed(uploads, decoded)
+
+
+def ingest_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet each readable upload is read from."""
+    uploads, decoded = _decoded(spark, data_dir)
+    return W.chosen_sheets(uploads, decoded)
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet rows of every readable upload."""
+    uploads, decoded = _decoded(spark, data_dir)
+    return W.workbook_sheet_rows(uploads, decoded)
+
+
+def mapping_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post-key to contract lookups built from uploaded mapping workbooks."""
+    uploads, decoded = _decoded(spark, data_dir)
+    rows = W.mapping_sheet_rows(uploads, decoded)
+    return M.mapping_table(rows, group="report_id").select("report_id", "post_key", "contract")
+
+
+def workbook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean records over landed sheet rows and freshly decoded report uploads together."""
+    uploads, decoded = _decoded(spark, data_dir)
+    union = T.sheet_rows(spark, data_dir).unionByName(W.as_deliveries(uploads, decoded))
+    return ReportContext(spark, data_dir, sheet_rows=union).records

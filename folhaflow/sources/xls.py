@@ -1,0 +1,265 @@
+"""Legacy ``.xls`` (BIFF8 in a compound file) reader used inside Spark tasks.
+
+Values only, rendered exactly like the ``.xlsx`` reader renders them, so a
+legacy file and its ``.xlsx`` twin give the same sheet rows.  Shared
+strings split across ``CONTINUE`` records are joined.
+"""
+
+from __future__ import annotations
+
+import struct
+
+from folhaflow.sources.xlsx import DATE_FORMAT_IDS, _DATE_CODE, render_date, render_number
+
+CFB_MAGIC = bytes.fromhex("D0CF11E0A1B11AE1")
+END_OF_CHAIN = 0xFFFFFFFE
+FREE = 0xFFFFFFFF
+
+
+class UnreadableWorkbook(Exception):
+    """The bytes are not a readable legacy workbook."""
+
+
+# ---- compound file ------------------------------------------------------------------
+
+def _stream(data: bytes, name: str) -> bytes:
+    if data[:8] != CFB_MAGIC or len(data) < 512:
+        raise UnreadableWorkbook("not a compound file")
+    sector_size = 1 << struct.unpack_from("<H", data, 0x1E)[0]
+    mini_size = 1 << struct.unpack_from("<H", data, 0x20)[0]
+    first_dir, = struct.unpack_from("<I", data, 0x30)
+    cutoff, = struct.unpack_from("<I", data, 0x38)
+    first_minifat, n_minifat = struct.unpack_from("<II", data, 0x3C)
+    first_difat, n_difat = struct.unpack_from("<II", data, 0x44)
+
+    def sector(n: int) -> bytes:
+        off = (n + 1) * sector_size
+        if off + sector_size > len(data) + sector_size:
+            raise UnreadableWorkbook("sector out of range")
+        return data[off:off + sector_size]
+
+    fat_sectors = [s for s in struct.unpack_from("<109I", data, 0x4C) if s not in (FREE, END_OF_CHAIN)]
+    nxt, seen = first_difat, 0
+    while nxt not in (FREE, END_OF_CHAIN) and seen < n_difat:
+        block = struct.unpack(f"<{sector_size // 4}I", sector(nxt))
+        fat_sectors += [s for s in block[:-1] if s not in (FREE, END_OF_CHAIN)]
+        nxt, seen = block[-1], seen + 1
+    fat = []
+    for s in fat_sectors:
+        fat += struct.unpack(f"<{sector_size // 4}I", sector(s))
+
+    def chain(start: int, table, limit: int) -> list[int]:
+        out = []
+        while start not in (FREE, END_OF_CHAIN):
+            if start >= len(table) or len(out) > limit:
+                raise UnreadableWorkbook("broken sector chain")
+            out.append(start)
+            start = table[start]
+        return out
+
+    def read(start: int) -> bytes:
+        return b"".join(sector(s) for s in chain(start, fat, len(fat)))
+
+    directory = read(first_dir)
+    entries = []
+    for off in range(0, len(directory) - 127, 128):
+        name_len, = struct.unpack_from("<H", directory, off + 64)
+        entry_name = directory[off:off + max(name_len - 2, 0)].decode("utf-16-le", "replace")
+        kind = directory[off + 66]
+        start, size = struct.unpack_from("<IQ", directory, off + 116)
+        entries.append((entry_name, kind, start, size & 0xFFFFFFFF))
+    root = next((e for e in entries if e[1] == 5), None)
+    target = next((e for e in entries if e[1] == 2 and e[0] in (name, "Book")), None)
+    if root is None or target is None:
+        raise UnreadableWorkbook("no workbook stream")
+    _, _, start, size = target
+    if size < cutoff:
+        mini_stream = read(root[2])
+        minifat = []
+        for s in chain(first_minifat, fat, max(n_minifat, 1) * 4):
+            minifat += struct.unpack(f"<{sector_size // 4}I", sector(s))
+        parts = [mini_stream[m * mini_size:(m + 1) * mini_size] for m in chain(start, minifat, len(minifat))]
+        return b"".join(parts)[:size]
+    return read(start)[:size]
+
+
+# ---- BIFF8 records -------------------------------------------------------------------
+
+def _records(stream: bytes):
+    off = 0
+    while off + 4 <= len(stream):
+        rtype, length = struct.unpack_from("<HH", stream, off)
+        yield off, rtype, stream[off + 4:off + 4 + length]
+        off += 4 + length
+
+
+class _Reader:
+    """Reads a string that may continue across CONTINUE records."""
+
+    def __init__(self, chunks: list[bytes]):
+        self.chunks = chunks
+        self.i = 0
+        self.pos = 0
+
+    def _ensure(self):
+        while self.i < len(self.chunks) and self.pos >= len(self.chunks[self.i]):
+            self.i += 1
+            self.pos = 0
+
+    def take(self, n: int) -> bytes:
+        out = b""
+        while n > 0:
+            self._ensure()
+            if self.i >= len(self.chunks):
+                raise UnreadableWorkbook("truncated record")
+            piece = self.chunks[self.i][self.pos:self.pos + n]
+            self.pos += len(piece)
+            n -= len(piece)
+            out += piece
+        return out
+
+    def string(self, cch_bytes: int = 2) -> str:
+        cch = int.from_bytes(self.take(cch_bytes), "little")
+        flags = self.take(1)[0]
+        wide = flags & 0x01
+        runs = int.from_bytes(self.take(2), "little") if flags & 0x08 else 0
+        ext = int.from_bytes(self.take(4), "little") if flags & 0x04 else 0
+        chars = []
+        remaining = cch
+        while remaining > 0:
+            self._ensure()
+            if self.i >= len(self.chunks):
+                raise UnreadableWorkbook("truncated string")
+            avail = len(self.chunks[self.i]) - self.pos
+            width = 2 if wide else 1
+            n = min(remaining, avail // width) if avail >= width else 0
+            if n == 0:
+                # The characters continue in the next record, which starts
+                # with its own option byte.
+                self.i += 1
+                self.pos = 0
+                wide = self.take(1)[0] & 0x01
+                continue
+            raw = self.take(n * width)
+            chars.append(raw.decode("utf-16-le" if wide else "latin-1"))
+            remaining -= n
+        self.take(4 * runs)
+        self.take(ext)
+        return "".join(chars)
+
+
+def _rk(value: int) -> float:
+    if value & 0x02:
+        num = float(value >> 2 if not value & 0x80000000 else (value >> 2) - (1 << 30))
+    else:
+        num = struct.unpack("<d", struct.pack("<Q", (value & 0xFFFFFFFC) << 32))[0]
+    return num / 100 if value & 0x01 else num
+
+
+def _num_text(value: float, xf: int, date_xfs: set[int]) -> str:
+    text = repr(value)
+    return render_date(text) if xf in date_xfs else render_number(text)
+
+
+def _parse(stream: bytes):
+    sheets, sst, formats, xfs = [], [], {}, []
+    records = list(_records(stream))
+    i = 0
+    while i < len(records):
+        off, rtype, data = records[i]
+        if rtype == 0x0085:
+            pos, = struct.unpack_from("<I", data, 0)
+            name = _Reader([data[6:]]).string(cch_bytes=1)
+            sheets.append((name, pos, data[5]))
+        elif rtype == 0x041E:
+            ifmt, = struct.unpack_from("<H", data, 0)
+            formats[ifmt] = _Reader([data[2:]]).string()
+        elif rtype == 0x00E0:
+            xfs.append(struct.unpack_from("<H", data, 2)[0])
+        elif rtype == 0x00FC:
+            chunks = [data[8:]]
+            j = i + 1
+            while j < len(records) and records[j][1] == 0x003C:
+                chunks.append(records[j][2])
+                j += 1
+            n_unique, = struct.unpack_from("<I", data, 4)
+            reader = _Reader(chunks)
+            sst = [reader.string() for _ in range(n_unique)]
+            i = j
+            continue
+        elif rtype == 0x000A and sheets:
+            break
+        i += 1
+    date_xfs = set()
+    for idx, ifmt in enumerate(xfs):
+        code = formats.get(ifmt)
+        if ifmt in DATE_FORMAT_IDS or (code is not None and _DATE_CODE.search(code)):
+            date_xfs.add(idx)
+    return sheets, sst, date_xfs, records
+
+
+def list_sheets(content: bytes) -> list[str]:
+    stream = _stream(content, "Workbook")
+    sheets, _, _, _ = _parse(stream)
+    return [name for name, _, kind in sheets if kind == 0]
+
+
+def read_workbook(content: bytes):
+    """Yield ``(sheet_idx, sheet_name, row_idx, cells)`` like the ``.xlsx`` reader."""
+    stream = _stream(content, "Workbook")
+    sheets, sst, date_xfs, records = _parse(stream)
+    by_offset = {off: k for k, (off, _, _) in enumerate(records)}
+    worksheets = [(name, pos) for name, pos, kind in sheets if kind == 0]
+    for sheet_idx, (name, pos) in enumerate(worksheets):
+        k = by_offset.get(pos)
+        if k is None:
+            raise UnreadableWorkbook("sheet offset out of range")
+        rows: dict[int, dict[int, str | None]] = {}
+        pending = None
+        for _, rtype, data in records[k + 1:]:
+            if rtype == 0x000A:
+                break
+            if rtype == 0x0208:
+                rows.setdefault(struct.unpack_from("<H", data, 0)[0], {})
+            elif rtype == 0x00FD:
+                r, c, _, isst = struct.unpack_from("<HHHI", data, 0)
+                rows.setdefault(r, {})[c] = sst[isst]
+            elif rtype == 0x0204:
+                r, c, _ = struct.unpack_from("<HHH", data, 0)
+                rows.setdefault(r, {})[c] = _Reader([data[6:]]).string()
+            elif rtype == 0x0203:
+                r, c, xf = struct.unpack_from("<HHH", data, 0)
+                rows.setdefault(r, {})[c] = _num_text(struct.unpack_from("<d", data, 6)[0], xf, date_xfs)
+            elif rtype == 0x027E:
+                r, c, xf, rk = struct.unpack_from("<HHHI", data, 0)
+                rows.setdefault(r, {})[c] = _num_text(_rk(rk), xf, date_xfs)
+            elif rtype == 0x00BD:
+                r, first = struct.unpack_from("<HH", data, 0)
+                n = (len(data) - 6) // 6
+                for m in range(n):
+                    xf, rk = struct.unpack_from("<HI", data, 4 + 6 * m)
+                    rows.setdefault(r, {})[first + m] = _num_text(_rk(rk), xf, date_xfs)
+            elif rtype == 0x0205:
+                r, c, _, value, is_error = struct.unpack_from("<HHHBB", data, 0)
+                rows.setdefault(r, {})[c] = None if is_error else ("True" if value else "False")
+            elif rtype == 0x0006:
+                r, c, xf = struct.unpack_from("<HHH", data, 0)
+                result = data[6:14]
+                row = rows.setdefault(r, {})
+                if result[6:8] == b"\xff\xff":
+                    kind = result[0]
+                    if kind == 0:
+                        pending = (r, c)
+                    elif kind == 1:
+                        row[c] = "True" if result[2] else "False"
+                    else:
+                        row[c] = None
+                else:
+                    row[c] = _num_text(struct.unpack("<d", result)[0], xf, date_xfs)
+            elif rtype == 0x0207 and pending is not None:
+                rows.setdefault(pending[0], {})[pending[1]] = _Reader([data]).string()
+                pending = None
+        for r in sorted(rows):
+            values = rows[r]
+            last = max((c for c, v in values.items() if v is not None), default=-1)
+            yield sheet_idx, name, r, [values.get(j) for j in range(last + 1)]
