@@ -21,7 +21,9 @@ from folhaflow.operators import people as L
 from folhaflow.operators import quality as Q
 from folhaflow.operators import reports as R
 from folhaflow.operators import summaries as S
+from folhaflow.plans import batch as B
 from folhaflow.plans import export as X
+from folhaflow.plans import render as RN
 from folhaflow.plans import requests as P
 from folhaflow.sources import deliveries as D
 from folhaflow.session import checkpoint_dir
@@ -498,3 +500,27 @@ def workbook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, decoded = _decoded(spark, data_dir)
     union = T.sheet_rows(spark, data_dir).unionByName(W.as_deliveries(uploads, decoded))
     return ReportContext(spark, data_dir, sheet_rows=union).records
+
+
+# ---- files and whole jobs ---------------------------------------------------------------
+
+def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One styled workbook per kept contract of each valid request."""
+    _, rows, manifest = B.export_plan(spark, data_dir)
+    return RN.render_workbooks(RN.export_lines(rows, manifest))
+
+
+def export_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each valid request's archive into its report's folder under a new run folder."""
+    return B.run_export_batch(spark, data_dir, RN.run_folder(spark, "archives"))
+
+
+def va_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export job: archives for every valid request, named by the reference month."""
+    return B.run_export_batch(spark, data_dir, RN.run_folder(spark, "export-batch"))
+
+
+def va_report_batch(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
+    """The report job; returns the landed assigned records."""
+    out = B.run_report_batch(spark, data_dir, RN.run_folder(spark, "report-batch"), mapping_id)
+    return spark.read.parquet(out.records)
