@@ -8,6 +8,8 @@ collected.  Functions that depend on a mapping version take ``mapping_id``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from folhaflow.plans import batch as B
 from folhaflow.plans import export as X
 from folhaflow.plans import render as RN
 from folhaflow.plans import requests as P
+from folhaflow.plans import upsert as U
 from folhaflow.sources import deliveries as D
 from folhaflow.session import checkpoint_dir
 from folhaflow.sources import tables as T
@@ -524,3 +527,18 @@ def va_report_batch(spark: SparkSession, data_dir: str, mapping_id: int | None =
     """The report job; returns the landed assigned records."""
     out = B.run_report_batch(spark, data_dir, RN.run_folder(spark, "report-batch"), mapping_id)
     return spark.read.parquet(out.records)
+
+
+def records_upsert(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
+    """Apply every delivery in arrival order to a records table, then once more; return the table.
+
+    The second pass over the last batch shows that re-applying changes nothing.
+    """
+    run = RN.run_folder(spark, "records-upsert")
+    target = os.path.join(run, "target")
+    staging = os.path.join(run, "staging")
+    rows = T.sheet_rows(spark, data_dir)
+    batches = U.delivery_batches(rows, n_batches)
+    for batch in batches + batches[-1:]:
+        U.apply_batch(spark, batch, target, staging)
+    return U.target_records(spark, target)
