@@ -197,7 +197,7 @@ def report_errors(layout: DataFrame, records: DataFrame) -> DataFrame:
     ).filter(F.col("code").isNotNull())
 
 
-def row_kind_counts(classified: DataFrame, layout: DataFrame, body: DataFrame) -> DataFrame:
+def row_kind_counts(classified: DataFrame) -> DataFrame:
     """Rows of each kind per report (full layouts only)."""
     return classified.groupBy("report_id", "row_kind").agg(F.count("*").alias("n_rows"))
 
