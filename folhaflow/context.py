@@ -56,11 +56,17 @@ class ReportContext:
     # ---- cleaning ------------------------------------------------------
     @cached_property
     def layout(self) -> DataFrame:
+        """Layout of every current report, NULL positions when it has no header."""
         return R.report_layout(self.body, self.current)
 
+    @cached_property
+    def found_layouts(self) -> DataFrame:
+        """Layouts of the current reports that have a header."""
+        return R.report_layout(self.body)
+
     @cached_property
     def classified(self) -> DataFrame:
-        return R.classify_rows(self.body, self.layout)
+        return R.classify_rows(self.body, self.found_layouts)
 
     @cached_property
     def records_with_file(self) -> DataFrame:

@@ -27,6 +27,7 @@ from folhaflow.config import MISSING_TOKENS
 _WS_CLASS = "[\\s\\x1c-\\x1f]"
 _STRIP_PATTERN = f"(?U)^{_WS_CLASS}+|{_WS_CLASS}+$"
 _WS_RUN = f"(?U){_WS_CLASS}+"
+_ASCII_WS_RUN = "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f ]+"
 
 
 @lru_cache(maxsize=1)
@@ -57,8 +58,14 @@ def fold_tables() -> tuple[str, str, list[str], list[str]]:
 
 
 def ustrip(col: Column) -> Column:
-    """Strip Unicode whitespace at both ends, as Python's ``str.strip``."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    """Strip Unicode whitespace at both ends, as Python's ``str.strip``.
+
+    The regex only runs on values whose first or last character is
+    whitespace; most cells are not padded.
+    """
+    edge = f"(?U)^{_WS_CLASS}|{_WS_CLASS}$"
+    padded = F.substring(col, 1, 1).rlike(edge) | F.substring(col, -1, 1).rlike(edge)
+    return F.when(padded, F.regexp_replace(col, _STRIP_PATTERN, "")).otherwise(col)
 
 
 def null_tokens(cells: Column) -> Column:
@@ -72,7 +79,6 @@ def ascii_fold(col: Column) -> Column:
     single_src, single_dst, multi_src, multi_dst = fold_tables()
     src = F.lit(multi_src)
     dst = F.lit(multi_dst)
-    multi_class = "[" + "".join(_regex_escape(c) for c in multi_src) + "]"
     expanded = F.array_join(
         F.transform(
             F.split(col, ""),
@@ -80,7 +86,10 @@ def ascii_fold(col: Column) -> Column:
         ),
         "",
     )
-    with_multi = F.when(col.rlike(multi_class), expanded).otherwise(col)
+    # A row holds a character that folds to several letters exactly when
+    # deleting those characters (a hashed translate) shortens it.
+    has_multi = F.char_length(F.translate(col, "".join(multi_src), "")) != F.char_length(col)
+    with_multi = F.when(has_multi, expanded).otherwise(col)
     singles = F.translate(with_multi, single_src, single_dst)
     return F.regexp_replace(singles, "[^\\x00-\\x7F]", "")
 
@@ -93,14 +102,11 @@ def match_key(col: Column) -> Column:
     """
     stripped = ustrip(col)
     ascii_only = F.when(stripped.rlike("[^\\x00-\\x7F]"), ascii_fold(stripped)).otherwise(stripped)
-    collapsed = F.regexp_replace(ascii_only, _WS_RUN, " ")
+    # Only ASCII is left, so the ASCII whitespace class is enough here.
+    collapsed = F.regexp_replace(ascii_only, _ASCII_WS_RUN, " ")
     return F.coalesce(F.upper(collapsed), F.lit(""))
 
 
 def collapse_ws(col: Column) -> Column:
     """Replace each run of Unicode whitespace by one space."""
     return F.regexp_replace(col, _WS_RUN, " ")
-
-
-def _regex_escape(ch: str) -> str:
-    return "\\x{%X}" % ord(ch)

@@ -7,9 +7,10 @@ by delivery (``file_id``) so the same code cleans the current delivery of
 every report, a superseded delivery, or a freshly decoded upload.
 
 Plan shape: the layout is an aggregate over the top rows only (the header
-must lie in the first 15 rows), so it is small and joins back to the body;
-the footer cutoff is one window per delivery.  A delivery is one worksheet,
-so a window partition is bounded by the sheet size.
+must lie in the first 15 rows) and the footer cutoff an aggregate over the
+marker rows only; both are one row per delivery and join back to the body,
+broadcast when small at run time, so the body itself is shuffled once (for
+the de-duplication of landed copies).
 """
 
 from __future__ import annotations
@@ -37,29 +38,36 @@ def _any(preds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, preds)
 
 
-def report_layout(body: DataFrame, deliveries: DataFrame) -> DataFrame:
+def report_layout(body: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """Header row and column positions of every delivery.
 
-    ``body``: sheet rows ``file_id, row_idx, cells`` (each row once).
-    ``deliveries``: ``file_id, report_id`` of the deliveries to clean; a
-    delivery whose sheet has no header gets NULL positions.
+    ``body``: sheet rows ``file_id, report_id, row_idx, cells`` (each row
+    once).  ``deliveries``: ``file_id, report_id`` of the deliveries to
+    report on, so a delivery without a header (or without sheet rows) gets
+    NULL positions; when omitted, only deliveries with a header appear.
 
     Columns: ``file_id, report_id, header_idx, name_pos, tax_id_pos,
     post_pos, batch_pos, amount_pos``.
     """
     top = body.filter(F.col("row_idx") < C.HEADER_SEARCH_ROWS).select(
-        "file_id", "row_idx", F.transform(null_tokens(F.col("cells")), match_key).alias("keys")
+        "file_id", "report_id", "row_idx",
+        F.transform(null_tokens(F.col("cells")), match_key).alias("keys"),
     )
+    # The header test sits inside the aggregate (not in a filter above the
+    # projection) so each cell's key is computed once.
+    is_header = F.array_contains("keys", C.NAME_LABEL) & F.array_contains("keys", C.TAX_ID_LABEL)
     headers = (
-        top.filter(
-            F.array_contains("keys", C.NAME_LABEL) & F.array_contains("keys", C.TAX_ID_LABEL)
-        )
-        .groupBy("file_id")
-        .agg(F.min(F.struct("row_idx", "keys")).alias("h"))
+        top.groupBy("file_id", "report_id")
+        .agg(F.min(F.when(is_header, F.struct("row_idx", "keys"))).alias("h"))
+        .filter(F.col("h").isNotNull())
     )
     keys = F.col("h.keys")
     post = F.coalesce(*[_position(keys, label) for label in C.POST_LABELS])
-    return deliveries.select("file_id", "report_id").join(headers, "file_id", "left").select(
+    if deliveries is not None:
+        headers = deliveries.select("file_id", "report_id").join(
+            headers.drop("report_id"), "file_id", "left"
+        )
+    return headers.select(
         "file_id",
         "report_id",
         F.col("h.row_idx").alias("header_idx"),
@@ -112,10 +120,11 @@ def classify_rows(body: DataFrame, layout: DataFrame) -> DataFrame:
     )
     lote = F.coalesce(F.lower(F.col("batch_cell")), F.lit(""))
     marker = (F.col("row_idx") > F.col("header_idx")) & footer_marker(F.col("c0"), lote)
-    per_file = Window.partitionBy("file_id")
-    rows = rows.withColumn("is_marker", marker).withColumn(
-        "cutoff_idx", F.min(F.when(F.col("is_marker"), F.col("row_idx"))).over(per_file)
-    )
+    rows = rows.withColumn("is_marker", marker)
+    # The cutoff is a per-delivery aggregate over the marker rows only; it is
+    # joined back (broadcast when small), so the body is not shuffled again.
+    cutoffs = rows.filter("is_marker").groupBy("file_id").agg(F.min("row_idx").alias("cutoff_idx"))
+    rows = rows.join(cutoffs, "file_id", "left")
     row_idx = F.col("row_idx")
     separator = F.lower(ustrip(F.col("name_cell"))).startswith(C.SEPARATOR_PREFIX)
     subtotal = F.lower(ustrip(F.col("batch_cell"))).contains(C.SUBTOTAL_MARKER)

@@ -49,16 +49,18 @@ def current_deliveries(rows: DataFrame) -> DataFrame:
 def file_sheet_rows(rows: DataFrame, file_ids: DataFrame | None = None) -> DataFrame:
     """Sheet-0 rows of the chosen files (all files when ``file_ids`` is None), each row once.
 
-    Rows equal in ``(file_id, sheet_idx, row_idx)`` are copies, so keeping
-    one per key is exact.  The semi-join against the file list is planned by
-    Spark: broadcast when the list is small at run time, sort-merge otherwise.
+    Rows equal in ``(file_id, sheet_idx, row_idx)`` are identical copies, so
+    a ``distinct`` over the kept columns is exact; it runs as a hash
+    aggregate with map-side partial aggregation, so copies collapse before
+    the shuffle.  The semi-join against the file list is planned by Spark:
+    broadcast when the list is small at run time, sort-merge otherwise.
     """
     body = rows.filter(F.col("sheet_idx") == 0).select(
         "file_id", "report_id", "company", "received_at", "row_idx", "cells"
     )
     if file_ids is not None:
         body = body.join(file_ids.select("file_id"), "file_id", "left_semi")
-    return body.dropDuplicates(["file_id", "row_idx"])
+    return body.distinct()
 
 
 def current_sheet_rows(rows: DataFrame) -> DataFrame:
