@@ -101,10 +101,12 @@ def local_path(uri: str) -> str:
 
 def write_archives(lines: DataFrame, archive_names: DataFrame, out_dir: str,
                    style: C.ExportStyle | None = None) -> DataFrame:
-    """Write one ZIP per request to ``<out_dir>/<report_id>/<archive_name>``.
+    """Write one ZIP per request to ``<out_dir>/<report_id>/<request_id>/<archive_name>``.
 
-    Returns one row per written archive.  Each task writes to a unique
-    temporary name in the target folder and renames it into place.
+    Archives live in their report's folder; the request level below it
+    keeps two requests of the same report and month from overwriting each
+    other.  Returns one row per written archive.  Each task writes to a
+    unique temporary name in the target folder and renames it into place.
     """
     style = style or C.ExportStyle()
     root = local_path(out_dir)
@@ -121,7 +123,7 @@ def write_archives(lines: DataFrame, archive_names: DataFrame, out_dir: str,
                 content, meta = _render_contract(part, style)
                 zf.writestr(meta["entry_name"], content)
         data = buf.getvalue()
-        folder = os.path.join(root, first["report_id"])
+        folder = os.path.join(root, first["report_id"], str(int(first["request_id"])))
         os.makedirs(folder, exist_ok=True)
         final = os.path.join(folder, first["archive_name"])
         tmp = os.path.join(folder, f".{uuid.uuid4().hex}.part")

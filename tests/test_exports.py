@@ -1,0 +1,109 @@
+"""Export plan, rendered workbooks and archives against a plain-Python version."""
+
+from __future__ import annotations
+
+import os
+import zipfile
+from collections import defaultdict
+from decimal import Decimal
+
+import pytest
+
+from folhaflow import queries as Q
+from folhaflow.plans import batch as B
+from folhaflow.plans import render as RN
+from folhaflow.sources import xlsx
+from tests import brute_force as BF
+
+
+@pytest.fixture(scope="module")
+def expected(sf001, spark):
+    cleaned = BF.clean_all(os.path.join(sf001, "va_sheet_rows.parquet"))
+    tables = BF.mapping_tables(os.path.join(sf001, "post_mapping_rows.parquet"))
+    requests = [r.asDict() for r in Q.request_validation(spark, sf001).collect() if r.status == "OK"]
+    suffix = {r.request_id: r.archive_name[len("RELATORIO VA POR CONTRATO "):-4]
+              for r in Q.archive_names(spark, sf001).collect()}
+    lines, manifest = {}, {}
+    for req in requests:
+        layout, kinds, recs, meta = cleaned.get(req["report_id"], ({}, {}, [], None))
+        table = tables.get(req["mapping_id"], {})
+        groups = defaultdict(list)
+        for rec in recs:
+            contract = table.get(BF.key(rec["post"]), ("SEM_CONTRATO",))[0]
+            if not req["include_unmapped"] and contract == "SEM_CONTRATO":
+                continue
+            groups[contract].append(rec)
+        seen = defaultdict(int)
+        for no, contract in enumerate(sorted(groups), start=1):
+            items = sorted(groups[contract], key=lambda r: r["row_idx"])
+            shows_post = contract.strip().upper() == "SEM_CONTRATO"
+            total = sum((r["amount"] for r in items), Decimal(0))
+            for line, r in enumerate(items, start=2):
+                lines[(req["request_id"], contract, line)] = (
+                    r["row_idx"], r["name"], r["tax_id"], r["post"] if shows_post else None, r["amount"])
+            lines[(req["request_id"], contract, len(items) + 2)] = (None, "", "", None, total)
+            fname = BF.safe_file_name(contract)
+            seen[fname.lower()] += 1
+            k = seen[fname.lower()]
+            entry = fname + (f" ({k})" if k >= 2 else "") + "      " + suffix[req["request_id"]] + ".xlsx"
+            cols = 4 if shows_post else 3
+            manifest[(req["request_id"], contract)] = (
+                no, entry, fname.replace("[", "_").replace("]", "_")[:31], cols, len(items), total,
+                "ABCD"[cols - 2] + str(len(items) + 2))
+    return lines, manifest
+
+
+def test_export_rows(spark, sf001, expected):
+    want, _ = expected
+    got = {(r.request_id, r.contract, r.line): (r.row_idx, r.name, r.tax_id, r.post, r.amount)
+           for r in Q.export_rows(spark, sf001).collect()}
+    assert got == want
+
+
+def test_export_manifest(spark, sf001, expected):
+    _, want = expected
+    got = {(r.request_id, r.contract): (r.entry_no, r.entry_name, r.sheet_title, r.n_columns, r.n_records,
+                                        r.total_amount, r.total_cell)
+           for r in Q.export_manifest(spark, sf001).collect()}
+    assert got == want
+
+
+def test_collisions_get_distinct_names(spark, sf001):
+    rows = Q.entry_name_collisions(spark, sf001).collect()
+    by_req = defaultdict(list)
+    for r in rows:
+        by_req[r.request_id].append(r.entry_name.lower())
+    for names in by_req.values():
+        assert len(names) == len(set(names))
+
+
+def test_workbooks_round_trip(spark, sf001, expected):
+    want, _ = expected
+    books = Q.export_workbooks(spark, sf001).collect()
+    assert books
+    for b in books[:40]:
+        rows = list(xlsx.read_workbook(bytes(b.content)))
+        body = rows[1:-1]
+        assert rows[0][3][:2] == ["NOME", "CPF"]
+        for _, _, row_idx, cells in body:
+            _, name, tax, post, amount = want[(b.request_id, b.contract, row_idx + 1)]
+            assert (cells[0] or "") == name and (cells[1] or "") == tax
+            assert Decimal(cells[-1]) == amount
+        total = want[(b.request_id, b.contract, len(rows))][4]
+        assert rows[-1][3][-2] == "TOTAL" and Decimal(rows[-1][3][-1]) == total
+
+
+def test_archives_hold_the_manifest_entries(spark, sf001, scratch, expected):
+    _, manifest = expected
+    out = B.run_export_batch(spark, sf001, scratch).collect()
+    assert out
+    for a in out:
+        with zipfile.ZipFile(a.path) as zf:
+            names = zf.namelist()
+        want = [v[1] for k, v in sorted(manifest.items(), key=lambda kv: kv[1][0]) if k[0] == a.request_id]
+        assert names == want
+        assert a.path == os.path.join(scratch, a.report_id, str(a.request_id), a.archive_name)
+
+
+def test_run_folder_is_new_each_time(spark):
+    assert RN.run_folder(spark, "t") != RN.run_folder(spark, "t")
