@@ -1,0 +1,132 @@
+"""Quality checks against a plain-Python walk over the current sheets."""
+
+from __future__ import annotations
+
+import os
+import re
+from collections import Counter
+from decimal import Decimal
+
+import pytest
+
+from folhaflow import queries as Q
+from tests import brute_force as B
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data(request):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return d, B.sheets_of_current(os.path.join(d, "va_sheet_rows.parquet"))
+
+
+def _full(layout):
+    return None not in (layout.get("header_idx"), layout.get("name_pos"), layout.get("tax_id_pos"),
+                        layout.get("post_pos"), layout.get("amount_pos"))
+
+
+def test_subtotal_check(spark, data):
+    d, sheets = data
+    want = {}
+    for rid, (sheet, layout, kinds) in sheets.items():
+        if not _full(layout):
+            continue
+        total, n = Decimal(0), 0
+        for idx in sorted(sheet):
+            kind = kinds[idx]
+            if kind == "record":
+                total += B.amount(B.cell_at(sheet[idx], layout["amount_pos"]))
+                n += 1
+            elif kind == "subtotal":
+                printed = B.amount(B.cell_at(sheet[idx], layout["amount_pos"]))
+                want[(rid, idx)] = (printed, total, n, printed == total)
+            if kind in ("header", "separator", "subtotal"):
+                total, n = Decimal(0), 0
+    got = {(r.report_id, r.row_idx): (r.printed, r.block_total, r.n_records, r.matches)
+           for r in Q.subtotal_check(spark, d).collect()}
+    assert got == want
+
+
+def test_printed_total_check(spark, data):
+    d, sheets = data
+    want = {}
+    for rid, (sheet, layout, kinds) in sheets.items():
+        if not _full(layout) or layout["batch_pos"] is None:
+            continue
+        printed = None
+        for idx in sorted(sheet):
+            lote = (B.cell_at(sheet[idx], layout["batch_pos"]) or "").lower()
+            if idx > layout["header_idx"] and ("total/geral" in lote or "total geral" in lote):
+                printed = B.amount(B.cell_at(sheet[idx], layout["amount_pos"]))
+                break
+        total = sum((B.amount(B.cell_at(sheet[i], layout["amount_pos"])) for i, k in kinds.items() if k == "record"),
+                    Decimal(0))
+        diff = None if printed is None else total - printed
+        want[rid] = (printed, total, diff, None if diff is None else diff == 0)
+    got = {r.report_id: (r.printed_total, r.records_total, r.difference, r.matches)
+           for r in Q.printed_total_check(spark, d).collect()}
+    assert got == want
+
+
+def test_tax_id_quality(spark, data):
+    d, sheets = data
+    want = Counter()
+    for rid, (sheet, layout, kinds) in sheets.items():
+        for idx, kind in kinds.items():
+            if kind != "record":
+                continue
+            raw = B.cell_at(sheet[idx], layout["tax_id_pos"])
+            n = len(re.sub(r"\D", "", raw)) if raw is not None else 0
+            status = "missing" if n == 0 else "padded" if n <= 10 else "long" if n > 11 else "ok"
+            want[(rid, status)] += 1
+    got = {(r.report_id, r.status): r.n_records for r in Q.tax_id_quality(spark, d).collect()}
+    assert got == dict(want)
+
+
+def test_footer_dropped_records(spark, data):
+    d, sheets = data
+    want = {}
+    for rid, (sheet, layout, kinds) in sheets.items():
+        if not _full(layout):
+            continue
+        footer = sorted(i for i, k in kinds.items() if k == "footer")
+        if not footer:
+            continue
+        cutoff = footer[0]
+        for idx in footer:
+            cells = sheet[idx]
+            c0 = (B.cell_at(cells, 0) or "").lower()
+            lote = B.cell_at(cells, layout["batch_pos"])
+            low = (lote or "").lower()
+            marker = c0.startswith(B.FOOTER) or "total/geral" in low or "total geral" in low
+            name = B.cell_at(cells, layout["name_pos"])
+            tax = B.cell_at(cells, layout["tax_id_pos"])
+            sep = name is not None and name.strip().lower().startswith("posto de trabalho")
+            sub = lote is not None and "subtotal" in lote.strip().lower()
+            if marker or sep or sub or (name is None and tax is None):
+                continue
+            post = B.cell_at(cells, layout["post_pos"])
+            want[(rid, idx)] = (cutoff, name.strip() if name is not None else "", B.tax_id(tax),
+                                post.strip() if post is not None else "",
+                                B.amount(B.cell_at(cells, layout["amount_pos"])))
+    got = {(r.report_id, r.row_idx): (r.cutoff_idx, r.name, r.tax_id, r.post, r.amount)
+           for r in Q.footer_dropped_records(spark, d).collect()}
+    assert got == want
+
+
+def test_amount_parse_failures(spark, data):
+    d, sheets = data
+    zero = re.compile(r"^[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?$")
+    want = {}
+    for rid, (sheet, layout, kinds) in sheets.items():
+        for idx, kind in kinds.items():
+            raw = B.cell_at(sheet[idx], layout.get("amount_pos"))
+            if kind != "record" or raw is None:
+                continue
+            s = raw.strip().replace("R$", "").replace(" ", "")
+            if not s:
+                continue
+            t = s.replace(".", "").replace(",", ".") if "," in s else s
+            if B.amount(raw) == 0 and not zero.match(t.strip()):
+                want[(rid, idx)] = raw
+    got = {(r.report_id, r.row_idx): r.raw for r in Q.amount_parse_failures(spark, d).collect()}
+    assert got == want
