@@ -127,19 +127,20 @@ class _Reader:
         chars = []
         remaining = cch
         while remaining > 0:
-            self._ensure()
             if self.i >= len(self.chunks):
                 raise UnreadableWorkbook("truncated string")
-            avail = len(self.chunks[self.i]) - self.pos
             width = 2 if wide else 1
-            n = min(remaining, avail // width) if avail >= width else 0
-            if n == 0:
+            avail = (len(self.chunks[self.i]) - self.pos) // width
+            if avail == 0:
                 # The characters continue in the next record, which starts
                 # with its own option byte.
                 self.i += 1
                 self.pos = 0
+                if self.i >= len(self.chunks):
+                    raise UnreadableWorkbook("truncated string")
                 wide = self.take(1)[0] & 0x01
                 continue
+            n = min(remaining, avail)
             raw = self.take(n * width)
             chars.append(raw.decode("utf-16-le" if wide else "latin-1"))
             remaining -= n
