@@ -26,12 +26,13 @@ class ReportContext:
     default is the version published last.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, mapping_id: int | None = None,
-                 sheet_rows: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str | None, mapping_id: int | None = None,
+                 sheet_rows: DataFrame | None = None, mapping_rows: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.mapping_id = mapping_id
         self._sheet_rows = sheet_rows
+        self._mapping_rows = mapping_rows
 
     # ---- landed tables -------------------------------------------------
     @cached_property
@@ -42,6 +43,8 @@ class ReportContext:
 
     @cached_property
     def mapping_rows(self) -> DataFrame:
+        if self._mapping_rows is not None:
+            return self._mapping_rows
         return T.mapping_rows(self.spark, self.data_dir)
 
     # ---- deliveries ----------------------------------------------------
