@@ -108,9 +108,14 @@ class ReportContext:
     def lookup(self) -> DataFrame:
         return M.lookup_for(self.mapping_table, self.mapping_id, self.mapping_rows)
 
+    @cached_property
+    def mapping_size_bound(self) -> int:
+        """Rows of the mapping sheets: no lookup built from them can be larger."""
+        return self.mapping_rows.count()
+
     @cached_property
     def assigned(self) -> DataFrame:
-        return M.assign_contracts(self.records, self.lookup)
+        return M.assign_contracts(self.records, self.lookup, upper_bound=self.mapping_size_bound)
 
     @cached_property
     def unmapped(self) -> DataFrame:

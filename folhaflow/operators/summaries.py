@@ -142,14 +142,20 @@ def top_contracts_by_amount(monthly: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def contract_amount_stats(assigned: DataFrame) -> DataFrame:
+def contract_amount_stats(assigned: DataFrame, accuracy: int = 10000, band: float = 0.0015,
+                          small_group: int = 500) -> DataFrame:
     """Extremes, mean, exact lower median and zero/negative counts per contract.
 
-    The exact median is found without collecting a contract's amounts: the
-    amounts are counted per distinct value, a running count over the
-    values of each contract locates the element ``floor((n+1)/2)``.  The
-    window runs over distinct values, not records.
+    The exact median (element ``floor((n+1)/2)`` of the sorted amounts) is
+    found in two passes without gathering a contract's amounts: a
+    Greenwald-Khanna summary (``percentile_approx``, rank error
+    ``1/accuracy``) gives amounts ``lo`` and ``hi`` at the 50% point minus
+    and plus ``band``, which bracket the median for groups of at least
+    ``small_group`` records (smaller groups use their whole range).  The
+    second pass counts the amounts below ``lo`` and ranks only the distinct
+    amounts inside ``[lo, hi]``, a small slice of each contract.
     """
+    qs = [0.5 - band, 0.5 + band]
     base = assigned.groupBy("contract").agg(
         F.count("*").alias("n_records"),
         F.min("amount").alias("min_amount"),
@@ -157,16 +163,29 @@ def contract_amount_stats(assigned: DataFrame) -> DataFrame:
         (F.sum("amount").cast("double") / F.count("*")).alias("mean_amount"),
         F.count_if(F.col("amount") == 0).alias("n_zero"),
         F.count_if(F.col("amount") < 0).alias("n_negative"),
-    )
-    per_value = assigned.groupBy("contract", "amount").agg(F.count("*").alias("c"))
-    w = Window.partitionBy("contract").orderBy("amount")
-    cum = per_value.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    cum = cum.join(base.select("contract", "n_records"), "contract")
-    target = F.floor((F.col("n_records") + 1) / 2)
-    median = (
-        cum.filter((F.col("cum") >= target) & (F.col("cum") - F.col("c") < target))
-        .select("contract", F.col("amount").alias("median_amount"))
-    )
+        F.percentile_approx("amount", qs, accuracy).alias("pq"),
+    )
+    small = F.col("n_records") < small_group
+    bounds = base.select(
+        "contract",
+        F.floor((F.col("n_records") + 1) / 2).alias("target"),
+        F.when(small, F.col("min_amount")).otherwise(F.col("pq")[0]).alias("lo"),
+        F.when(small, F.col("max_amount")).otherwise(F.col("pq")[1]).alias("hi"),
+    )
+    marked = assigned.select("contract", "amount").join(bounds, "contract")
+    below = marked.filter(F.col("amount") < F.col("lo")).groupBy("contract").agg(F.count("*").alias("below"))
+    inside = marked.filter(F.col("amount").between(F.col("lo"), F.col("hi"))).groupBy(
+        "contract", "amount"
+    ).agg(F.count("*").alias("c"))
+    w = Window.partitionBy("contract").orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        inside.join(below, "contract", "left")
+        .join(bounds.select("contract", "target"), "contract")
+        .withColumn("cum", F.coalesce("below", F.lit(0)) + F.sum("c").over(w))
+    )
+    median = ranked.filter(
+        (F.col("cum") >= F.col("target")) & (F.col("cum") - F.col("c") < F.col("target"))
+    ).select("contract", F.col("amount").alias("median_amount"))
     return base.join(median, "contract", "left").select(
         "contract", "n_records", "min_amount", "max_amount", "mean_amount",
         "median_amount", "n_zero", "n_negative",

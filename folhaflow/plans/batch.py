@@ -82,7 +82,7 @@ def export_plan(spark: SparkSession, data_dir: str, requests: DataFrame | None =
     reqs = requests if requests is not None else T.export_requests(spark, data_dir)
     validated = P.validate_requests(reqs, known_reports, ctx.mapping_rows.select("mapping_id"))
     keyed = ctx.records.withColumn("post_key", match_key(F.col("post")))
-    req_records = X.request_records(validated, keyed, ctx.mapping_table)
+    req_records = X.request_records(validated, keyed, ctx.mapping_table, ctx.mapping_size_bound)
     manifest = X.export_manifest(X.kept_contracts(req_records))
     return validated, X.export_rows(req_records), manifest
 

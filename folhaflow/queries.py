@@ -351,7 +351,7 @@ def archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def _request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = ReportContext(spark, data_dir)
     keyed = ctx.records.withColumn("post_key", match_key(F.col("post")))
-    return X.request_records(_validated(spark, data_dir), keyed, ctx.mapping_table)
+    return X.request_records(_validated(spark, data_dir), keyed, ctx.mapping_table, ctx.mapping_size_bound)
 
 
 def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,34 @@ def test_frequent_unmapped_posts_bounds(spark, data):
             assert k not in got
     for k, est in got.items():
         assert abs(est - counts[k]) <= 0.005 * n
+
+
+def test_contract_amount_stats_exact(spark, data):
+    d, _ = data
+    amounts = defaultdict(list)
+    for r in Q.assign_contracts(spark, d).collect():
+        amounts[r.contract].append(r.amount)
+    got = {r.contract: r for r in Q.contract_amount_stats(spark, d).collect()}
+    assert set(got) == set(amounts)
+    for c, vals in amounts.items():
+        vals.sort()
+        n = len(vals)
+        r = got[c]
+        assert (r.n_records, r.min_amount, r.max_amount) == (n, vals[0], vals[-1])
+        assert r.median_amount == vals[(n + 1) // 2 - 1]
+        assert r.n_zero == sum(1 for v in vals if v == 0) and r.n_negative == sum(1 for v in vals if v < 0)
+        assert abs(r.mean_amount - float(sum(vals)) / n) < 1e-6
+
+
+def test_median_band_on_a_large_group(spark):
+    # Made-up amounts: one large contract with many repeated values and a small one.
+    from folhaflow.operators.summaries import contract_amount_stats
+    from pyspark.sql import functions as F
+    df = spark.range(200_000).select(
+        F.when(F.col("id") % 1000 == 0, "SMALL").otherwise("BIG").alias("contract"),
+        ((F.col("id") * 7919) % 30011 / 100).cast("decimal(28,6)").alias("amount"),
+    )
+    got = {r.contract: r.median_amount for r in contract_amount_stats(df).collect()}
+    for c in ("BIG", "SMALL"):
+        vals = sorted(r.amount for r in df.filter(F.col("contract") == c).collect())
+        assert got[c] == vals[(len(vals) + 1) // 2 - 1]
