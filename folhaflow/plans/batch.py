@@ -22,6 +22,7 @@ from folhaflow.plans import export as X
 from folhaflow.plans import render as RN
 from folhaflow.plans import requests as P
 from folhaflow.sources import tables as T
+from folhaflow.sources import workbooks as W
 
 
 class BadMapping(Exception):
@@ -96,3 +97,76 @@ def run_export_batch(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     validated, rows, manifest = export_plan(spark, data_dir)
     lines = RN.export_lines(rows, manifest)
     return RN.write_archives(lines, P.archive_names(validated), out_dir)
+
+
+def _land(df: DataFrame, path: str) -> str:
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def run_mapping_load(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Validate every mapping version's header, record ``BAD_MAPPING`` versions, land the lookups.
+
+    Writes ``mapping`` (``mapping_id, post_key, contract, row_idx``, one row
+    per version and key, clustered by version) and ``mapping_errors``.
+    """
+    rows = T.mapping_rows(spark, data_dir)
+    table = M.mapping_table(rows).select("mapping_id", "post_key", "contract", "row_idx")
+    return {
+        "mapping_errors": _land(M.mapping_errors(rows), os.path.join(out_dir, "mapping_errors")),
+        "mapping": _land(table.repartition("mapping_id").sortWithinPartitions("mapping_id", "post_key"),
+                         os.path.join(out_dir, "mapping")),
+    }
+
+
+def run_request_validation(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Quarantine bad export requests with their reason and land the resolved good ones."""
+    known_reports = T.sheet_rows(spark, data_dir).select("report_id").unionByName(
+        T.workbooks(spark, data_dir).select("report_id")
+    )
+    validated = P.validate_requests(
+        T.export_requests(spark, data_dir), known_reports, T.mapping_rows(spark, data_dir).select("mapping_id")
+    ).select("request_id", "report_id", "mapping_id", "status", "ref_month", "ref_year", "include_unmapped")
+    landed = os.path.join(out_dir, "_validated")
+    _land(validated, landed)
+    v = spark.read.parquet(landed)
+    ok = F.col("status") == P.STATUS_OK
+    return {
+        "requests": _land(v.filter(ok), os.path.join(out_dir, "requests")),
+        "quarantine": _land(v.filter(~ok), os.path.join(out_dir, "quarantine")),
+    }
+
+
+def run_workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Decode uploads by content, record unreadable files, land their sheet rows.
+
+    Decoding runs once: the decoded entries are landed first and both
+    outputs read them back.
+    """
+    uploads = T.workbooks(spark, data_dir)
+    decoded_path = _land(W.decode_workbooks(uploads), os.path.join(out_dir, "_decoded"))
+    decoded = spark.read.parquet(decoded_path)
+    mixed = W.ingest_mixed(uploads, decoded)
+    return {
+        "decoded": decoded_path,
+        "files": _land(mixed, os.path.join(out_dir, "files")),
+        "errors": _land(
+            mixed.filter(F.col("code").isNotNull()).select("file_id", "file_name", "code"),
+            os.path.join(out_dir, "errors"),
+        ),
+        "sheet_rows": _land(W.workbook_sheet_rows(uploads, decoded), os.path.join(out_dir, "sheet_rows")),
+    }
+
+
+def run_workbook_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Decode report uploads, union them with the landed sheet rows as deliveries, land the records."""
+    landed = run_workbook_ingest(spark, data_dir, os.path.join(out_dir, "ingest"))
+    uploads = T.workbooks(spark, data_dir)
+    decoded = spark.read.parquet(landed["decoded"])
+    union = T.sheet_rows(spark, data_dir).unionByName(W.as_deliveries(uploads, decoded))
+    records = ReportContext(spark, data_dir, sheet_rows=union).records
+    landed["records"] = _land(
+        records.repartition("report_id").sortWithinPartitions("report_id", "row_idx"),
+        os.path.join(out_dir, "records"),
+    )
+    return landed

@@ -149,10 +149,9 @@ def mapping_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapping_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated lookup table of every version with a valid header."""
-    return M.mapping_table(T.mapping_rows(spark, data_dir)).select(
-        "mapping_id", "post_key", "contract", "row_idx"
-    )
+    """Land the validated lookup of every version with a valid header (and its errors); return it."""
+    out = B.run_mapping_load(spark, data_dir, RN.run_folder(spark, "mapping-load"))
+    return spark.read.parquet(out["mapping"])
 
 
 def mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,10 +336,9 @@ def reference_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status of every export request, resolved when valid."""
-    return _validated(spark, data_dir).select(
-        "request_id", "report_id", "mapping_id", "status", "ref_month", "ref_year", "include_unmapped"
-    )
+    """Land good and quarantined export requests; return both together (status says which)."""
+    out = B.run_request_validation(spark, data_dir, RN.run_folder(spark, "request-validation"))
+    return spark.read.parquet(out["requests"]).unionByName(spark.read.parquet(out["quarantine"]))
 
 
 def archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,9 +484,9 @@ def ingest_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sheet rows of every readable upload."""
-    uploads, decoded = _decoded(spark, data_dir)
-    return W.workbook_sheet_rows(uploads, decoded)
+    """Land the sheet rows of every readable upload (unreadable ones go to an errors table)."""
+    out = B.run_workbook_ingest(spark, data_dir, RN.run_folder(spark, "workbook-ingest"))
+    return spark.read.parquet(out["sheet_rows"])
 
 
 def mapping_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,10 +497,9 @@ def mapping_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean records over landed sheet rows and freshly decoded report uploads together."""
-    uploads, decoded = _decoded(spark, data_dir)
-    union = T.sheet_rows(spark, data_dir).unionByName(W.as_deliveries(uploads, decoded))
-    return ReportContext(spark, data_dir, sheet_rows=union).records
+    """Land clean records over landed sheet rows and freshly decoded report uploads together."""
+    out = B.run_workbook_reports(spark, data_dir, RN.run_folder(spark, "workbook-reports"))
+    return spark.read.parquet(out["records"])
 
 
 # ---- files and whole jobs ---------------------------------------------------------------

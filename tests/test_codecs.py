@@ -54,3 +54,22 @@ def test_decode_job_classifies_by_content(spark):
     a = sorted(tuple(r)[1:] for r in rows.filter(F.col("file_id") == 1).collect())
     b = sorted(tuple(r)[1:] for r in rows.filter(F.col("file_id") == 2).collect())
     assert a == b and len(a) == 6
+
+
+def test_uploaded_reports_clean_like_landed_rows(spark, sf001):
+    from folhaflow.context import ReportContext
+    from folhaflow.sources import tables as T
+    from tests import brute_force as BF
+
+    uploads = T.workbooks(spark, sf001)
+    decoded = W.decode_workbooks(uploads).cache()
+    deliveries = W.as_deliveries(uploads, decoded).cache()
+    got = {(r.report_id, r.row_idx): (r.name, r.tax_id, r.post, r.amount)
+           for r in ReportContext(spark, sf001, sheet_rows=deliveries).records.collect()}
+    rows = [r.asDict() for r in deliveries.collect()]
+    want = {}
+    for rid, fid in BF.current_files(rows).items():
+        _, _, recs, _ = BF.clean_sheet(BF.sheet_of([r for r in rows if r["file_id"] == fid], fid))
+        for rec in recs:
+            want[(rid, rec["row_idx"])] = (rec["name"], rec["tax_id"], rec["post"], rec["amount"])
+    assert got == want and got
