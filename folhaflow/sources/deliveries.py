@@ -47,7 +47,9 @@ def current_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def file_sheet_rows(rows: DataFrame, file_ids: DataFrame | None = None) -> DataFrame:
-    """Sheet-0 rows of the chosen files (all files when ``file_ids`` is None), each row once.
+    """Sheet-0 rows ``file_id, report_id, row_idx, cells`` of the chosen files, each row once.
+
+    All files when ``file_ids`` is None.
 
     Rows equal in ``(file_id, sheet_idx, row_idx)`` are identical copies, so
     a ``distinct`` over the kept columns is exact; it runs as a hash
@@ -55,9 +57,7 @@ def file_sheet_rows(rows: DataFrame, file_ids: DataFrame | None = None) -> DataF
     the shuffle.  The semi-join against the file list is planned by Spark:
     broadcast when the list is small at run time, sort-merge otherwise.
     """
-    body = rows.filter(F.col("sheet_idx") == 0).select(
-        "file_id", "report_id", "company", "received_at", "row_idx", "cells"
-    )
+    body = rows.filter(F.col("sheet_idx") == 0).select("file_id", "report_id", "row_idx", "cells")
     if file_ids is not None:
         body = body.join(file_ids.select("file_id"), "file_id", "left_semi")
     return body.distinct()
