@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 
 from folhaflow import config as C
 from folhaflow.functions.text import match_key, null_tokens, ustrip
-from folhaflow.functions.values import AMOUNT_TYPE, TOTAL_TYPE, amount, tax_id
+from folhaflow.functions.values import TOTAL_TYPE, amount, tax_id
 
 ROW_KINDS = ("preamble", "header", "footer", "separator", "subtotal", "blank", "record")
 
-LAYOUT_COLUMNS = ("name_pos", "tax_id_pos", "post_pos", "batch_pos", "amount_pos")
-
 
 def _position(keys: Column, label: str) -> Column:
     """0-based position of the leftmost key equal to ``label``; NULL if absent."""
@@ -293,7 +291,6 @@ def subtotal_check(classified: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "AMOUNT_TYPE",
     "ROW_KINDS",
     "classify_rows",
     "clean_records",
