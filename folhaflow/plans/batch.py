@@ -35,6 +35,7 @@ class ReportBatchOutput:
     summary: str
     unmapped_posts: str
     errors: str
+    archives: str | None = None
 
 
 def chosen_version(ctx: ReportContext) -> int:
@@ -52,17 +53,22 @@ def validate_version(ctx: ReportContext, mapping_id: int) -> None:
 
 
 def run_report_batch(spark: SparkSession, data_dir: str, out_dir: str, mapping_id: int | None = None,
-                     sheet_rows: DataFrame | None = None) -> ReportBatchOutput:
-    """Clean, assign and land the current reports.
+                     sheet_rows: DataFrame | None = None, month: int | None = None, year: int | None = None,
+                     include_unmapped: bool = True) -> ReportBatchOutput:
+    """Clean, assign and land the current reports; optionally export them all for one month.
 
     Records are written clustered by report (one shuffle on ``report_id``,
     sorted by row within it), so readers of one report touch few files.
+    With ``month`` and ``year``, every report with records is also exported
+    as an archive named by that month (``archives`` folder), through the
+    same export plan as explicit requests.
     """
     ctx = ReportContext(spark, data_dir, mapping_id, sheet_rows=sheet_rows)
     version = chosen_version(ctx)
     validate_version(ctx, version)
     ctx = ReportContext(spark, data_dir, version, sheet_rows=sheet_rows)
-    out = ReportBatchOutput(*(os.path.join(out_dir, n) for n in ("records", "summary", "unmapped_posts", "errors")))
+    names = ("records", "summary", "unmapped_posts", "errors")
+    out = ReportBatchOutput(*(os.path.join(out_dir, n) for n in names))
     ctx.errors.drop("file_id").write.mode("overwrite").parquet(out.errors)
     assigned = ctx.assigned.select("report_id", "row_idx", "name", "tax_id", "post", "amount", "contract")
     (assigned.repartition("report_id").sortWithinPartitions("report_id", "row_idx")
@@ -71,12 +77,29 @@ def run_report_batch(spark: SparkSession, data_dir: str, out_dir: str, mapping_i
     S.contract_summary(landed).write.mode("overwrite").parquet(out.summary)
     unmapped = landed.filter(F.col("contract") == "SEM_CONTRATO")
     S.unmapped_posts(unmapped).write.mode("overwrite").parquet(out.unmapped_posts)
-    return out
+    if month is None or year is None:
+        return out
+    requests = landed.select("report_id").distinct().select(
+        F.xxhash64("report_id").alias("request_id"),
+        "report_id",
+        F.lit(version).cast("long").alias("mapping_id"),
+        F.current_timestamp().alias("requested_at"),
+        F.current_date().alias("run_date"),
+        F.lit(month).cast("int").alias("ref_month"),
+        F.lit(year).cast("int").alias("ref_year"),
+        F.lit(include_unmapped).alias("include_unmapped"),
+    )
+    archives = os.path.join(out_dir, "archives")
+    validated, rows, manifest = export_plan(spark, data_dir, requests, sheet_rows=sheet_rows)
+    RN.write_archives(RN.export_lines(rows, manifest), P.archive_names(validated), archives).write.mode(
+        "overwrite").parquet(os.path.join(out_dir, "archive_index"))
+    return ReportBatchOutput(*(os.path.join(out_dir, n) for n in names), archives=archives)
 
 
-def export_plan(spark: SparkSession, data_dir: str, requests: DataFrame | None = None):
+def export_plan(spark: SparkSession, data_dir: str, requests: DataFrame | None = None,
+                sheet_rows: DataFrame | None = None):
     """Validated requests, their export lines and their manifest."""
-    ctx = ReportContext(spark, data_dir)
+    ctx = ReportContext(spark, data_dir, sheet_rows=sheet_rows)
     known_reports = T.sheet_rows(spark, data_dir).select("report_id").unionByName(
         T.workbooks(spark, data_dir).select("report_id")
     )

@@ -107,3 +107,14 @@ def test_archives_hold_the_manifest_entries(spark, sf001, scratch, expected):
 
 def test_run_folder_is_new_each_time(spark):
     assert RN.run_folder(spark, "t") != RN.run_folder(spark, "t")
+
+
+def test_report_batch_lands_tables_and_month_archives(spark, sf001, scratch):
+    out = B.run_report_batch(spark, sf001, scratch, month=7, year=2026, include_unmapped=False)
+    records = spark.read.parquet(out.records)
+    assert records.count() == Q.clean_records(spark, sf001).count()
+    assert spark.read.parquet(out.summary).count() > 0
+    index = spark.read.parquet(os.path.join(scratch, "archive_index")).collect()
+    assert index and all(r.archive_name == "RELATORIO VA POR CONTRATO 07-2026.zip" for r in index)
+    with zipfile.ZipFile(index[0].path) as zf:
+        assert all(n.endswith("      07-2026.xlsx") and not n.startswith("SEM_CONTRATO") for n in zf.namelist())
