@@ -140,8 +140,15 @@ def write_archives(lines: DataFrame, archive_names: DataFrame, out_dir: str,
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's files under the session's checkpoint folder."""
-    base = local_path(checkpoint_dir(spark))
-    path = os.path.join(base, name, uuid.uuid4().hex)
-    os.makedirs(path, exist_ok=True)
-    return path
+    """A new folder for one run's outputs under the session's shared checkpoint folder.
+
+    A local (``file:``) checkpoint folder gives a plain path, created here;
+    any other filesystem gives a URI that Spark's writers create.
+    """
+    base = checkpoint_dir(spark).rstrip("/")
+    run = uuid.uuid4().hex
+    if urlparse(base).scheme in ("", "file"):
+        path = os.path.join(local_path(base), name, run)
+        os.makedirs(path, exist_ok=True)
+        return path
+    return f"{base}/{name}/{run}"

@@ -105,13 +105,13 @@ def apply_batch(spark: SparkSession, batch_rows: DataFrame, target: str, staging
 def delivery_batches(rows: DataFrame, n_batches: int) -> list[DataFrame]:
     """Split landed rows into ``n_batches`` slices of arrival time, whole files kept together.
 
-    Boundaries are approximate quantiles of the files' arrival times (a
-    handful of scalars on the driver); every row of a file shares its
-    arrival time, so no file is split.
+    Boundaries are approximate quantiles (0.1% rank error) of the files'
+    arrival times, a handful of scalars on the driver; every row of a file
+    shares its arrival time, so no file is split.
     """
     files = rows.select("file_id", F.unix_micros("received_at").alias("t")).distinct()
     probs = [i / n_batches for i in range(1, n_batches)]
-    cuts = sorted(set(files.approxQuantile("t", probs, 0.0))) if probs else []
+    cuts = sorted(set(files.approxQuantile("t", probs, 0.001))) if probs else []
     t = F.unix_micros("received_at")
     out, lo = [], None
     for hi in cuts + [None]:
