@@ -6,8 +6,9 @@ each later row maps a post to a contract.  The lookup key is the post's
 match key; the first surviving row of a key wins.
 
 The mapping is a DataFrame, never a driver-side dict.  It is applied with
-a broadcast hash join when its size, counted first, is below a bound, and
-with a shuffle join otherwise.
+a broadcast hash join when its size is proven below a bound (the lookup
+has at most as many rows as the mapping sheets), and with a shuffle join
+otherwise.
 """
 
 from __future__ import annotations
