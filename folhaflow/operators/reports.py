@@ -304,3 +304,34 @@ __all__ = [
     "row_kind_counts",
     "subtotal_check",
 ]
+
+
+def block_post_hints(classified: DataFrame) -> DataFrame:
+    """Records printed without a post, with the post named by their block's separator line.
+
+    Posts are not filled down from separator lines during cleaning, so such
+    records fall into the unmapped bucket; this lists the separator's post
+    (text after the first colon, stripped) as a suggestion.  The latest
+    separator above each row is found with a running ``last`` over one
+    delivery's rows in sheet order.
+    """
+    def starts_block(c):
+        return F.coalesce(F.lower(ustrip(c)).startswith(C.SEPARATOR_PREFIX), F.lit(False))
+
+    # The separator text sits in the name cell, or in cell 0 when the name
+    # column is not the first one (such lines classify as blank).
+    sep_cell = F.when(starts_block(F.col("name_cell")), F.col("name_cell")).when(
+        starts_block(F.get(F.col("cells"), 0)), F.get(F.col("cells"), 0)
+    )
+    sep_post = ustrip(F.regexp_replace(sep_cell, "^[^:]*:", ""))
+    w = Window.partitionBy("file_id").orderBy("row_idx").rowsBetween(Window.unboundedPreceding, 0)
+    rows = classified.filter(F.col("row_kind").isin("separator", "blank", "record")).withColumn(
+        "suggested_post", F.last(sep_post, ignorenulls=True).over(w)
+    )
+    recs = rows.filter(
+        (F.col("row_kind") == "record") & (F.coalesce(ustrip(F.col("post_cell")), F.lit("")) == "")
+    )
+    return recs.select(
+        "report_id", "row_idx", *record_columns()[:2], "suggested_post",
+        match_key(F.col("suggested_post")).alias("suggested_key"),
+    )

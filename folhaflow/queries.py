@@ -539,3 +539,14 @@ def records_upsert(spark: SparkSession, data_dir: str, n_batches: int = 4) -> Da
     for batch in batches + batches[-1:]:
         U.apply_batch(spark, batch, target, staging)
     return U.target_records(spark, target)
+
+
+def block_post_hints(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
+    """Records without a post, with their block's post and the contract it would map to."""
+    ctx = ReportContext(spark, data_dir, mapping_id)
+    hints = R.block_post_hints(ctx.classified)
+    lookup = ctx.lookup.select(F.col("post_key").alias("suggested_key"), "contract")
+    return hints.join(M.sized_broadcast(lookup, upper_bound=ctx.mapping_size_bound), "suggested_key", "left").select(
+        "report_id", "row_idx", "name", "tax_id", "suggested_post", "suggested_key",
+        F.coalesce("contract", F.lit(C.UNMAPPED)).alias("contract"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -34,14 +35,18 @@ def build_session(master: str | None = None, app_name: str = "folhaflow",
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names a shared filesystem folder.  Only when
-    it is unset (a local run) is ``fallback`` installed as the folder.
+    On a cluster the setting names a shared filesystem folder and must be
+    set.  Only when it is unset is a folder installed: ``fallback`` if
+    given, or a new temporary folder when the session runs in local mode
+    (one machine, so a local folder is shared by all its tasks).
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        fallback = tempfile.mkdtemp(prefix="folhaflow-checkpoints-")
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir() or fallback

@@ -130,3 +130,29 @@ def test_amount_parse_failures(spark, data):
                 want[(rid, idx)] = raw
     got = {(r.report_id, r.row_idx): r.raw for r in Q.amount_parse_failures(spark, d).collect()}
     assert got == want
+
+
+def test_block_post_hints(spark, data):
+    d, sheets = data
+    want = {}
+    for rid, (sheet, layout, kinds) in sheets.items():
+        if not _full(layout):
+            continue
+        last = None
+        for idx in sorted(sheet):
+            kind = kinds[idx]
+            if kind not in ("separator", "blank", "record"):
+                continue
+            cells = sheet[idx]
+            for c in (B.cell_at(cells, layout["name_pos"]), B.cell_at(cells, 0)):
+                if c is not None and c.strip().lower().startswith("posto de trabalho"):
+                    last = c.split(":", 1)[-1].strip() if ":" in c else c.strip()
+                    break
+            post = B.cell_at(cells, layout["post_pos"])
+            if kind == "record" and (post is None or post.strip() == ""):
+                name = B.cell_at(cells, layout["name_pos"])
+                want[(rid, idx)] = (name.strip() if name is not None else "", B.tax_id(B.cell_at(cells, layout["tax_id_pos"])),
+                                    last, B.key(last))
+    got = {(r.report_id, r.row_idx): (r.name, r.tax_id, r.suggested_post, r.suggested_key)
+           for r in Q.block_post_hints(spark, d).collect()}
+    assert got == want
