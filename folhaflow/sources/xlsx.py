@@ -124,8 +124,10 @@ def read_workbook(content: bytes):
     """Yield ``(sheet_idx, sheet_name, row_idx, cells)`` for every stored row.
 
     ``cells[j]`` is the text of column j up to the last non-empty cell; empty
-    and error cells are None.  Raises :class:`UnreadableWorkbook` when the
-    package or a sheet part cannot be read.
+    and error cells are None.  Sheets are parsed incrementally (one row
+    element at a time), so memory holds the shared strings and one row, not
+    the whole sheet.  Raises :class:`UnreadableWorkbook` when the package or
+    a sheet part cannot be read.
     """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -135,15 +137,23 @@ def read_workbook(content: bytes):
             sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text_of(si) for si in sst.iter(f"{MAIN}si")]
         date_styles = _date_styles(zf)
-        parsed = [(name, ET.fromstring(zf.read(path))) for name, path in sheets]
+        for _, path in sheets:
+            zf.getinfo(path)
     except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, EOFError, ValueError) as exc:
         raise UnreadableWorkbook(str(exc)) from exc
-    for sheet_idx, (name, root) in enumerate(parsed):
-        data = root.find(f"{MAIN}sheetData")
-        if data is None:
-            continue
-        next_row = 0
-        for row in data.iter(f"{MAIN}row"):
+    for sheet_idx, (name, path) in enumerate(sheets):
+        try:
+            yield from _sheet_rows(zf, path, sheet_idx, name, shared, date_styles)
+        except (zipfile.BadZipFile, ET.ParseError, OSError, EOFError, ValueError, IndexError) as exc:
+            raise UnreadableWorkbook(str(exc)) from exc
+
+
+def _sheet_rows(zf: zipfile.ZipFile, path: str, sheet_idx: int, name: str, shared, date_styles):
+    next_row = 0
+    with zf.open(path) as fh:
+        for _, row in ET.iterparse(fh, events=("end",)):
+            if row.tag != f"{MAIN}row":
+                continue
             r = row.get("r")
             row_idx = int(r) - 1 if r else next_row
             next_row = row_idx + 1
@@ -154,9 +164,9 @@ def read_workbook(content: bytes):
                 col = _col_index(ref) if ref else next_col
                 next_col = col + 1
                 values[col] = _cell_text(c, shared, date_styles)
+            row.clear()
             last = max((k for k, v in values.items() if v is not None), default=-1)
-            cells = [values.get(j) for j in range(last + 1)]
-            yield sheet_idx, name, row_idx, cells
+            yield sheet_idx, name, row_idx, [values.get(j) for j in range(last + 1)]
 
 
 def _cell_text(c, shared: list[str], date_styles: set[int]) -> str | None:
