@@ -220,3 +220,41 @@ def mapping_coverage(records: DataFrame, tables: DataFrame, version_ids: list[in
         mapped_amount.cast(TOTAL_TYPE).alias("mapped_amount"),
         (F.col("total") - mapped_amount).cast(TOTAL_TYPE).alias("unmapped_amount"),
     )
+
+
+def contract_headcount_changes(assigned_with_month: DataFrame) -> DataFrame:
+    """People per contract and month, with joiners and leavers against the previous month.
+
+    People are distinct non-empty tax IDs.  The previous month is the
+    contract's latest earlier month with data.  Joiners are people of this
+    month absent from the previous one; leavers the reverse.  Everything is
+    joins and grouped counts over distinct ``(contract, month, tax_id)``
+    rows; the only window runs over a contract's months.
+    """
+    people = assigned_with_month.filter((F.col("tax_id") != "") & F.col("month").isNotNull()).select(
+        "contract", "month", "tax_id"
+    ).distinct()
+    months = people.select("contract", "month").distinct()
+    prev = months.withColumn(
+        "prev_month", F.lag("month").over(Window.partitionBy("contract").orderBy("month"))
+    )
+    earlier = people.select(
+        "contract", F.col("month").alias("prev_month"), "tax_id", F.lit(True).alias("was_there")
+    )
+    per = (
+        people.join(prev, ["contract", "month"])
+        .join(earlier, ["contract", "prev_month", "tax_id"], "left")
+        .groupBy("contract", "month", "prev_month")
+        .agg(
+            F.count("*").alias("n_people"),
+            F.count_if(F.col("was_there").isNull()).alias("joiners"),
+            F.count("was_there").alias("stayers"),
+        )
+    )
+    sizes = per.select("contract", F.col("month").alias("prev_month"), F.col("n_people").alias("prev_people"))
+    out = per.join(sizes, ["contract", "prev_month"], "left")
+    return out.select(
+        "contract", "month", "n_people", "prev_month", "joiners",
+        F.when(F.col("prev_month").isNotNull(), F.col("prev_people") - F.col("stayers"))
+        .otherwise(F.lit(0)).cast("long").alias("leavers"),
+    )

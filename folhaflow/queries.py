@@ -550,3 +550,8 @@ def block_post_hints(spark: SparkSession, data_dir: str, mapping_id: int | None
         "report_id", "row_idx", "name", "tax_id", "suggested_post", "suggested_key",
         F.coalesce("contract", F.lit(C.UNMAPPED)).alias("contract"),
     )
+
+
+def contract_headcount_changes(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
+    """People per contract and month, with joiners and leavers against the previous month."""
+    return S.contract_headcount_changes(_assigned_with_month(ReportContext(spark, data_dir, mapping_id)))

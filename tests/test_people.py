@@ -167,3 +167,26 @@ def test_median_band_on_a_large_group(spark):
     for c in ("BIG", "SMALL"):
         vals = sorted(r.amount for r in df.filter(F.col("contract") == c).collect())
         assert got[c] == vals[(len(vals) + 1) // 2 - 1]
+
+
+def test_contract_headcount_changes(spark, data):
+    d, _ = data
+    rows = Q.employee_monthly_history(spark, d).collect()
+    people = defaultdict(set)
+    for r in rows:
+        for c in r.contracts:
+            people[(c, r.month)].add(r.tax_id)
+    months = defaultdict(list)
+    for c, m in people:
+        months[c].append(m)
+    want = {}
+    for c, ms in months.items():
+        ms.sort()
+        for i, m in enumerate(ms):
+            prev = ms[i - 1] if i else None
+            now = people[(c, m)]
+            before = people[(c, prev)] if prev else set()
+            want[(c, m)] = (len(now), prev, len(now - before), len(before - now))
+    got = {(r.contract, r.month): (r.n_people, r.prev_month, r.joiners, r.leavers)
+           for r in Q.contract_headcount_changes(spark, d).collect()}
+    assert got == want
