@@ -11,15 +11,19 @@ from folhaflow.functions.text import match_key
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 
-def identity_groups(records: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_groups(records: DataFrame) -> DataFrame:
     """Connected components of records linked by tax ID or by (name key, post key).
 
     Records and link values form a bipartite graph; each round every link
     value takes the smallest label of its records and every record the
-    smallest label of its link values (min-label propagation).  Both steps
-    are grouped aggregates with map-side partial aggregation, so a link
-    value shared by a huge number of records never lands in one task whole.
-    Lineage is cut with ``checkpoint()`` in the session's checkpoint folder.
+    smallest label of its link values (min-label propagation), then every
+    record also takes the label of its label's record (label jumping, which
+    shortens long chains quickly; a label always names a record of the same
+    component).  Rounds repeat until no label changes, so the result is
+    exact whatever the chain length.  All steps are grouped aggregates with
+    map-side partial aggregation, so a link value shared by a huge number
+    of records never lands in one task whole.  Lineage is cut every round
+    with ``checkpoint()`` in the session's checkpoint folder.
 
     Columns: ``report_id, row_idx, group_id`` (``report_id#row_idx`` of the
     smallest record of the component), ``group_size``.
@@ -36,10 +40,16 @@ def identity_groups(records: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
     edges = by_tax.unionByName(by_name_post).checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
         pulled = edges.join(link_label, "link").select("node", "label")
-        new = labels.unionByName(pulled).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        step = labels.unionByName(pulled).groupBy("node").agg(F.min("label").alias("label"))
+        of_label = step.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
+        new = (
+            step.join(of_label, "label", "left")
+            .select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
+            .checkpoint()
+        )
         changed = (
             new.join(labels.withColumnRenamed("label", "old"), "node")
             .filter(F.col("label") < F.col("old"))

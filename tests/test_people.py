@@ -190,3 +190,17 @@ def test_contract_headcount_changes(spark, data):
     got = {(r.contract, r.month): (r.n_people, r.prev_month, r.joiners, r.leavers)
            for r in Q.contract_headcount_changes(spark, d).collect()}
     assert got == want
+
+
+def test_identity_groups_on_a_long_chain(spark):
+    # Made-up records: a chain of 300 people where each shares a tax ID with
+    # the next one or the name and post with the previous one.
+    from folhaflow.operators.people import identity_groups
+    rows = []
+    for i in range(300):
+        tax = f"{i // 2:011d}" if i % 2 == 0 else f"{(i - 1) // 2:011d}"
+        name = f"PESSOA {(i + 1) // 2}"
+        rows.append(("R", i, name, tax, "POSTO A"))
+    df = spark.createDataFrame(rows, "report_id string, row_idx long, name string, tax_id string, post string")
+    got = {(r.group_id, r.group_size) for r in identity_groups(df).collect()}
+    assert got == {("R#0", 300)}
