@@ -57,6 +57,15 @@ def fold_tables() -> tuple[str, str, list[str], list[str]]:
     return "".join(single_src), "".join(single_dst), multi_src, multi_dst
 
 
+def _array_literal(items: list[str]) -> Column:
+    """An array of strings as one literal joined on U+0001 and split again.
+
+    Catalyst folds the split of a literal into an array literal, and the
+    expression is built with one call instead of one per element.
+    """
+    return F.split(F.lit("\x01".join(items)), "\x01")
+
+
 def ustrip(col: Column) -> Column:
     """Strip Unicode whitespace at both ends, as Python's ``str.strip``.
 
@@ -70,15 +79,15 @@ def ustrip(col: Column) -> Column:
 
 def null_tokens(cells: Column) -> Column:
     """Turn cells equal to a missing-value token into NULL."""
-    tokens = F.lit(list(MISSING_TOKENS))
+    tokens = _array_literal(list(MISSING_TOKENS))
     return F.transform(cells, lambda c: F.when(~F.array_contains(tokens, c), c))
 
 
 def ascii_fold(col: Column) -> Column:
     """NFKD followed by deleting every non-ASCII code point."""
     single_src, single_dst, multi_src, multi_dst = fold_tables()
-    src = F.lit(multi_src)
-    dst = F.lit(multi_dst)
+    src = _array_literal(multi_src)
+    dst = _array_literal(multi_dst)
     expanded = F.array_join(
         F.transform(
             F.split(col, ""),
