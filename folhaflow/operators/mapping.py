@@ -64,7 +64,8 @@ def mapping_entries(rows: DataFrame, group: str = "mapping_id") -> DataFrame:
     non-empty key.  Columns: ``<group>, row_idx, post_key, contract``
     (contract stripped, case kept).
     """
-    rows = rows.dropDuplicates([group, "row_idx"])
+    # Rows equal in (version, row_idx) are identical copies: a hash distinct is exact.
+    rows = rows.select(group, "row_idx", "cells").distinct()
     heads = mapping_headers(rows, group).filter("valid")
     data = rows.filter(F.col("row_idx") > 0).join(heads, group)
     cells = null_tokens(F.col("cells"))

@@ -165,11 +165,15 @@ def report_meta(classified: DataFrame) -> DataFrame:
     is_code = _any([c0.startswith(p) for p in C.MAP_CODE_PREFIXES]) & ~is_period
     raw0 = F.get(F.col("cells"), 0)
     value = ustrip(F.regexp_replace(raw0, "^[^:]*:", ""))
-    below = classified.filter(F.col("row_idx") > F.col("header_idx"))
-    return below.groupBy("file_id", "report_id").agg(
+    # Only period and map-code lines reach the (sort-based) struct aggregate;
+    # deliveries without such lines still get a row, with NULLs.
+    files = classified.select("file_id", "report_id").distinct()
+    lines = classified.filter((F.col("row_idx") > F.col("header_idx")) & (is_period | is_code))
+    found = lines.groupBy("file_id").agg(
         F.max(F.when(is_period, F.struct("row_idx", value.alias("v")))).getField("v").alias("period"),
         F.max(F.when(is_code, F.struct("row_idx", value.alias("v")))).getField("v").alias("map_code"),
     )
+    return files.join(found, "file_id", "left").select("file_id", "report_id", "period", "map_code")
 
 
 def period_month(period: Column) -> Column:
@@ -236,9 +240,14 @@ def printed_total_check(classified: DataFrame, records: DataFrame) -> DataFrame:
     is_total = (F.col("row_idx") > F.col("header_idx")) & F.coalesce(
         _any([lote.contains(m) for m in C.GRAND_TOTAL_MARKERS]), F.lit(False)
     )
+    files = with_batch.select("file_id", "report_id").distinct()
+    totals = (
+        with_batch.filter(is_total)
+        .groupBy("file_id")
+        .agg(F.min(F.struct("row_idx", "amount_cell")).alias("t"))
+    )
     printed = (
-        with_batch.groupBy("file_id", "report_id")
-        .agg(F.min(F.when(is_total, F.struct("row_idx", "amount_cell"))).alias("t"))
+        files.join(totals, "file_id", "left")
         .select(
             "file_id",
             "report_id",
