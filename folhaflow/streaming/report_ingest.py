@@ -32,11 +32,16 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def rebuild_derived(spark: SparkSession, out_dir: str, buckets: DataFrame, lookup: DataFrame) -> None:
-    """Rebuild the summary and post tables for ``buckets`` from the records table."""
+def rebuild_derived(spark: SparkSession, out_dir: str, buckets: DataFrame, lookup: DataFrame,
+                    lookup_bound: int | None = None) -> None:
+    """Rebuild the summary and post tables for ``buckets`` from the records table.
+
+    ``lookup_bound`` bounds the lookup's size (the mapping row count) so it
+    is not recounted for every micro-batch.
+    """
     records = spark.read.parquet(os.path.join(out_dir, "records")).join(buckets, "bucket", "left_semi")
     recs = records.filter(F.col("row_idx") != U.MARKER_ROW)
-    assigned = assign_contracts(recs, lookup)
+    assigned = assign_contracts(recs, lookup, upper_bound=lookup_bound)
     summary = assigned.groupBy("bucket", "report_id", "contract").agg(
         F.count("*").alias("n_records"), F.sum("amount").cast(TOTAL_TYPE).alias("total_amount")
     )
@@ -62,7 +67,8 @@ def rebuild_derived(spark: SparkSession, out_dir: str, buckets: DataFrame, looku
 
 
 def start_report_ingest(rows: DataFrame, out_dir: str, checkpoint_location: str, lookup: DataFrame,
-                        n_buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+                        n_buckets: int = 64, available_now: bool = True,
+                        lookup_bound: int | None = None) -> StreamingQuery:
     """Start the stream; ``out_dir`` receives ``records``, ``summary`` and ``posts`` tables."""
     target = os.path.join(out_dir, "records")
     staging = os.path.join(out_dir, "_staging")
@@ -75,7 +81,7 @@ def start_report_ingest(rows: DataFrame, out_dir: str, checkpoint_location: str,
                 return
             U.apply_batch(spark, batch, target, staging, n_buckets)
             buckets = batch.select(U.bucket_of(F.col("report_id"), n_buckets).alias("bucket")).distinct()
-            rebuild_derived(spark, out_dir, buckets, lookup)
+            rebuild_derived(spark, out_dir, buckets, lookup, lookup_bound)
         finally:
             batch.unpersist()
 
