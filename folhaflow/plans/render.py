@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folhaflow import config as C
-from folhaflow.session import checkpoint_dir
+from folhaflow.session import checkpoint_dir, ship_package
 from folhaflow.sources.xlsx import write_contract_sheet
 
 WORKBOOK_SCHEMA = T.StructType([
@@ -88,6 +88,7 @@ def render_workbooks(lines: DataFrame, style: C.ExportStyle | None = None) -> Da
             "n_bytes": len(content), "content": content,
         }])
 
+    ship_package(lines.sparkSession)
     return lines.select(*_LINE_COLUMNS).groupBy("request_id", "contract").applyInPandas(render, WORKBOOK_SCHEMA)
 
 
@@ -136,6 +137,7 @@ def write_archives(lines: DataFrame, archive_names: DataFrame, out_dir: str,
             "n_entries": int(len(entries)), "n_bytes": len(data),
         }])
 
+    ship_package(lines.sparkSession)
     return grouped.groupBy("request_id").applyInPandas(pack, ARCHIVE_SCHEMA)
 
 
