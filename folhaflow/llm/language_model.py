@@ -48,7 +48,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             for text in text_bytes(batch.column(0)):
                 counts.update(text.lower().split())
                 counts[END] += 1
-                if len(counts) > 500_000:
+                if len(counts) > 300_000:
                     yield out()
                     counts = Counter()
         yield out()
@@ -82,10 +82,11 @@ def frequent_words(counts: DataFrame) -> tuple[Words, int]:
 
 
 def places(words: Words, text: bytes) -> tuple[list[bytes], np.ndarray]:
-    """A text's tokens and their places among the frequent words (-1: none)."""
+    """Places of a text's tokens among the frequent words (-1: none), and the tokens that have none."""
     tokens = [*text.lower().split(), END]
     get = words.places.get
-    return tokens, np.array([get(t, -1) for t in tokens], np.int32)
+    found = np.array([get(t, -1) for t in tokens], np.int32)
+    return [tokens[i] for i in np.flatnonzero(found < 0).tolist()], found
 
 
 def train_network(docs: DataFrame, words: Words) -> Network:
@@ -166,7 +167,7 @@ def score_documents(docs: DataFrame, train: DataFrame) -> DataFrame:
                 sums = [np.add.reduceat(x, firsts) for x in (flat >= 0, known.log_count[flat], logs.astype(np.float64))]
                 rare = np.flatnonzero(flat < 0)
                 owner = np.repeat(np.arange(len(sizes)), sizes)[rare]
-                others = [t for tokens, p in split for t, k in zip(tokens, p.tolist()) if k < 0]
+                others = [t for tokens, _ in split for t in tokens]
                 # No word holds a space, so these keys match no count and spread evenly.
                 keys = [b" %d" % i for i in range(at, at + len(sizes))]
                 own = pa.StructArray.from_arrays([pa.array(sizes), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
