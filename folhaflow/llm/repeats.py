@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folhaflow.llm.common import extend, prepare, table, text_bytes
@@ -232,12 +232,16 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
                                       names=["doc_id", "run", "gram"])
 
     grams = texts.mapInArrow(scan, f"doc_id {kind}, run long, gram long")
-    shared = grams.groupBy("gram").count().filter("count > 1").select("gram")
-    wanted = grams.join(shared, "gram").groupBy("doc_id").agg(F.collect_list(F.struct("run", "gram")).alias("runs"))
+    beside = Window.partitionBy("gram").orderBy("gram")
+    shared = grams.withColumns({"before": F.lag("gram").over(beside), "after": F.lead("gram").over(beside)})
+    wanted = (shared.filter("before is not null or after is not null").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("run", "gram")).alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
+                if not batch.column(2)[at].is_valid:
+                    continue
                 text, found = next(text_bytes(batch.column(1).slice(at, 1))), batch.column(2).slice(at, 1).flatten()
                 packed = found.field("run").to_numpy()
                 first, count = packed >> 8, packed & 255
@@ -245,7 +249,8 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
                 yield pa.record_batch([found.field("gram"), batch.column(0).take(pa.array(np.full(len(first), at))),
                                        pa.array(first), pa.array(parts, pa.binary())], names=["gram", "doc_id", "start", "part"])
 
-    parts = texts.join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(
+    # A left join, like the one that cuts the texts in the end, so that both share one shuffle of the texts.
+    parts = texts.join(wanted, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
         cut, f"gram long, doc_id {kind}, start long, part binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
