@@ -73,7 +73,7 @@ MIN_YEAR, MAX_YEAR = 2020, 2099
 class ExportStyle:
     """Colours and widths of the per-contract workbook."""
 
-    header_fill: str = "1B3A8C"
+    header_fill: str = "44546A"
     border_color: str = "BFBFBF"
     total_fill: str = "F2F2F2"
     name_width: float = 45

@@ -59,10 +59,9 @@ def archive_name(suffix: Column) -> Column:
     return F.concat(F.lit(ARCHIVE_PREFIX), suffix, F.lit(".zip"))
 
 
-def entry_name(file_name: Column, dup_rank: Column, suffix: Column) -> Column:
-    """Archive entry: file name, `` (k)`` for the k-th clash, six spaces, suffix, ``.xlsx``."""
-    clash = F.when(dup_rank >= 2, F.format_string(" (%d)", dup_rank)).otherwise(F.lit(""))
-    return F.concat(file_name, clash, F.lit(ENTRY_GAP), suffix, F.lit(".xlsx"))
+def entry_name(file_name: Column, suffix: Column) -> Column:
+    """Archive entry: file name, six spaces, suffix, ``.xlsx``."""
+    return F.concat(file_name, F.lit(ENTRY_GAP), suffix, F.lit(".xlsx"))
 
 
 def cell_ref(col_no: Column, row_no: Column) -> Column:

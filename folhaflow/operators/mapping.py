@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from folhaflow import config as C
 from folhaflow.functions.text import match_key, null_tokens, ustrip
 
-# Largest mapping (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def _header_position(cells_with_pos: DataFrame, label: str, group: str) -> DataFrame:
@@ -168,26 +166,14 @@ def lookup_for(table: DataFrame, mapping_id: int | None, rows: DataFrame | None
     return table.filter(F.col("mapping_id") == F.lit(mapping_id)).select("post_key", "contract")
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, upper_bound: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when its size is proven below ``max_rows``.
-
-    ``upper_bound`` is a known bound on its row count (for a lookup built
-    from the mapping sheets, the number of mapping rows); without it the
-    rows are counted.
-    """
-    n = upper_bound if upper_bound is not None else df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def assign_contracts(records: DataFrame, lookup: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-                     upper_bound: int | None = None) -> DataFrame:
+def assign_contracts(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``post_key`` and ``contract`` to every record; a miss gives ``SEM_CONTRATO``.
 
-    A many-to-one left lookup: the row count never changes.
+    A many-to-one left lookup: the row count never changes.  Spark picks the
+    join from the sizes it measures.
     """
     keyed = records.withColumn("post_key", match_key(F.col("post")))
-    side = sized_broadcast(lookup.select("post_key", "contract"), broadcast_max_rows, upper_bound)
-    out = keyed.join(side, "post_key", "left")
+    out = keyed.join(lookup.select("post_key", "contract"), "post_key", "left")
     cols = [c for c in keyed.columns if c != "post_key"]
     return out.select(*cols, "post_key", F.coalesce("contract", F.lit(C.UNMAPPED)).alias("contract"))
 

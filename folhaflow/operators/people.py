@@ -33,10 +33,10 @@ def identity_groups(records: DataFrame) -> DataFrame:
     post_key = match_key(F.col("post"))
     nodes = records.select(node.alias("node"), "tax_id", name_key.alias("nk"), post_key.alias("pk"))
     by_tax = nodes.filter(F.col("tax_id") != "").select(
-        "node", F.concat(F.lit("T|"), F.col("tax_id")).alias("link")
+        "node", F.struct(F.lit("tax").alias("kind"), F.col("tax_id").alias("a"), F.lit("").alias("b")).alias("link")
     )
     by_name_post = nodes.filter((F.col("nk") != "") & (F.col("pk") != "")).select(
-        "node", F.concat(F.lit("N|"), F.col("nk"), F.lit("|"), F.col("pk")).alias("link")
+        "node", F.struct(F.lit("name").alias("kind"), F.col("nk").alias("a"), F.col("pk").alias("b")).alias("link")
     )
     edges = by_tax.unionByName(by_name_post).checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
@@ -125,13 +125,13 @@ def approx_distinct_people(assigned_with_month: DataFrame, rsd: float = 0.01, ex
     """
     recs = assigned_with_month.filter(F.col("tax_id") != "").select("month", "contract", "tax_id")
     est = recs.groupBy("month", "contract").agg(F.approx_count_distinct("tax_id", rsd).alias("approx_people"))
-    small = est.filter(F.col("approx_people") < exact_below).select("month", "contract")
+    small = est.filter(F.col("approx_people") < exact_below).select(F.col("month").alias("m"), F.col("contract").alias("c"))
+    same = F.col("month").eqNullSafe(F.col("m")) & (F.col("contract") == F.col("c"))
     exact = (
-        recs.join(small, ["month", "contract"], "left_semi")
-        .select("month", "contract", "tax_id").distinct()
-        .groupBy("month", "contract").agg(F.count("*").alias("exact"))
+        recs.join(small, same, "left_semi").distinct()
+        .groupBy(F.col("month").alias("m"), F.col("contract").alias("c")).agg(F.count("*").alias("exact"))
     )
-    return est.join(exact, ["month", "contract"], "left").select(
+    return est.join(exact, same, "left").select(
         "month", "contract", F.coalesce("exact", "approx_people").cast("long").alias("approx_people")
     )
 
@@ -139,21 +139,16 @@ def approx_distinct_people(assigned_with_month: DataFrame, rsd: float = 0.01, ex
 def approx_amount_quantiles(assigned: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Amount percentiles per contract from a Greenwald-Khanna summary (``percentile_approx``).
 
-    The rank error is at most ``1/accuracy`` of the contract's records and
-    every returned value is one of the contract's amounts.
+    The rank error is at most ``1/accuracy`` of the contract's records.  The
+    summary works in double precision, so each estimate is turned back into
+    the smallest of the contract's amounts that rounds to it.
     """
     qs = list(QUANTILES)
-    per = assigned.groupBy("contract").agg(
-        F.percentile_approx("amount", qs, accuracy).alias("vals")
-    )
-    return per.select(
-        "contract",
-        F.posexplode("vals").alias("i", "amount"),
-    ).select(
-        "contract",
-        F.element_at(F.lit(qs), F.col("i") + 1).alias("q"),
-        F.col("amount").cast("decimal(28,6)").alias("amount"),
-    )
+    amounts = assigned.select("contract", "amount", F.col("amount").cast("double").alias("rounded")).distinct()
+    per = assigned.groupBy("contract").agg(F.percentile_approx(F.col("amount").cast("double"), qs, accuracy).alias("vals"))
+    found = per.select("contract", F.posexplode("vals").alias("i", "rounded"))
+    return found.join(amounts, ["contract", "rounded"]).groupBy("contract", "i").agg(F.min("amount").alias("amount")).select(
+        "contract", F.element_at(F.lit(qs), F.col("i") + 1).alias("q"), F.col("amount").cast("decimal(28,6)").alias("amount"))
 
 
 def frequent_unmapped_posts(assigned: DataFrame, threshold: float = 0.0075) -> DataFrame:

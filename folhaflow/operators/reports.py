@@ -178,7 +178,7 @@ def report_meta(classified: DataFrame) -> DataFrame:
 
 def period_month(period: Column) -> Column:
     """Report month ``YYYY-MM`` from the last ``MM/YYYY`` in the period text; NULL if none."""
-    found = F.regexp_extract_all(period, F.lit("(?<![0-9])([0-9]{2}/[0-9]{4})(?![0-9])"), 1)
+    found = F.regexp_extract_all(period, F.lit("(?<![0-9])((?:0[1-9]|1[0-2])/[0-9]{4})(?![0-9])"), 1)
     last = F.element_at(F.when(F.size(found) > 0, found), -1)
     return F.when(last.isNotNull(), F.concat(F.substring(last, 4, 4), F.lit("-"), F.substring(last, 1, 2)))
 

@@ -142,18 +142,17 @@ def top_contracts_by_amount(monthly: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def contract_amount_stats(assigned: DataFrame, accuracy: int = 10000, band: float = 0.0015,
-                          small_group: int = 500) -> DataFrame:
+def contract_amount_stats(assigned: DataFrame, accuracy: int = 10000, band: float = 0.0015) -> DataFrame:
     """Extremes, mean, exact lower median and zero/negative counts per contract.
 
     The exact median (element ``floor((n+1)/2)`` of the sorted amounts) is
     found in two passes without gathering a contract's amounts: a
     Greenwald-Khanna summary (``percentile_approx``, rank error
     ``1/accuracy``) gives amounts ``lo`` and ``hi`` at the 50% point minus
-    and plus ``band``, which bracket the median for groups of at least
-    ``small_group`` records (smaller groups use their whole range).  The
-    second pass counts the amounts below ``lo`` and ranks only the distinct
-    amounts inside ``[lo, hi]``, a small slice of each contract.
+    and plus ``band``, which bracket the median.  The second pass counts the
+    amounts below ``lo`` and ranks only the distinct amounts inside
+    ``[lo, hi]``, a small slice of each contract.  Both passes compare
+    amounts in double precision, so rounding cannot separate them.
     """
     qs = [0.5 - band, 0.5 + band]
     base = assigned.groupBy("contract").agg(
@@ -163,18 +162,18 @@ def contract_amount_stats(assigned: DataFrame, accuracy: int = 10000, band: floa
         (F.sum("amount").cast("double") / F.count("*")).alias("mean_amount"),
         F.count_if(F.col("amount") == 0).alias("n_zero"),
         F.count_if(F.col("amount") < 0).alias("n_negative"),
-        F.percentile_approx("amount", qs, accuracy).alias("pq"),
+        F.percentile_approx(F.col("amount").cast("double"), qs, accuracy).alias("pq"),
     )
-    small = F.col("n_records") < small_group
     bounds = base.select(
         "contract",
         F.floor((F.col("n_records") + 1) / 2).alias("target"),
-        F.when(small, F.col("min_amount")).otherwise(F.col("pq")[0]).alias("lo"),
-        F.when(small, F.col("max_amount")).otherwise(F.col("pq")[1]).alias("hi"),
+        F.col("pq")[0].alias("lo"),
+        F.col("pq")[1].alias("hi"),
     )
     marked = assigned.select("contract", "amount").join(bounds, "contract")
-    below = marked.filter(F.col("amount") < F.col("lo")).groupBy("contract").agg(F.count("*").alias("below"))
-    inside = marked.filter(F.col("amount").between(F.col("lo"), F.col("hi"))).groupBy(
+    rounded = F.col("amount").cast("double")
+    below = marked.filter(rounded < F.col("lo")).groupBy("contract").agg(F.count("*").alias("below"))
+    inside = marked.filter(rounded.between(F.col("lo"), F.col("hi"))).groupBy(
         "contract", "amount"
     ).agg(F.count("*").alias("c"))
     w = Window.partitionBy("contract").orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
@@ -192,11 +191,11 @@ def contract_amount_stats(assigned: DataFrame, accuracy: int = 10000, band: floa
     )
 
 
-def mapping_coverage(records: DataFrame, tables: DataFrame, version_ids: list[int]) -> DataFrame:
+def mapping_coverage(records: DataFrame, tables: DataFrame, versions: DataFrame) -> DataFrame:
     """Per report and valid version: how many records and how much money it maps.
 
     ``records`` carry ``post_key``; ``tables``: ``mapping_id, post_key,
-    contract`` of the valid versions listed in ``version_ids``.  Records are
+    contract`` of the ``versions`` (one row per valid ``mapping_id``).  Records are
     first reduced to one row per ``(report_id, post_key)``; only those are
     joined with the lookups.
     """
@@ -210,7 +209,7 @@ def mapping_coverage(records: DataFrame, tables: DataFrame, version_ids: list[in
     mapped = per_key.join(hits, "post_key").groupBy("report_id", "mapping_id").agg(
         F.sum("n").alias("n_mapped"), _total("amt").alias("mapped_amount")
     )
-    grid = totals.withColumn("mapping_id", F.explode(F.lit([int(v) for v in version_ids]).cast("array<bigint>")))
+    grid = totals.crossJoin(versions.select("mapping_id"))
     out = grid.join(mapped, ["report_id", "mapping_id"], "left")
     zero = F.lit(0).cast(TOTAL_TYPE)
     mapped_amount = F.coalesce("mapped_amount", zero)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folhaflow import config as C
 from folhaflow.context import ReportContext
 from folhaflow.functions.text import match_key
 from folhaflow.operators import mapping as M
@@ -100,13 +101,11 @@ def export_plan(spark: SparkSession, data_dir: str, requests: DataFrame | None =
                 sheet_rows: DataFrame | None = None):
     """Validated requests, their export lines and their manifest."""
     ctx = ReportContext(spark, data_dir, sheet_rows=sheet_rows)
-    known_reports = T.sheet_rows(spark, data_dir).select("report_id").unionByName(
-        T.workbooks(spark, data_dir).select("report_id")
-    )
+    known_reports = ctx.rows.select("report_id").unionByName(T.workbooks(spark, data_dir).select("report_id"))
     reqs = requests if requests is not None else T.export_requests(spark, data_dir)
     validated = P.validate_requests(reqs, known_reports, ctx.mapping_rows.select("mapping_id"))
     keyed = ctx.records.withColumn("post_key", match_key(F.col("post")))
-    req_records = X.request_records(validated, keyed, ctx.mapping_table, ctx.mapping_size_bound)
+    req_records = X.request_records(validated, keyed, ctx.mapping_table)
     manifest = X.export_manifest(X.kept_contracts(req_records))
     return validated, X.export_rows(req_records), manifest
 
@@ -122,6 +121,33 @@ def run_export_batch(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     return RN.write_archives(lines, P.archive_names(validated), out_dir)
 
 
+def run_export(spark: SparkSession, data_dir: str, out_dir: str, max_lines: int = C.MAX_SHEET_ROWS) -> DataFrame:
+    """Export landed and uploaded reports and account for every request.
+
+    Writes the archives below ``out_dir`` and returns ``request_id, contract,
+    outcome, n_records, total_amount, archive``: each contract ``EXPORTED`` or
+    ``TOO_MANY_ROWS``; a request without contracts has one row with the reason.
+    """
+    uploads = T.workbooks(spark, data_dir)
+    decoded_path = _land(W.decode_workbooks(uploads), f"{out_dir}/decoded")
+    decoded = spark.read.parquet(decoded_path)
+    rows = T.sheet_rows(spark, data_dir).unionByName(W.as_deliveries(uploads, decoded))
+    ctx = ReportContext(spark, data_dir, sheet_rows=rows)
+    valid = M.mapping_headers(ctx.mapping_rows).filter("valid").select("mapping_id")
+    known = rows.select("report_id").unionByName(uploads.select("report_id"))
+    validated = P.validate_requests(T.export_requests(spark, data_dir), known, ctx.mapping_rows.select("mapping_id"))
+    records_path = _land(ctx.records.withColumn("post_key", match_key(F.col("post"))), f"{out_dir}/records")
+    keyed = spark.read.parquet(records_path)
+    usable = validated.join(valid, "mapping_id", "left_semi")
+    records = X.request_records(usable, keyed, ctx.mapping_table)
+    manifest = spark.read.parquet(_land(X.export_manifest(X.kept_contracts(records)), f"{out_dir}/manifest"))
+    lines = RN.export_lines(X.export_rows(records), manifest, max_lines)
+    _land(RN.write_archives(lines, P.archive_names(validated), f"{out_dir}/archives"), f"{out_dir}/archive_index")
+    outcomes = X.export_outcomes(validated, manifest, valid, ctx.current.select("report_id"),
+                                 ctx.errors, P.archive_names(validated), max_lines)
+    return spark.read.parquet(_land(outcomes, f"{out_dir}/outcomes"))
+
+
 def _land(df: DataFrame, path: str) -> str:
     df.write.mode("overwrite").parquet(path)
     return path
@@ -137,7 +163,7 @@ def run_mapping_load(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     table = M.mapping_table(rows).select("mapping_id", "post_key", "contract", "row_idx")
     return {
         "mapping_errors": _land(M.mapping_errors(rows), os.path.join(out_dir, "mapping_errors")),
-        "mapping": _land(table.repartition("mapping_id").sortWithinPartitions("mapping_id", "post_key"),
+        "mapping": _land(table.repartition("mapping_id", "post_key").sortWithinPartitions("mapping_id", "post_key"),
                          os.path.join(out_dir, "mapping")),
     }
 

@@ -16,6 +16,7 @@ import zipfile
 from urllib.parse import urlparse
 
 import pandas as pd
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,9 +47,9 @@ _LINE_COLUMNS = ["request_id", "contract", "line", "is_total", "name", "tax_id",
                  "entry_no", "entry_name", "sheet_title", "n_columns"]
 
 
-def export_lines(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+def export_lines(rows: DataFrame, manifest: DataFrame, max_lines: int = C.MAX_SHEET_ROWS) -> DataFrame:
     """Export lines joined with their entry's names and layout; oversize entries are left out."""
-    entries = manifest.filter(F.col("n_records") + 2 <= C.MAX_SHEET_ROWS).select(
+    entries = manifest.filter(F.col("n_records") + 2 <= max_lines).select(
         "request_id", "contract", "entry_no", "entry_name", "sheet_title", "n_columns",
         "report_id", "suffix",
     )
@@ -97,7 +98,18 @@ def local_path(uri: str) -> str:
     parsed = urlparse(uri)
     if parsed.scheme in ("", "file"):
         return parsed.path if parsed.scheme else uri
-    raise ValueError(f"archives are written through the filesystem; got {uri!r}")
+    raise ValueError(f"not a path of this machine: {uri!r}")
+
+
+def write_file(target: str, data: bytes) -> None:
+    """Write a whole file to a path or URI (file, s3, gs, hdfs, ...): first under another name, then moved."""
+    store, path = FileSystem.from_uri(target) if "://" in target or target.startswith("file:") else (LocalFileSystem(), target)
+    folder = path.rpartition("/")[0]
+    store.create_dir(folder, recursive=True)
+    part = f"{folder}/.{uuid.uuid4().hex}.part"
+    with store.open_output_stream(part) as stream:
+        stream.write(data)
+    store.move(part, path)
 
 
 def write_archives(lines: DataFrame, archive_names: DataFrame, out_dir: str,
@@ -110,7 +122,7 @@ def write_archives(lines: DataFrame, archive_names: DataFrame, out_dir: str,
     unique temporary name in the target folder and renames it into place.
     """
     style = style or C.ExportStyle()
-    root = local_path(out_dir)
+    folder_of = (lambda r: f"{out_dir.rstrip('/')}/{r['report_id']}/{int(r['request_id'])}")
     names = archive_names.select("request_id", "archive_name")
     grouped = lines.join(names, "request_id").select(*_LINE_COLUMNS, "report_id", "archive_name")
 
@@ -124,13 +136,8 @@ def write_archives(lines: DataFrame, archive_names: DataFrame, out_dir: str,
                 content, meta = _render_contract(part, style)
                 zf.writestr(meta["entry_name"], content)
         data = buf.getvalue()
-        folder = os.path.join(root, first["report_id"], str(int(first["request_id"])))
-        os.makedirs(folder, exist_ok=True)
-        final = os.path.join(folder, first["archive_name"])
-        tmp = os.path.join(folder, f".{uuid.uuid4().hex}.part")
-        with open(tmp, "wb") as fh:
-            fh.write(data)
-        os.replace(tmp, final)
+        final = f"{folder_of(first)}/{first['archive_name']}"
+        write_file(final, data)
         return pd.DataFrame([{
             "request_id": int(first["request_id"]), "report_id": first["report_id"],
             "archive_name": first["archive_name"], "path": final,

@@ -47,7 +47,7 @@ def validate_requests(requests: DataFrame, known_reports: DataFrame, known_mappi
     reqs = with_reference_month(unique_requests(requests))
     reps = known_reports.select("report_id").distinct().withColumn("_rep", F.lit(True))
     maps = known_mappings.select("mapping_id").distinct().withColumn("_map", F.lit(True))
-    j = reqs.join(reps, "report_id", "left").join(F.broadcast(maps), "mapping_id", "left")
+    j = reqs.join(reps, "report_id", "left").join(maps, "mapping_id", "left")
     status = (
         F.when(F.col("_rep").isNull(), "UNKNOWN_REPORT")
         .when(F.col("_map").isNull(), "UNKNOWN_MAPPING")

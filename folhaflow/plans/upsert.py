@@ -1,125 +1,90 @@
-"""Keep a records table current as deliveries arrive.
-
-The target is a Parquet table partitioned by ``bucket`` (a hash of the
-report id).  Besides the records it holds one marker row per report
-(``row_idx = -1``) naming the delivery applied, so a report whose current
-delivery is rejected still remembers it.  Applying a batch:
-
-1. picks the newest delivery of each report in the batch;
-2. keeps only those newer than the delivery already applied;
-3. cleans them and rebuilds the touched buckets (other reports of those
-   buckets are carried over) into a staging folder;
-4. overwrites just the touched buckets (dynamic partition overwrite).
-
-Re-applying a batch finds nothing newer and changes nothing; a run stopped
-between steps 3 and 4 is completed by applying the batch again, because
-buckets already rewritten hold the new markers.
+"""Keep tables about reports current as sheet rows arrive, in batches of any size.
+
+The target folder holds
+
+- ``rows``: every landed sheet row, by batch (``version=...``),
+- ``records`` and any derived tables: what each batch made of the reports it
+  touched, again by version,
+- ``applied``: one row per report and batch, written last.
+
+A batch touches some reports.  They are rebuilt from all of their landed rows,
+so a file may arrive in pieces, late or repeatedly, and only touched reports
+are written.  Readers take each report from its last applied version.  What a
+stopped batch wrote has no row in ``applied`` and is never read; applying the
+batch again makes up for it.  One writer at a time.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folhaflow.operators import reports as R
 from folhaflow.sources import deliveries as D
 
-MARKER_ROW = -1
-TARGET_COLUMNS = ("report_id", "row_idx", "file_id", "received_at", "name", "tax_id", "post", "amount", "bucket")
-
-
-def bucket_of(report_id, n_buckets: int):
-    return F.pmod(F.xxhash64(report_id), F.lit(n_buckets)).cast("int")
-
 
-def read_target(spark: SparkSession, target: str) -> DataFrame | None:
-    """The target table, or None before the first batch has been applied."""
-    try:
-        df = spark.read.parquet(target)
-    except AnalysisException:
-        return None
-    return df if "bucket" in df.columns else None
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any filesystem that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def clean_current(rows: DataFrame) -> DataFrame:
+    """Clean records of the current delivery of each report, with ``file_id`` and ``received_at``."""
+    current = D.current_deliveries(rows).select("report_id", "file_id", "received_at")
+    body = D.file_sheet_rows(rows, current)
+    records = R.clean_records(R.classify_rows(body, R.report_layout(body, current)), keep_file=True)
+    return records.join(current.select("file_id", "received_at"), "file_id")
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, target: str,
+                derived: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+    """Apply landed sheet rows; ``derived`` names further tables (with ``report_id``) made from the records."""
+    version = f"v{uuid.uuid4().hex}"
+    own = f"{target}/rows/version={version}"
+    batch.write.parquet(own)
+    rows = spark.read.schema(batch.schema).parquet(own)
+    touched, number = rows.select("report_id").distinct(), 0
+    if path_exists(spark, f"{target}/applied"):
+        applied = spark.read.parquet(f"{target}/applied")
+        number = (applied.agg(F.max("number")).first()[0] or 0) + 1
+        earlier = applied.join(touched, "report_id", "left_semi").select("report_id", "version")
+        landed = spark.read.parquet(f"{target}/rows").join(earlier, ["report_id", "version"], "left_semi")
+        rows = rows.unionByName(landed.select(rows.columns))
+    clean_current(rows).write.parquet(f"{target}/records/version={version}")
+    records = spark.read.parquet(f"{target}/records/version={version}")
+    for name, make in (derived or {}).items():
+        make(records).write.parquet(f"{target}/{name}/version={version}")
+    touched.select("report_id", F.lit(version).alias("version"), F.lit(number).cast("long").alias("number")).write.mode(
+        "append").parquet(f"{target}/applied")
+
+
+def current_rows(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One table of the target, each report as its last applied batch left it."""
+    last = spark.read.parquet(f"{target}/applied").groupBy("report_id").agg(
+        F.max_by("version", "number").alias("version"))
+    return spark.read.parquet(f"{target}/{name}").join(last, ["report_id", "version"], "left_semi").drop("version")
 
 
 def target_records(spark: SparkSession, target: str) -> DataFrame:
-    """Records of the target (markers left out): clean records plus ``file_id``."""
-    df = spark.read.parquet(target)
-    return df.filter(F.col("row_idx") != MARKER_ROW).select(
-        "report_id", "row_idx", "file_id", "name", "tax_id", "post", "amount"
-    )
-
-
-def apply_batch(spark: SparkSession, batch_rows: DataFrame, target: str, staging_root: str,
-                n_buckets: int = 64) -> int:
-    """Apply one batch of landed sheet rows; returns the number of reports replaced."""
-    current = D.current_deliveries(batch_rows).select("report_id", "file_id", "received_at")
-    existing = read_target(spark, target)
-    if existing is not None:
-        applied = existing.filter(F.col("row_idx") == MARKER_ROW).select(
-            "report_id", F.col("file_id").alias("a_file"), F.col("received_at").alias("a_at")
-        )
-        newer = current.join(applied, "report_id", "left").filter(
-            F.col("a_file").isNull()
-            | (F.struct("received_at", "file_id") > F.struct(F.col("a_at"), F.col("a_file")))
-        ).select("report_id", "file_id", "received_at")
-    else:
-        newer = current
-    newer = newer.withColumn("bucket", bucket_of(F.col("report_id"), n_buckets)).checkpoint()
-    n_new = newer.count()
-    if n_new == 0:
-        return 0
-    body = D.file_sheet_rows(batch_rows, newer)
-    layout = R.report_layout(body, newer)
-    recs = R.clean_records(R.classify_rows(body, layout), keep_file=True)
-    fresh = recs.join(newer.select("file_id", "received_at", "bucket"), "file_id").select(*TARGET_COLUMNS)
-    markers = newer.select(
-        "report_id", F.lit(MARKER_ROW).cast("long").alias("row_idx"), "file_id", "received_at",
-        F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("tax_id"),
-        F.lit(None).cast("string").alias("post"), F.lit(None).cast("decimal(28,6)").alias("amount"), "bucket",
-    )
-    parts = fresh.unionByName(markers)
-    if existing is not None:
-        touched = newer.select("bucket").distinct()
-        kept = (
-            existing.join(touched, "bucket", "left_semi")
-            .join(newer.select("report_id"), "report_id", "left_anti")
-            .select(*TARGET_COLUMNS)
-        )
-        parts = kept.unionByName(parts)
-    staging = os.path.join(staging_root, uuid.uuid4().hex)
-    parts.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (spark.read.parquet(staging).select(*TARGET_COLUMNS).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(target))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return n_new
+    """Clean records of every report plus the ``file_id`` they came from."""
+    return current_rows(spark, target, "records").select(
+        "report_id", "row_idx", "file_id", "name", "tax_id", "post", "amount")
 
 
 def delivery_batches(rows: DataFrame, n_batches: int) -> list[DataFrame]:
-    """Split landed rows into ``n_batches`` slices of arrival time, whole files kept together.
+    """Split landed rows into about ``n_batches`` slices of arrival time.
 
     Boundaries are approximate quantiles (0.1% rank error) of the files'
-    arrival times, a handful of scalars on the driver; every row of a file
-    shares its arrival time, so no file is split.
+    arrival times, a handful of scalars on the driver.
     """
-    files = rows.select("file_id", F.unix_micros("received_at").alias("t")).distinct()
-    probs = [i / n_batches for i in range(1, n_batches)]
-    cuts = sorted(set(files.approxQuantile("t", probs, 0.001))) if probs else []
-    t = F.unix_micros("received_at")
-    out, lo = [], None
-    for hi in cuts + [None]:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t > F.lit(lo))
-        if hi is not None:
-            cond = cond & (t <= F.lit(hi))
-        out.append(rows.filter(cond))
-        lo = hi
-    return out
+    arrived = F.unix_micros("received_at")
+    files = rows.select("file_id", arrived.alias("t")).distinct()
+    cuts = sorted(set(files.approxQuantile("t", [i / n_batches for i in range(1, n_batches)], 0.001)))
+    ends = [None, *cuts, None]
+    after = lambda low: F.lit(True) if low is None else arrived > low
+    upto = lambda high: F.lit(True) if high is None else arrived <= high
+    return [rows.filter(after(low) & upto(high)) for low, high in zip(ends[:-1], ends[1:])]

@@ -197,10 +197,9 @@ def post_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report and mapping version: records and money the version resolves."""
     ctx = ReportContext(spark, data_dir)
-    heads = M.mapping_headers(ctx.mapping_rows).filter("valid").select("mapping_id")
-    ids = [r.mapping_id for r in heads.collect()]
+    versions = M.mapping_headers(ctx.mapping_rows).filter("valid")
     recs = ctx.records.withColumn("post_key", match_key(F.col("post")))
-    return S.mapping_coverage(recs, ctx.mapping_table, ids)
+    return S.mapping_coverage(recs, ctx.mapping_table, versions)
 
 
 # ---- summaries -----------------------------------------------------------------------
@@ -349,7 +348,7 @@ def archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def _request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = ReportContext(spark, data_dir)
     keyed = ctx.records.withColumn("post_key", match_key(F.col("post")))
-    return X.request_records(_validated(spark, data_dir), keyed, ctx.mapping_table, ctx.mapping_size_bound)
+    return X.request_records(_validated(spark, data_dir), keyed, ctx.mapping_table)
 
 
 def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,12 +464,6 @@ def ingest_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.sheet_rows_of(decoded, "xlsx")
 
 
-def ingest_xls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sheet rows of every upload whose content is a legacy compound-file workbook."""
-    _, decoded = _decoded(spark, data_dir)
-    return W.sheet_rows_of(decoded, "xls")
-
-
 def ingest_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format of every upload by content; unreadable files are recorded, not fatal."""
     uploads, decoded = _decoded(spark, data_dir)
@@ -515,6 +508,11 @@ def export_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.run_export_batch(spark, data_dir, RN.run_folder(spark, "archives"))
 
 
+def export_run(spark: SparkSession, data_dir: str, max_lines: int = C.MAX_SHEET_ROWS) -> DataFrame:
+    """Export landed and uploaded reports; what became of every request and contract."""
+    return B.run_export(spark, data_dir, RN.run_folder(spark, "export-run"), max_lines)
+
+
 def va_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export job: archives for every valid request, named by the reference month."""
     return B.run_export_batch(spark, data_dir, RN.run_folder(spark, "export-batch"))
@@ -533,11 +531,10 @@ def records_upsert(spark: SparkSession, data_dir: str, n_batches: int = 4) -> Da
     """
     run = RN.run_folder(spark, "records-upsert")
     target = os.path.join(run, "target")
-    staging = os.path.join(run, "staging")
     rows = T.sheet_rows(spark, data_dir)
     batches = U.delivery_batches(rows, n_batches)
     for batch in batches + batches[-1:]:
-        U.apply_batch(spark, batch, target, staging)
+        U.apply_batch(spark, batch, target)
     return U.target_records(spark, target)
 
 
@@ -546,7 +543,7 @@ def block_post_hints(spark: SparkSession, data_dir: str, mapping_id: int | None
     ctx = ReportContext(spark, data_dir, mapping_id)
     hints = R.block_post_hints(ctx.classified)
     lookup = ctx.lookup.select(F.col("post_key").alias("suggested_key"), "contract")
-    return hints.join(M.sized_broadcast(lookup, upper_bound=ctx.mapping_size_bound), "suggested_key", "left").select(
+    return hints.join(lookup, "suggested_key", "left").select(
         "report_id", "row_idx", "name", "tax_id", "suggested_post", "suggested_key",
         F.coalesce("contract", F.lit(C.UNMAPPED)).alias("contract"),
     )

@@ -30,6 +30,8 @@ _EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 class UnreadableWorkbook(Exception):
     """The bytes are not a readable workbook package."""
 
+_NOT_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ud800-\udfff\ufffe\uffff]")
+
 
 def render_number(text: str) -> str:
     """Cell text of a number: whole numbers without a fraction, others in shortest decimal form."""
@@ -259,9 +261,14 @@ def _col(i: int) -> str:
     return "ABCDEFGHIJKLMNOPQRSTUVWXYZ"[i]
 
 
+def _xml(text: str) -> str:
+    """Text for XML: control characters that it cannot hold are dropped."""
+    return escape(_NOT_XML.sub("", text), {'"': "&quot;"})
+
+
 def _str_cell(ref: str, text: str, style: int) -> str:
     return (
-        f'<c r="{ref}" s="{style}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
+        f'<c r="{ref}" s="{style}" t="inlineStr"><is><t xml:space="preserve">{_xml(text)}</t></is></c>'
     )
 
 
@@ -313,7 +320,7 @@ def write_contract_sheet(sheet_title: str, rows, shows_post: bool, total, style)
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
         '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
         'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-        f'<sheets><sheet name="{escape(sheet_title, {chr(34): "&quot;"})}" sheetId="1" r:id="rId1"/></sheets></workbook>'
+        f'<sheets><sheet name="{_xml(sheet_title)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
     )
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:

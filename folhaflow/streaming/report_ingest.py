@@ -1,17 +1,14 @@
 """Keep per-report contract figures and unmapped-post figures current from a stream.
 
-Each micro-batch of sheet rows is applied to the records table with the
-delivery upsert (a newer delivery of a report replaces its rows; older
-ones are ignored).  Then, for every bucket holding a report of the batch,
-the derived tables are rebuilt from the records table and overwritten
-bucket by bucket.  Rebuilding from the records table (rather than adding
-the batch's figures) makes a replayed batch after a restart harmless.
+Each micro-batch of sheet rows is applied like any other batch of deliveries
+(see :mod:`folhaflow.plans.upsert`); the figures are derived from the rebuilt
+records of the touched reports.  Nothing is added up across batches, so a
+batch that is replayed after a restart, or a file split over several
+batches, changes nothing in the result.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,68 +19,27 @@ from folhaflow.operators.mapping import assign_contracts
 from folhaflow.plans import upsert as U
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def rebuild_derived(spark: SparkSession, out_dir: str, buckets: DataFrame, lookup: DataFrame,
-                    lookup_bound: int | None = None) -> None:
-    """Rebuild the summary and post tables for ``buckets`` from the records table.
-
-    ``lookup_bound`` bounds the lookup's size (the mapping row count) so it
-    is not recounted for every micro-batch.
-    """
-    records = spark.read.parquet(os.path.join(out_dir, "records")).join(buckets, "bucket", "left_semi")
-    recs = records.filter(F.col("row_idx") != U.MARKER_ROW)
-    assigned = assign_contracts(recs, lookup, upper_bound=lookup_bound)
-    summary = assigned.groupBy("bucket", "report_id", "contract").agg(
-        F.count("*").alias("n_records"), F.sum("amount").cast(TOTAL_TYPE).alias("total_amount")
-    )
-    posts = assigned.groupBy("bucket", "report_id", "post_key", "contract").agg(
-        F.count("*").alias("n_records"),
-        F.min("received_at").alias("received_at"),
-        F.min(F.struct("report_id", "row_idx", "post")).alias("example"),
-    )
-    # A bucket whose reports all lost their records still has to be emptied.
-    empty = buckets.join(summary.select("bucket").distinct(), "bucket", "left_anti")
-    blank_summary = empty.select(
-        "bucket", F.lit(None).cast("string").alias("report_id"), F.lit(None).cast("string").alias("contract"),
-        F.lit(None).cast("long").alias("n_records"), F.lit(None).cast(TOTAL_TYPE).alias("total_amount"),
-    )
-    _overwrite_buckets(summary.unionByName(blank_summary), os.path.join(out_dir, "summary"))
-    blank_posts = empty.select(
-        "bucket", F.lit(None).cast("string").alias("report_id"), F.lit(None).cast("string").alias("post_key"),
-        F.lit(None).cast("string").alias("contract"), F.lit(None).cast("long").alias("n_records"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("struct<report_id:string,row_idx:bigint,post:string>").alias("example"),
-    )
-    _overwrite_buckets(posts.unionByName(blank_posts), os.path.join(out_dir, "posts"))
+def summary(records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Records and money per report and contract."""
+    return assign_contracts(records, lookup).groupBy("report_id", "contract").agg(
+        F.count("*").alias("n_records"), F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"))
+
+
+def unmapped_posts(records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Unmapped post keys per report, with counts, arrival and the first spelling."""
+    unmapped = assign_contracts(records, lookup).filter(F.col("contract") == C.UNMAPPED)
+    return unmapped.groupBy("report_id", "post_key").agg(
+        F.count("*").alias("n_records"), F.min("received_at").alias("received_at"),
+        F.min(F.struct("report_id", "row_idx", "post")).alias("example"))
 
 
 def start_report_ingest(rows: DataFrame, out_dir: str, checkpoint_location: str, lookup: DataFrame,
-                        n_buckets: int = 64, available_now: bool = True,
-                        lookup_bound: int | None = None) -> StreamingQuery:
-    """Start the stream; ``out_dir`` receives ``records``, ``summary`` and ``posts`` tables."""
-    target = os.path.join(out_dir, "records")
-    staging = os.path.join(out_dir, "_staging")
+                        available_now: bool = True) -> StreamingQuery:
+    """Start the stream; ``out_dir`` receives the landed rows, records, summaries and unmapped posts."""
+    derived = {"summary": lambda r: summary(r, lookup), "posts": lambda r: unmapped_posts(r, lookup)}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            U.apply_batch(spark, batch, target, staging, n_buckets)
-            buckets = batch.select(U.bucket_of(F.col("report_id"), n_buckets).alias("bucket")).distinct()
-            rebuild_derived(spark, out_dir, buckets, lookup, lookup_bound)
-        finally:
-            batch.unpersist()
+        U.apply_batch(batch.sparkSession, batch, out_dir, derived)
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_location)
     if available_now:
@@ -93,19 +49,13 @@ def start_report_ingest(rows: DataFrame, out_dir: str, checkpoint_location: str,
 
 def contract_figures(spark: SparkSession, out_dir: str) -> DataFrame:
     """``report_id, contract, n_records, total_amount`` of every current report."""
-    return spark.read.parquet(os.path.join(out_dir, "summary")).filter(F.col("report_id").isNotNull()).select(
-        "report_id", "contract", "n_records", "total_amount"
-    )
+    return U.current_rows(spark, out_dir, "summary").select("report_id", "contract", "n_records", "total_amount")
 
 
 def unmapped_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Post keys whose records all fall into SEM_CONTRATO, with counts and first arrival."""
-    posts = spark.read.parquet(os.path.join(out_dir, "posts")).filter(
-        F.col("report_id").isNotNull() & (F.col("contract") == F.lit(C.UNMAPPED))
-    )
-    return posts.groupBy("post_key").agg(
+    return U.current_rows(spark, out_dir, "posts").groupBy("post_key").agg(
         F.sum("n_records").alias("n_records"),
         F.count_distinct("report_id").alias("n_reports"),
         F.min("received_at").alias("first_received"),
-        F.min("example").getField("post").alias("example_post"),
-    )
+        F.min("example").getField("post").alias("example_post"))

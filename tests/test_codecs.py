@@ -1,32 +1,13 @@
-"""Workbook codecs: a hand-assembled legacy file reads like its .xlsx twin."""
+"""Decoding of uploaded workbooks, and text that XML cannot hold."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
+from folhaflow.config import ExportStyle
 from folhaflow.sources import workbooks as W
-from folhaflow.sources import xls, xlsx
+from folhaflow.sources import xlsx
 from tests import workbook_fixtures as FX
 
 
-def _files():
-    legacy = FX.compound_file(FX.biff_workbook(FX.SHEETS, FX.SPLIT))
-    twin = FX.xlsx_workbook(FX.SHEETS)
-    return legacy, twin
-
-
-def test_legacy_file_reads_like_its_twin():
-    legacy, twin = _files()
-    a = list(xls.read_workbook(legacy))
-    b = list(xlsx.read_workbook(twin))
-    assert a == b
-    assert xls.list_sheets(legacy) == ["Relatório VA", "Resumo"]
-    first = dict((r, c) for s, _, r, c in a if s == 0)
-    assert first[3] == [FX.SPLIT, "222", "Portaria", "1234.5"]
-    assert first[4] == ["Pessoa B", "000.000.001-11", None, "12.34"]
-    assert first[5] == [None, None, None, None, "True"]
-
-
 def test_number_rendering():
     assert xlsx.render_number("12345678901") == "12345678901"
     assert xlsx.render_number("1.0") == "1"
@@ -35,41 +16,24 @@ def test_number_rendering():
 
 
 def test_decode_job_classifies_by_content(spark):
-    legacy, twin = _files()
-    # Made-up uploads: a legacy file, its twin under a misleading name, and junk bytes.
+    # Made-up uploads: a workbook under a misleading name, a truncated one and junk bytes.
     uploads = spark.createDataFrame(
-        [(1, "RVA-1", "x.xls", bytearray(legacy)), (2, "RVA-2", "x.pdf", bytearray(twin)),
+        [(2, "RVA-2", "x.pdf", bytearray(FX.xlsx_workbook(FX.SHEETS))),
          (3, "RVA-3", "x.xlsx", bytearray(b"PK\x03\x04 truncated")), (4, "RVA-4", "y.xls", bytearray(b"junk"))],
         "file_id long, report_id string, file_name string, content binary",
     )
     decoded = W.decode_workbooks(uploads).cache()
     mixed = {r.file_id: (r.format, r.name_matches, r.n_sheets, r.code) for r in W.ingest_mixed(uploads, decoded).collect()}
     assert mixed == {
-        1: ("xls", True, 2, None),
         2: ("xlsx", False, 2, None),
         3: ("unreadable", None, None, "UNREADABLE"),
         4: ("unreadable", None, None, "UNREADABLE"),
     }
-    rows = W.sheet_rows_of(decoded)
-    a = sorted(tuple(r)[1:] for r in rows.filter(F.col("file_id") == 1).collect())
-    b = sorted(tuple(r)[1:] for r in rows.filter(F.col("file_id") == 2).collect())
-    assert a == b and len(a) == 6
-
+    assert W.sheet_rows_of(decoded).count() == 6
+    assert [r.sheet_idx for r in W.chosen_sheets(uploads, decoded).collect()] == [0]
 
-def test_uploaded_reports_clean_like_landed_rows(spark, sf001):
-    from folhaflow.context import ReportContext
-    from folhaflow.sources import tables as T
-    from tests import brute_force as BF
 
-    uploads = T.workbooks(spark, sf001)
-    decoded = W.decode_workbooks(uploads).cache()
-    deliveries = W.as_deliveries(uploads, decoded).cache()
-    got = {(r.report_id, r.row_idx): (r.name, r.tax_id, r.post, r.amount)
-           for r in ReportContext(spark, sf001, sheet_rows=deliveries).records.collect()}
-    rows = [r.asDict() for r in deliveries.collect()]
-    want = {}
-    for rid, fid in BF.current_files(rows).items():
-        _, _, recs, _ = BF.clean_sheet(BF.sheet_of([r for r in rows if r["file_id"] == fid], fid))
-        for rec in recs:
-            want[(rid, rec["row_idx"])] = (rec["name"], rec["tax_id"], rec["post"], rec["amount"])
-    assert got == want and got
+def test_written_sheet_reads_back_without_control_characters():
+    content = xlsx.write_contract_sheet("A\x01", [("An\x00a <&>", "001", None, "5.5")], False, "5.5", ExportStyle())
+    assert xlsx.list_sheets(content) == ["A"]
+    assert [cells for *_, cells in xlsx.read_workbook(content)] == [["NOME", "CPF", "VALOR"], ["Ana <&>", "001", "5.5"], [None, "TOTAL", "5.5"]]

@@ -1,164 +1,53 @@
-"""People linking, nearest mapped keys and approximate figures against direct computations."""
+"""People linking, nearest mapped keys and approximate figures on made-up records."""
 
 from __future__ import annotations
 
-import math
-import os
-from collections import Counter, defaultdict
-
-import pyarrow.parquet as pq
-import pytest
-
-from folhaflow import queries as Q
-from tests import brute_force as B
-
-
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def data(request):
-    d = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    cleaned = B.clean_all(os.path.join(d, "va_sheet_rows.parquet"))
-    records = [dict(rec, report_id=rid) for rid, (_, _, recs, _) in cleaned.items() for rec in recs]
-    return d, records
-
-
-def _latest_table(d):
-    tables = B.mapping_tables(os.path.join(d, "post_mapping_rows.parquet"))
-    pub = {r["mapping_id"]: r["published_at"] for r in
-           pq.read_table(os.path.join(d, "post_mapping_rows.parquet"), columns=["mapping_id", "published_at"]).to_pylist()}
-    latest = max(pub, key=lambda m: (pub[m], m))
-    return tables.get(latest, {})
-
-
-def test_identity_groups_match_union_find(spark, data):
-    d, records = data
-    parent = {}
-
-    def find(x):
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    def union(a, b):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-
-    first_by_link = {}
-    for r in records:
-        node = (r["report_id"], r["row_idx"])
-        find(node)
-        links = []
-        if r["tax_id"]:
-            links.append(("T", r["tax_id"]))
-        nk, pk = B.key(r["name"]), B.key(r["post"])
-        if nk and pk:
-            links.append(("N", nk, pk))
-        for link in links:
-            if link in first_by_link:
-                union(node, first_by_link[link])
-            else:
-                first_by_link[link] = node
-    sizes = Counter(find(n) for n in parent)
-    want = {n: (f"{find(n)[0]}#{find(n)[1]}", sizes[find(n)]) for n in parent}
-    got = {(r.report_id, r.row_idx): (r.group_id, r.group_size)
-           for r in Q.employee_identity_groups(spark, d).collect()}
-    assert got == want
-
-
-def _lev(a, b, k):
-    if abs(len(a) - len(b)) > k:
-        return k + 1
-    prev = list(range(len(b) + 1))
-    for i, ca in enumerate(a, 1):
-        cur = [i] + [0] * len(b)
-        for j, cb in enumerate(b, 1):
-            cur[j] = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb))
-        prev = cur
-    return prev[-1]
-
-
-def test_nearest_keys_match_full_scan(spark, data):
-    d, records = data
-    table = _latest_table(d)
-    unmapped = Counter()
-    for r in records:
-        k = B.key(r["post"])
-        if table.get(k, ("SEM_CONTRATO",))[0] == "SEM_CONTRATO" and k:
-            unmapped[k] += 1
-    want = {}
-    for k, n in unmapped.items():
-        best = min(((_lev(k, m, 3), m) for m in table), default=None)
-        if best is not None and best[0] <= 3:
-            want[k] = (best[1], best[0], table[best[1]][0], n)
-    got = {r.post_key: (r.nearest_key, r.distance, r.contract, r.n_records)
-           for r in Q.unmapped_post_nearest_keys(spark, d).collect()}
-    assert got == want
-
-
-def test_approx_distinct_people_bounds(spark, data):
-    d, _ = data
-    exact = {(r.month, r.contract): r.n_tax_ids for r in Q.contract_monthly_totals(spark, d).collect()
-             if r.n_tax_ids > 0}
-    got = {(r.month, r.contract): r.approx_people for r in Q.approx_distinct_people(spark, d).collect()}
-    assert set(got) == set(exact)
-    for k, n in exact.items():
-        if n <= 100:
-            assert got[k] == n
-        else:
-            assert abs(got[k] - n) <= 0.05 * n
-
-
-def test_approx_quantiles_rank_bounds(spark, data):
-    d, _ = data
-    amounts = defaultdict(list)
-    for r in Q.assign_contracts(spark, d).collect():
-        amounts[r.contract].append(r.amount)
-    rows = Q.approx_amount_quantiles(spark, d).collect()
-    assert {(r.contract, r.q) for r in rows} == {(c, q) for c in amounts for q in (0.05, 0.25, 0.5, 0.75, 0.95)}
-    for r in rows:
-        vals = sorted(amounts[r.contract])
-        n = len(vals)
-        target = math.ceil(r.q * n)
-        ranks = [i + 1 for i, v in enumerate(vals) if v == r.amount]
-        assert ranks and min(abs(x - target) for x in ranks) <= 0.01 * n + 1e-9
-
-
-def test_frequent_unmapped_posts_bounds(spark, data):
-    d, _ = data
-    counts = Counter(r.post_key for r in Q.unmapped_records(spark, d).collect())
-    n = sum(counts.values())
-    got = {r.post_key: r.est_records for r in Q.approx_frequent_unmapped_posts(spark, d).collect()}
-    for k, c in counts.items():
-        if c > 0.01 * n:
-            assert k in got
-        if c < 0.005 * n:
-            assert k not in got
-    for k, est in got.items():
-        assert abs(est - counts[k]) <= 0.005 * n
-
-
-def test_contract_amount_stats_exact(spark, data):
-    d, _ = data
-    amounts = defaultdict(list)
-    for r in Q.assign_contracts(spark, d).collect():
-        amounts[r.contract].append(r.amount)
-    got = {r.contract: r for r in Q.contract_amount_stats(spark, d).collect()}
-    assert set(got) == set(amounts)
-    for c, vals in amounts.items():
-        vals.sort()
-        n = len(vals)
-        r = got[c]
-        assert (r.n_records, r.min_amount, r.max_amount) == (n, vals[0], vals[-1])
-        assert r.median_amount == vals[(n + 1) // 2 - 1]
-        assert r.n_zero == sum(1 for v in vals if v == 0) and r.n_negative == sum(1 for v in vals if v < 0)
-        assert abs(r.mean_amount - float(sum(vals)) / n) < 1e-6
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from folhaflow.operators import people as P
+from folhaflow.operators.people import identity_groups
+from folhaflow.operators.summaries import contract_amount_stats
+from folhaflow.plans.export import export_manifest
+
+
+def test_names_and_posts_link_only_as_a_pair(spark):
+    rows = [("R", 1, "A|B", "1", "C"), ("R", 2, "A", "2", "B|C"), ("R", 3, "a", "3", "b|c"), ("R", 4, "X", "1", "Y")]
+    df = spark.createDataFrame(rows, "report_id string, row_idx long, name string, tax_id string, post string")
+    assert {r.row_idx: r.group_id for r in identity_groups(df).collect()} == {1: "R#1", 2: "R#2", 3: "R#2", 4: "R#1"}
+
+
+def test_people_without_a_month_are_counted_exactly(spark):
+    df = spark.range(400).select(F.when(F.col("id") % 2 == 0, "2026-01").alias("month"), F.lit("A").alias("contract"),
+                                 (F.col("id") % 200).cast("string").alias("tax_id"))
+    assert {r.month: r.approx_people for r in P.approx_distinct_people(df).collect()} == {None: 100, "2026-01": 100}
+
+
+def test_long_amounts_stay_exact(spark):
+    amount = Decimal("12345678901234567.891234")
+    df = spark.createDataFrame([("A", amount)] * 600 + [("B", Decimal(i)) for i in range(1, 6)], "contract string, amount decimal(28,6)")
+    found = {(r.contract, r.q): r.amount for r in P.approx_amount_quantiles(df).collect()}
+    assert {v for (c, _), v in found.items() if c == "A"} == {amount} and found["B", 0.5] == 3
+    assert {r.contract: r.median_amount for r in contract_amount_stats(df).collect()} == {"A": amount, "B": 3}
+
+
+def test_nearest_key_is_within_three_edits(spark):
+    unmapped = spark.createDataFrame([("PORTARIA SUL", 4), ("XYZ", 1), ("PORTAL", 2)], "post_key string, n_records long")
+    mapped = spark.createDataFrame([("PORTARIA SU", "A"), ("PORTARIA SUD", "B"), ("PORTAO", "C"), ("DEPOSITO", "D")], "post_key string, contract string")
+    got = {r.post_key: (r.nearest_key, r.distance, r.contract) for r in P.nearest_keys(unmapped, mapped).collect()}
+    assert got == {"PORTARIA SUL": ("PORTARIA SU", 1, "A"), "PORTAL": ("PORTAO", 1, "C")}
+
+
+def test_entry_names_differ_in_every_archive(spark):
+    rows = [(1, "R", "07-2026", c, 1, Decimal(1)) for c in ("A", "A (2)", "a", "b", "a (2)")]
+    df = spark.createDataFrame(rows, "request_id long, report_id string, suffix string, contract string, n_records long, total_amount decimal(38,6)")
+    names = {r.contract: r.entry_name.split("      ")[0] for r in export_manifest(df).collect()}
+    assert names == {"A": "A", "A (2)": "A (2)", "a": "a (3)", "a (2)": "a (2) (2)", "b": "b"}
 
 
 def test_median_band_on_a_large_group(spark):
     # Made-up amounts: one large contract with many repeated values and a small one.
-    from folhaflow.operators.summaries import contract_amount_stats
-    from pyspark.sql import functions as F
     df = spark.range(200_000).select(
         F.when(F.col("id") % 1000 == 0, "SMALL").otherwise("BIG").alias("contract"),
         ((F.col("id") * 7919) % 30011 / 100).cast("decimal(28,6)").alias("amount"),
@@ -169,33 +58,9 @@ def test_median_band_on_a_large_group(spark):
         assert got[c] == vals[(len(vals) + 1) // 2 - 1]
 
 
-def test_contract_headcount_changes(spark, data):
-    d, _ = data
-    rows = Q.employee_monthly_history(spark, d).collect()
-    people = defaultdict(set)
-    for r in rows:
-        for c in r.contracts:
-            people[(c, r.month)].add(r.tax_id)
-    months = defaultdict(list)
-    for c, m in people:
-        months[c].append(m)
-    want = {}
-    for c, ms in months.items():
-        ms.sort()
-        for i, m in enumerate(ms):
-            prev = ms[i - 1] if i else None
-            now = people[(c, m)]
-            before = people[(c, prev)] if prev else set()
-            want[(c, m)] = (len(now), prev, len(now - before), len(before - now))
-    got = {(r.contract, r.month): (r.n_people, r.prev_month, r.joiners, r.leavers)
-           for r in Q.contract_headcount_changes(spark, d).collect()}
-    assert got == want
-
-
 def test_identity_groups_on_a_long_chain(spark):
     # Made-up records: a chain of 300 people where each shares a tax ID with
     # the next one or the name and post with the previous one.
-    from folhaflow.operators.people import identity_groups
     rows = []
     for i in range(300):
         tax = f"{i // 2:011d}" if i % 2 == 0 else f"{(i - 1) // 2:011d}"

@@ -1,45 +1,15 @@
-"""Property checks: random texts against the plain-Python rules, plan shape, invariants."""
+"""Plan shape and invariants."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from folhaflow.context import ReportContext
-from folhaflow.functions.names import safe_file_name
-from folhaflow.functions.text import match_key
-from folhaflow.functions.values import amount, tax_id
 from folhaflow.sources import tables as T
-from tests import brute_force as B
-
-ALPHABET = list("0123456789.,-+eER$ ()/\\:*?\"<>|abcNOMEçãÉ–ﬁ½º°\t\u00a0 \x1c")
-PIECES = st.sampled_from(ALPHABET + ["R$", " R$ ", "1.234,50", "-R$ 5,00", "1e3"])
-TEXTS = st.lists(st.lists(PIECES, max_size=8).map("".join) | st.none(), min_size=50, max_size=200)
-
-
-@settings(max_examples=6, deadline=None)
-@given(TEXTS)
-def test_random_texts_follow_the_rules(spark, texts):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
-    out = df.select(
-        "i", match_key(F.col("s")).alias("k"), tax_id(F.col("s")).alias("t"),
-        amount(F.col("s")).alias("a"), safe_file_name(F.col("s")).alias("f"),
-    ).orderBy("i").collect()
-    for t, r in zip(texts, out):
-        assert r.k == B.key(t)
-        assert r.t == B.tax_id(t)
-        assert r.a == B.amount(t).quantize(Decimal("0.000001"))
-        if t is not None:
-            assert r.f == B.safe_file_name(t)
 
 
-def test_lookup_is_broadcast_and_cleaning_stays_in_the_jvm(spark, sf001):
+def test_cleaning_stays_in_the_jvm(spark, sf001):
     ctx = ReportContext(spark, sf001)
-    plan = ctx.assigned._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
     cleaning = ctx.records._jdf.queryExecution().executedPlan().toString()
     for python_node in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in cleaning

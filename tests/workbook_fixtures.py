@@ -1,4 +1,4 @@
-"""Hand-assembled workbooks for codec tests: a legacy BIFF8 file and its .xlsx twin.
+"""A hand-assembled workbook for decoding tests.
 
 The cell values are made up for the tests.
 """
@@ -6,121 +6,11 @@ The cell values are made up for the tests.
 from __future__ import annotations
 
 import io
-import struct
 import zipfile
 from xml.sax.saxutils import escape
 
-FREE, END, FATSECT = 0xFFFFFFFF, 0xFFFFFFFE, 0xFFFFFFFD
-
-
-def _rec(rtype: int, data: bytes) -> bytes:
-    return struct.pack("<HH", rtype, len(data)) + data
-
-
-def _xl_string(s: str, cch_bytes: int = 2) -> bytes:
-    wide = any(ord(c) > 0xFF for c in s)
-    body = s.encode("utf-16-le") if wide else s.encode("latin-1")
-    return len(s).to_bytes(cch_bytes, "little") + bytes([1 if wide else 0]) + body
-
-
-def _rk_int(n: int) -> int:
-    return (n << 2) | 0x02
-
-
-def _rk_cents(n: int) -> int:
-    return (n << 2) | 0x03
-
-
-def biff_workbook(sheets: list[tuple[str, list[tuple[int, int, str, object]]]], split_string: str) -> bytes:
-    """Build a BIFF8 stream; ``sheets``: (name, [(row, col, kind, value)]).
-
-    kinds: 'sst' (shared string), 'label', 'number', 'rk_int', 'rk_cents',
-    'formula_str', 'bool'.  ``split_string`` is stored in the shared-string
-    table across a CONTINUE record.
-    """
-    strings = [split_string]
-    for _, cells in sheets:
-        for _, _, kind, value in cells:
-            if kind == "sst" and value not in strings:
-                strings.append(value)
-    # Shared-string table: the first string is cut in the middle of its
-    # characters; the CONTINUE record restarts with its own option byte.
-    first = split_string
-    half = len(first) // 2
-    wide = any(ord(c) > 0xFF for c in first)
-    enc = "utf-16-le" if wide else "latin-1"
-    head = struct.pack("<II", len(strings), len(strings))
-    head += len(first).to_bytes(2, "little") + bytes([1 if wide else 0]) + first[:half].encode(enc)
-    cont = bytes([1 if wide else 0]) + first[half:].encode(enc)
-    for s in strings[1:]:
-        cont += _xl_string(s)
-    globals_ = _rec(0x0809, struct.pack("<HHHHII", 0x0600, 0x0005, 0, 0, 0, 0))
-    boundsheets_at = []
-    bs = b""
-    for name, _ in sheets:
-        boundsheets_at.append(len(globals_) + len(bs) + 4)
-        bs += _rec(0x0085, struct.pack("<IBB", 0, 0, 0) + _xl_string(name, 1))
-    globals_ += bs + _rec(0x00FC, head) + _rec(0x003C, cont) + _rec(0x000A, b"")
-    stream = bytearray(globals_)
-    for i, (name, cells) in enumerate(sheets):
-        struct.pack_into("<I", stream, boundsheets_at[i], len(stream))
-        body = _rec(0x0809, struct.pack("<HHHHII", 0x0600, 0x0010, 0, 0, 0, 0))
-        for row in sorted({c[0] for c in cells}):
-            body += _rec(0x0208, struct.pack("<HHHHHHI", row, 0, 0, 0, 0, 0, 0))
-        for row, col, kind, value in cells:
-            if kind == "sst":
-                body += _rec(0x00FD, struct.pack("<HHHI", row, col, 0, strings.index(value)))
-            elif kind == "label":
-                body += _rec(0x0204, struct.pack("<HHH", row, col, 0) + _xl_string(value))
-            elif kind == "number":
-                body += _rec(0x0203, struct.pack("<HHHd", row, col, 0, value))
-            elif kind == "rk_int":
-                body += _rec(0x027E, struct.pack("<HHHI", row, col, 0, _rk_int(value)))
-            elif kind == "rk_cents":
-                body += _rec(0x027E, struct.pack("<HHHI", row, col, 0, _rk_cents(value)))
-            elif kind == "formula_str":
-                result = bytes([0, 0, 0, 0, 0, 0, 0xFF, 0xFF])
-                body += _rec(0x0006, struct.pack("<HHH", row, col, 0) + result + struct.pack("<HI", 0, 0))
-                body += _rec(0x0207, _xl_string(value))
-            elif kind == "bool":
-                body += _rec(0x0205, struct.pack("<HHHBB", row, col, 0, 1 if value else 0, 0))
-        body += _rec(0x000A, b"")
-        stream += body
-    stream += bytes(max(0, 4096 - len(stream)) + 8)
-    return bytes(stream)
-
-
-def compound_file(stream: bytes, name: str = "Workbook") -> bytes:
-    """Wrap one stream in a version-3 compound file (512-byte sectors, no mini stream)."""
-    n_stream = (len(stream) + 511) // 512
-    fat = [FATSECT, END] + [2 + i + 1 for i in range(n_stream - 1)] + [END]
-    fat += [FREE] * (128 - len(fat))
-    header = bytearray(512)
-    header[0:8] = bytes.fromhex("D0CF11E0A1B11AE1")
-    struct.pack_into("<HHHHH", header, 0x18, 0x3E, 3, 0xFFFE, 9, 6)
-    struct.pack_into("<IIIII", header, 0x2C, 1, 1, 0, 4096, END)
-    struct.pack_into("<III", header, 0x40, 0, END, 0)
-    difat = [0] + [FREE] * 108
-    struct.pack_into("<109I", header, 0x4C, *difat)
-
-    def entry(ename: str, kind: int, child: int, start: int, size: int) -> bytes:
-        raw = (ename + "\0").encode("utf-16-le")
-        e = bytearray(128)
-        e[0:len(raw)] = raw
-        struct.pack_into("<HBB", e, 64, len(raw), kind, 1)
-        struct.pack_into("<III", e, 68, FREE, FREE, child)
-        struct.pack_into("<IQ", e, 116, start, size)
-        return bytes(e)
-
-    directory = entry("Root Entry", 5, 1, END, 0) + entry(name, 2, FREE, 2, len(stream))
-    directory += bytes(512 - len(directory))
-    fat_sector = struct.pack("<128I", *fat)
-    data = stream + bytes(n_stream * 512 - len(stream))
-    return bytes(header) + fat_sector + directory + data
-
-
 def xlsx_workbook(sheets: list[tuple[str, list[tuple[int, int, str, object]]]]) -> bytes:
-    """The same cells as an Office Open XML package (inline strings, plain numbers)."""
+    """Cells ``(row, column, kind, value)`` as an Office Open XML package."""
     def text_of(kind, value):
         if kind in ("sst", "label", "formula_str"):
             return "s", value
@@ -180,4 +70,3 @@ SHEETS = [
     ]),
     ("Resumo", [(0, 0, "sst", "Total"), (0, 1, "number", 0.1)]),
 ]
-SPLIT = "Estação Sul — pessoa de teste com nome bem comprido"
