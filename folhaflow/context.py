@@ -62,22 +62,17 @@ class ReportContext:
         """Layout of every current report, NULL positions when it has no header."""
         return R.report_layout(self.body, self.current)
 
-    @cached_property
-    def found_layouts(self) -> DataFrame:
-        """Layouts of the current reports that have a header."""
-        return R.report_layout(self.body)
-
     @cached_property
     def classified(self) -> DataFrame:
-        return R.classify_rows(self.body, self.found_layouts)
+        return R.classify_rows(self.body)
 
     @cached_property
     def records_with_file(self) -> DataFrame:
-        return R.clean_records(self.classified, keep_file=True)
+        return R.clean_records(self.classified, "file_id")
 
     @cached_property
     def records(self) -> DataFrame:
-        return self.records_with_file.drop("file_id")
+        return R.clean_records(self.classified)
 
     @cached_property
     def errors(self) -> DataFrame:
@@ -89,15 +84,8 @@ class ReportContext:
 
     @cached_property
     def report_months(self) -> DataFrame:
-        """``report_id, company, month`` of every current delivery (month may be NULL)."""
-        months = self.meta.select("file_id", R.period_month(F.col("period")).alias("month"))
-        files = D.delivered_files(self.rows).select("file_id", "company")
-        return (
-            self.current.select("report_id", "file_id")
-            .join(files, "file_id", "left")
-            .join(months, "file_id", "left")
-            .select("report_id", "company", "month")
-        )
+        """``report_id, company, month`` of every current report with a full layout (month may be NULL)."""
+        return self.meta.select("report_id", "company", R.period_month(F.col("period")).alias("month"))
 
     # ---- mapping -------------------------------------------------------
     @cached_property
@@ -112,6 +100,12 @@ class ReportContext:
     def assigned(self) -> DataFrame:
         return M.assign_contracts(self.records, self.lookup)
 
+    @cached_property
+    def assigned_with_month(self) -> DataFrame:
+        """Assigned records with the ``company`` and ``month`` of their report (month may be NULL)."""
+        month = R.period_month(F.col("period")).alias("month")
+        return M.assign_contracts(R.clean_records(self.classified, "company", month), self.lookup)
+
     @cached_property
     def unmapped(self) -> DataFrame:
         return self.assigned.filter(F.col("contract") == F.lit("SEM_CONTRATO"))

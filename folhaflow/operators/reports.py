@@ -1,16 +1,15 @@
 """Cleaning of print-style VA reports, expressed as DataFrame transformations.
 
-A report sheet arrives as rows ``(file_id, report_id, row_idx, cells)``.
-Cleaning finds the header, resolves the column positions, marks the footer,
-classifies each row and projects the employee records.  Everything is keyed
-by delivery (``file_id``) so the same code cleans the current delivery of
+A report sheet arrives as rows ``(file_id, report_id, company, row_idx,
+cells)``.  Cleaning finds the header, resolves the column positions, marks the
+footer, classifies each row and projects the employee records.  Everything is
+keyed by delivery (``file_id``) so the same code cleans the current delivery of
 every report, a superseded delivery, or a freshly decoded upload.
 
-Plan shape: the layout is an aggregate over the top rows only (the header
-must lie in the first 15 rows) and the footer cutoff an aggregate over the
-marker rows only; both are one row per delivery and join back to the body,
-broadcast when small at run time, so the body itself is shuffled once (for
-the de-duplication of landed copies).
+Plan shape: one shuffle brings each delivery's sheet together, which has a
+bounded number of rows.  Landed copies, the header, the footer cutoff and the
+period are then found by windows over that one arrangement, so the sheet rows
+are read and moved once.
 """
 
 from __future__ import annotations
@@ -36,45 +35,37 @@ def _any(preds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, preds)
 
 
-def report_layout(body: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
-    """Header row and column positions of every delivery.
+def _header_positions() -> Column:
+    """``row_idx`` and column positions of a header row; NULL for any other row.
 
-    ``body``: sheet rows ``file_id, report_id, row_idx, cells`` (each row
-    once).  ``deliveries``: ``file_id, report_id`` of the deliveries to
-    report on, so a delivery without a header (or without sheet rows) gets
-    NULL positions; when omitted, only deliveries with a header appear.
-
-    Columns: ``file_id, report_id, header_idx, name_pos, tax_id_pos,
-    post_pos, batch_pos, amount_pos``.
+    Expects the row's match keys in ``keys`` (NULL below the rows where a
+    header may lie).
     """
-    top = body.filter(F.col("row_idx") < C.HEADER_SEARCH_ROWS).select(
-        "file_id", "report_id", "row_idx",
-        F.transform(null_tokens(F.col("cells")), match_key).alias("keys"),
-    )
-    # The header test sits inside the aggregate (not in a filter above the
-    # projection) so each cell's key is computed once.
-    is_header = F.array_contains("keys", C.NAME_LABEL) & F.array_contains("keys", C.TAX_ID_LABEL)
-    headers = (
-        top.groupBy("file_id", "report_id")
-        .agg(F.min(F.when(is_header, F.struct("row_idx", "keys"))).alias("h"))
-        .filter(F.col("h").isNotNull())
-    )
-    keys = F.col("h.keys")
-    post = F.coalesce(*[_position(keys, label) for label in C.POST_LABELS])
-    if deliveries is not None:
-        headers = deliveries.select("file_id", "report_id").join(
-            headers.drop("report_id"), "file_id", "left"
-        )
-    return headers.select(
-        "file_id",
-        "report_id",
-        F.col("h.row_idx").alias("header_idx"),
+    keys = F.col("keys")
+    is_header = F.array_contains(keys, C.NAME_LABEL) & F.array_contains(keys, C.TAX_ID_LABEL)
+    return F.when(is_header, F.struct(
+        F.col("row_idx").alias("header_idx"),
         _position(keys, C.NAME_LABEL).alias("name_pos"),
         _position(keys, C.TAX_ID_LABEL).alias("tax_id_pos"),
-        post.alias("post_pos"),
+        F.coalesce(*[_position(keys, label) for label in C.POST_LABELS]).alias("post_pos"),
         _position(keys, C.BATCH_LABEL).alias("batch_pos"),
         _position(keys, C.AMOUNT_LABEL).alias("amount_pos"),
-    )
+    ))
+
+
+def report_layout(body: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Header row and column positions of each of the ``deliveries`` (``file_id, report_id``).
+
+    ``body``: sheet rows ``file_id, row_idx, cells``, copies allowed.  A
+    delivery without a header (or without sheet rows) gets NULL positions.
+
+    Columns: ``file_id, report_id, header_idx, name_pos, tax_id_pos,
+    post_pos, batch_pos, amount_pos``.
+    """
+    top = body.filter(F.col("row_idx") < C.HEADER_SEARCH_ROWS).select(
+        "file_id", "row_idx", F.transform(null_tokens(F.col("cells")), match_key).alias("keys"))
+    headers = top.groupBy("file_id").agg(F.min(_header_positions()).alias("h"))
+    return deliveries.select("file_id", "report_id").join(headers, "file_id", "left").select("file_id", "report_id", "h.*")
 
 
 def has_full_layout() -> Column:
@@ -95,17 +86,24 @@ def footer_marker(c0: Column, lote: Column) -> Column:
     return _any(by_c0 + by_lote)
 
 
-def classify_rows(body: DataFrame, layout: DataFrame) -> DataFrame:
+def classify_rows(body: DataFrame) -> DataFrame:
     """Classify every row of every delivery with a full layout.
 
-    Adds the raw cells at the layout positions (``name_cell``, ``tax_cell``,
-    ``post_cell``, ``batch_cell``, ``amount_cell``; missing tokens are
-    NULL), ``cutoff_idx`` (first footer marker below the header) and
-    ``row_kind``.  Rules are tested in order: preamble, header, footer (the
-    cutoff row and all after it), separator, subtotal, blank, record.
+    ``body``: sheet rows ``file_id, report_id, company, row_idx, cells``;
+    copies of a row count once.  Adds the layout (see :func:`report_layout`),
+    the raw cells at its positions (``name_cell``, ``tax_cell``,
+    ``post_cell``, ``batch_cell``, ``amount_cell``; missing tokens are NULL),
+    ``cutoff_idx`` (first footer marker below the header), ``period`` and
+    ``map_code`` of the delivery, and ``row_kind``.  Rules are tested in
+    order: preamble, header, footer (the cutoff row and all after it),
+    separator, subtotal, blank, record.
     """
-    full = layout.filter(has_full_layout()).drop("report_id")
-    rows = body.join(full, "file_id").withColumn("cells", null_tokens(F.col("cells")))
+    sheet = Window.partitionBy("file_id")
+    row = F.struct("row_idx", "cells")
+    rows = body.filter("file_id is not null").withColumn("above", F.lag(row).over(sheet.orderBy("row_idx", "cells")))
+    rows = rows.filter(~F.col("above").eqNullSafe(row)).drop("above").withColumn("cells", null_tokens(F.col("cells")))
+    rows = rows.withColumn("keys", F.when(F.col("row_idx") < C.HEADER_SEARCH_ROWS, F.transform("cells", match_key)))
+    rows = rows.withColumn("h", F.min(_header_positions()).over(sheet)).select(*body.columns, "h.*").filter(has_full_layout())
     cells = F.col("cells")
     rows = rows.select(
         "*",
@@ -117,12 +115,16 @@ def classify_rows(body: DataFrame, layout: DataFrame) -> DataFrame:
         F.coalesce(F.lower(F.get(cells, 0)), F.lit("")).alias("c0"),
     )
     lote = F.coalesce(F.lower(F.col("batch_cell")), F.lit(""))
-    marker = (F.col("row_idx") > F.col("header_idx")) & footer_marker(F.col("c0"), lote)
-    rows = rows.withColumn("is_marker", marker)
-    # The cutoff is a per-delivery aggregate over the marker rows only; it is
-    # joined back (broadcast when small), so the body is not shuffled again.
-    cutoffs = rows.filter("is_marker").groupBy("file_id").agg(F.min("row_idx").alias("cutoff_idx"))
-    rows = rows.join(cutoffs, "file_id", "left")
+    below = F.col("row_idx") > F.col("header_idx")
+    rows = rows.withColumn("is_marker", below & footer_marker(F.col("c0"), lote))
+    is_period = _any([F.col("c0").startswith(p) for p in C.PERIOD_PREFIXES])
+    is_code = _any([F.col("c0").startswith(p) for p in C.MAP_CODE_PREFIXES]) & ~is_period
+    line = F.struct("row_idx", ustrip(F.regexp_replace(F.get(cells, 0), "^[^:]*:", "")).alias("v"))
+    rows = rows.withColumns({
+        "cutoff_idx": F.min(F.when(F.col("is_marker"), F.col("row_idx"))).over(sheet),
+        "period": F.max(F.when(below & is_period, line)).over(sheet)["v"],
+        "map_code": F.max(F.when(below & is_code, line)).over(sheet)["v"],
+    })
     row_idx = F.col("row_idx")
     separator = F.lower(ustrip(F.col("name_cell"))).startswith(C.SEPARATOR_PREFIX)
     subtotal = F.lower(ustrip(F.col("batch_cell"))).contains(C.SUBTOTAL_MARKER)
@@ -148,32 +150,19 @@ def record_columns() -> list[Column]:
     ]
 
 
-def clean_records(classified: DataFrame, keep_file: bool = False) -> DataFrame:
-    """Employee records: ``report_id, row_idx, name, tax_id, post, amount`` (no NULLs)."""
-    keys = ["report_id", "row_idx"] + (["file_id"] if keep_file else [])
-    return classified.filter(F.col("row_kind") == "record").select(*keys, *record_columns())
+def clean_records(classified: DataFrame, *extra: str | Column) -> DataFrame:
+    """Employee records: ``report_id, row_idx, name, tax_id, post, amount`` (no NULLs), after them any ``extra`` columns."""
+    return classified.filter(F.col("row_kind") == "record").select("report_id", "row_idx", *record_columns(), *extra)
 
 
 def report_meta(classified: DataFrame) -> DataFrame:
     """Period and map code from the footer lines; the last such line wins.
 
     All rows below the header count, including those past the cutoff.
-    Columns: ``file_id, report_id, period, map_code``.
+    Columns: ``file_id, report_id, company, period, map_code``.
     """
-    c0 = F.col("c0")
-    is_period = _any([c0.startswith(p) for p in C.PERIOD_PREFIXES])
-    is_code = _any([c0.startswith(p) for p in C.MAP_CODE_PREFIXES]) & ~is_period
-    raw0 = F.get(F.col("cells"), 0)
-    value = ustrip(F.regexp_replace(raw0, "^[^:]*:", ""))
-    # Only period and map-code lines reach the (sort-based) struct aggregate;
-    # deliveries without such lines still get a row, with NULLs.
-    files = classified.select("file_id", "report_id").distinct()
-    lines = classified.filter((F.col("row_idx") > F.col("header_idx")) & (is_period | is_code))
-    found = lines.groupBy("file_id").agg(
-        F.max(F.when(is_period, F.struct("row_idx", value.alias("v")))).getField("v").alias("period"),
-        F.max(F.when(is_code, F.struct("row_idx", value.alias("v")))).getField("v").alias("map_code"),
-    )
-    return files.join(found, "file_id", "left").select("file_id", "report_id", "period", "map_code")
+    header = classified.filter("row_kind = 'header'")
+    return header.select("file_id", "report_id", "company", "period", "map_code")
 
 
 def period_month(period: Column) -> Column:

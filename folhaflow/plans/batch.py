@@ -106,7 +106,7 @@ def export_plan(spark: SparkSession, data_dir: str, requests: DataFrame | None =
     validated = P.validate_requests(reqs, known_reports, ctx.mapping_rows.select("mapping_id"))
     keyed = ctx.records.withColumn("post_key", match_key(F.col("post")))
     req_records = X.request_records(validated, keyed, ctx.mapping_table)
-    manifest = X.export_manifest(X.kept_contracts(req_records))
+    manifest = X.export_manifest(X.kept_contracts(validated, keyed, ctx.mapping_table))
     return validated, X.export_rows(req_records), manifest
 
 
@@ -140,7 +140,7 @@ def run_export(spark: SparkSession, data_dir: str, out_dir: str, max_lines: int
     keyed = spark.read.parquet(records_path)
     usable = validated.join(valid, "mapping_id", "left_semi")
     records = X.request_records(usable, keyed, ctx.mapping_table)
-    manifest = spark.read.parquet(_land(X.export_manifest(X.kept_contracts(records)), f"{out_dir}/manifest"))
+    manifest = spark.read.parquet(_land(X.export_manifest(X.kept_contracts(usable, keyed, ctx.mapping_table)), f"{out_dir}/manifest"))
     lines = RN.export_lines(X.export_rows(records), manifest, max_lines)
     _land(RN.write_archives(lines, P.archive_names(validated), f"{out_dir}/archives"), f"{out_dir}/archive_index")
     outcomes = X.export_outcomes(validated, manifest, valid, ctx.current.select("report_id"),

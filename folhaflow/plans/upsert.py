@@ -36,7 +36,7 @@ def clean_current(rows: DataFrame) -> DataFrame:
     """Clean records of the current delivery of each report, with ``file_id`` and ``received_at``."""
     current = D.current_deliveries(rows).select("report_id", "file_id", "received_at")
     body = D.file_sheet_rows(rows, current)
-    records = R.clean_records(R.classify_rows(body, R.report_layout(body, current)), keep_file=True)
+    records = R.clean_records(R.classify_rows(body), "file_id")
     return records.join(current.select("file_id", "received_at"), "file_id")
 
 

@@ -110,7 +110,7 @@ def row_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period and map code of each report."""
-    return ReportContext(spark, data_dir).meta.drop("file_id")
+    return ReportContext(spark, data_dir).meta.drop("file_id", "company")
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,18 +224,14 @@ def batch_kpis(spark: SparkSession, data_dir: str, mapping_id: int | None = None
     return S.batch_kpis(ctx.assigned, n_reports, n_rejected)
 
 
-def _assigned_with_month(ctx: ReportContext) -> DataFrame:
-    return ctx.assigned.join(ctx.report_months, "report_id", "left")
-
-
 def contract_monthly_totals(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
     """Money and headcount per contract and report month."""
-    return S.contract_monthly_totals(_assigned_with_month(ReportContext(spark, data_dir, mapping_id)))
+    return S.contract_monthly_totals(ReportContext(spark, data_dir, mapping_id).assigned_with_month)
 
 
 def company_contract_totals(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
     """Money and headcount per issuing company and contract."""
-    return S.company_contract_totals(_assigned_with_month(ReportContext(spark, data_dir, mapping_id)))
+    return S.company_contract_totals(ReportContext(spark, data_dir, mapping_id).assigned_with_month)
 
 
 def post_totals(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
@@ -294,7 +290,7 @@ def people_in_several_contracts(spark: SparkSession, data_dir: str, mapping_id:
 
 def employee_monthly_history(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
     """Money and contracts per person and report month."""
-    return Q.employee_monthly_history(_assigned_with_month(ReportContext(spark, data_dir, mapping_id)))
+    return Q.employee_monthly_history(ReportContext(spark, data_dir, mapping_id).assigned_with_month)
 
 
 def employee_amount_changes(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
@@ -306,9 +302,7 @@ def late_deliveries(spark: SparkSession, data_dir: str, grace_days: int = 35) ->
     """Report files that arrived long after the month they cover (every delivery, not only current)."""
     rows = T.sheet_rows(spark, data_dir)
     files = D.delivered_files(rows)
-    body = D.file_sheet_rows(rows)
-    layout = R.report_layout(body, files)
-    meta = R.report_meta(R.classify_rows(body, layout))
+    meta = R.report_meta(R.classify_rows(D.file_sheet_rows(rows)))
     months = meta.select("file_id", R.period_month(F.col("period")).alias("month"))
     return Q.late_deliveries(files.join(months, "file_id"), grace_days)
 
@@ -345,38 +339,42 @@ def archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.archive_names(_validated(spark, data_dir))
 
 
-def _request_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _keyed_records(ctx: ReportContext) -> DataFrame:
+    return ctx.records.withColumn("post_key", match_key(F.col("post")))
+
+
+def _kept_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = ReportContext(spark, data_dir)
-    keyed = ctx.records.withColumn("post_key", match_key(F.col("post")))
-    return X.request_records(_validated(spark, data_dir), keyed, ctx.mapping_table)
+    return X.kept_contracts(_validated(spark, data_dir), _keyed_records(ctx), ctx.mapping_table)
 
 
 def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every per-contract workbook of every valid request."""
-    return X.export_rows(_request_records(spark, data_dir))
+    ctx = ReportContext(spark, data_dir)
+    return X.export_rows(X.request_records(_validated(spark, data_dir), _keyed_records(ctx), ctx.mapping_table))
 
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive entry with its names, layout, count and total."""
-    contracts = X.kept_contracts(_request_records(spark, data_dir))
+    contracts = _kept_contracts(spark, data_dir)
     return X.export_manifest(contracts).select(*X.MANIFEST_COLUMNS)
 
 
 def export_mapped_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of exported contracts per valid request, flagging empty exports."""
-    contracts = X.kept_contracts(_request_records(spark, data_dir))
+    contracts = _kept_contracts(spark, data_dir)
     return X.export_mapped_only(_validated(spark, data_dir), contracts)
 
 
 def entry_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts whose file names clash inside one archive."""
-    contracts = X.kept_contracts(_request_records(spark, data_dir))
+    contracts = _kept_contracts(spark, data_dir)
     return X.entry_name_collisions(X.export_manifest(contracts))
 
 
 def oversize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-contract exports too long for one worksheet."""
-    contracts = X.kept_contracts(_request_records(spark, data_dir))
+    contracts = _kept_contracts(spark, data_dir)
     return X.oversize_contracts(X.export_manifest(contracts))
 
 
@@ -399,7 +397,7 @@ def unmapped_post_nearest_keys(spark: SparkSession, data_dir: str, mapping_id: i
 
 def approx_distinct_people(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
     """Estimated distinct people per contract and month."""
-    return L.approx_distinct_people(_assigned_with_month(ReportContext(spark, data_dir, mapping_id)))
+    return L.approx_distinct_people(ReportContext(spark, data_dir, mapping_id).assigned_with_month)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
@@ -428,8 +426,7 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).filter(F.col("old_file").isNotNull())
     chosen = pairs.select(F.explode(F.array("new_file", "old_file")).alias("file_id"))
     body = D.file_sheet_rows(rows, chosen)
-    layout = R.report_layout(body, files.join(chosen, "file_id", "left_semi"))
-    recs = R.clean_records(R.classify_rows(body, layout), keep_file=True)
+    recs = R.clean_records(R.classify_rows(body), "file_id")
     new = recs.join(pairs.select(F.col("new_file").alias("file_id")), "file_id", "left_semi").select(
         "report_id", "row_idx", F.struct("name", "tax_id", "post", "amount").alias("n")
     )
@@ -551,4 +548,4 @@ def block_post_hints(spark: SparkSession, data_dir: str, mapping_id: int | None
 
 def contract_headcount_changes(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
     """People per contract and month, with joiners and leavers against the previous month."""
-    return S.contract_headcount_changes(_assigned_with_month(ReportContext(spark, data_dir, mapping_id)))
+    return S.contract_headcount_changes(ReportContext(spark, data_dir, mapping_id).assigned_with_month)

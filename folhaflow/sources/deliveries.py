@@ -47,25 +47,17 @@ def current_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def file_sheet_rows(rows: DataFrame, file_ids: DataFrame | None = None) -> DataFrame:
-    """Sheet-0 rows ``file_id, report_id, row_idx, cells`` of the chosen files, each row once.
+    """Sheet-0 rows ``file_id, report_id, company, row_idx, cells`` of the chosen files.
 
-    All files when ``file_ids`` is None.
-
-    Rows equal in ``(file_id, sheet_idx, row_idx)`` are identical copies, so
-    a ``distinct`` over the kept columns is exact; it runs as a hash
-    aggregate with map-side partial aggregation, so copies collapse before
-    the shuffle.  The semi-join against the file list is planned by Spark:
-    broadcast when the list is small at run time, sort-merge otherwise.
+    All files when ``file_ids`` is None.  Landed copies of a row are still
+    there: cleaning drops them where it has each sheet together anyway.  The
+    semi-join against the file list is planned by Spark: broadcast when the
+    list is small at run time, sort-merge otherwise.
     """
-    body = rows.filter(F.col("sheet_idx") == 0).select("file_id", "report_id", "row_idx", "cells")
+    body = rows.filter(F.col("sheet_idx") == 0).select("file_id", "report_id", "company", "row_idx", "cells")
     if file_ids is not None:
         body = body.join(file_ids.select("file_id"), "file_id", "left_semi")
-    return body.distinct()
-
-
-def current_sheet_rows(rows: DataFrame) -> DataFrame:
-    """Sheet-0 rows of the current delivery of every report, each row once."""
-    return file_sheet_rows(rows, current_deliveries(rows))
+    return body
 
 
 def landed_duplicates(rows: DataFrame) -> DataFrame:
