@@ -19,6 +19,10 @@ from folhaflow.llm.common import extend, prepare, table, text_bytes
 
 #: Bytes of a gram, bytes of text scanned at once, and bytes under one suffix array.
 GRAM, PIECE, SHARD = 32, 1 << 17, 1 << 20
+#: Bits of a gram's hash; the bits above spread rows that need not meet the others of their gram.
+GRAM_BITS = 48
+#: Bytes of different texts that a task holds while it looks for copies among its own documents.
+HELD = 1 << 24
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -49,12 +53,25 @@ def runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
             reach += step
         place = np.arange(len(least)) + (least & np.uint64(255)).astype(np.int64)
         first = np.flatnonzero(np.diff(place, prepend=-1))
-        parts.append((first + begin, np.diff(first, append=len(least)), least[first] >> np.uint64(8)))
+        parts.append((first + begin, np.diff(first, append=len(least)), least[first] >> np.uint64(64 - GRAM_BITS)))
     if not parts:
         return (np.zeros(0, np.int64),) * 3
     return tuple(np.concatenate(p).astype(np.int64) for p in zip(*parts))
 
 
+def spread(grams: np.ndarray) -> np.ndarray:
+    """Set the third and later places of each gram apart, so that a very common gram fills no single task.
+
+    The first two places stay under the gram itself: they show each other, and
+    any place elsewhere, that the gram is shared.  The others are known to be.
+    """
+    order = np.argsort(grams, kind="stable")
+    more = order[2:][grams[order[2:]] == grams[order[:-2]]]
+    result = grams.copy()
+    result[more] |= 1 + more % 32767 << GRAM_BITS
+    return result
+
+
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in their order, by Larsson-Sadakane refinement.
 
@@ -167,8 +184,9 @@ def repeated_runs(rows: Iterator[tuple[int, int, int, bytes]], length: int) -> I
 
     Rows are sorted by gram, document and start.  A text that came before
     under the same gram is repeated as a whole; the others go to suffix arrays.
+    A number in place of a text says how many starts are known to be repeated.
     """
-    shards, held, size, gram, seen, several = Shards(length), [], 0, None, set(), False
+    shards, held, size, gram, seen, several = Shards(length), [], 0, None, {}, False
 
     def flush(merge: bool) -> Iterator[tuple[int, int, int]]:
         if len(held) > 1 or merge:
@@ -180,6 +198,9 @@ def repeated_runs(rows: Iterator[tuple[int, int, int, bytes]], length: int) -> I
 
     begun = 0
     for key, doc, start, text in rows:
+        if isinstance(text, int):
+            yield doc, start, start + text - 1
+            continue
         if key != gram:
             if several:
                 yield from flush(True)
@@ -190,11 +211,12 @@ def repeated_runs(rows: Iterator[tuple[int, int, int, bytes]], length: int) -> I
             if size > SHARD:
                 yield from flush(False)
                 size = 0
-            gram, seen, several, begun = key, set(), False, len(held)
+            gram, seen, several, begun = key, {}, False, len(held)
         if text in seen:
-            yield doc, start, start + len(text) - length
+            if seen[text] != (doc, start):
+                yield doc, start, start + len(text) - length
             continue
-        seen.add(text)
+        seen[text] = doc, start
         if size > SHARD:
             if begun:
                 own = held[begun:]
@@ -215,7 +237,8 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Earlier means in a smaller ``doc_id`` or before in the same document.
     Grams that occur once in the corpus cannot belong to a repeated string and
-    drop out before any text moves.
+    drop out before any text moves.  Of equal texts among a task's documents
+    only the first one moves.  A repeated row is no repetition of itself.
     """
     prepare(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -228,33 +251,60 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
                 found = [runs(np.frombuffer(t, np.uint8), length) for t in text_bytes(part.column(1))]
                 owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 first, count, gram = (np.concatenate(x) for x in zip(*found))
-                yield pa.record_batch([part.column(0).take(owner), pa.array(first << 8 | count), pa.array(gram)],
+                yield pa.record_batch([part.column(0).take(owner), pa.array(first << 8 | count), pa.array(spread(gram))],
                                       names=["doc_id", "run", "gram"])
 
     grams = texts.mapInArrow(scan, f"doc_id {kind}, run long, gram long")
     beside = Window.partitionBy("gram").orderBy("gram")
     shared = grams.withColumns({"before": F.lag("gram").over(beside), "after": F.lead("gram").over(beside)})
-    wanted = (shared.filter("before is not null or after is not null").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("run", "gram")).alias("runs")))
+    own = F.col("gram").bitwiseAND(F.lit((1 << GRAM_BITS) - 1)).alias("gram")
+    wanted = (shared.filter(F.col("before").isNotNull() | F.col("after").isNotNull() | (F.col("gram") >= 1 << GRAM_BITS))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("run", own)).alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bytes, tuple[int, int, int]] = {}
+        again: list[tuple[int, int, int]] = []
+        size = 0
+
+        def out() -> Iterator[pa.RecordBatch]:
+            apart = [(doc, run, gram | 1 + n % 32767 << GRAM_BITS) for n, (doc, run, gram) in enumerate(again)]
+            for rows, texts in ((held.values(), held.keys()), (apart, [None] * len(apart))):
+                if rows:
+                    doc, run, gram = zip(*rows)
+                    yield pa.record_batch([pa.array(gram), pa.array(doc), pa.array(run), pa.array(texts, pa.binary())],
+                                          names=["gram", "doc_id", "run", "part"])
+            held.clear()
+            again.clear()
+
         for batch in batches:
             for at in range(batch.num_rows):
                 if not batch.column(2)[at].is_valid:
                     continue
-                text, found = next(text_bytes(batch.column(1).slice(at, 1))), batch.column(2).slice(at, 1).flatten()
-                packed = found.field("run").to_numpy()
-                first, count = packed >> 8, packed & 255
-                parts = [text[a:a + n + length - 1] for a, n in zip(first.tolist(), count.tolist())]
-                yield pa.record_batch([found.field("gram"), batch.column(0).take(pa.array(np.full(len(first), at))),
-                                       pa.array(first), pa.array(parts, pa.binary())], names=["gram", "doc_id", "start", "part"])
+                doc, text = batch.column(0)[at].as_py(), next(text_bytes(batch.column(1).slice(at, 1)))
+                found = batch.column(2).slice(at, 1).flatten()
+                for run, gram in zip(found.field("run").to_pylist(), found.field("gram").to_pylist()):
+                    first, until = run >> 8, (run >> 8) + (run & 255) + length - 1
+                    if until > len(text):  # a run of another text with the same doc_id
+                        continue
+                    part, now = text[first:until], (doc, run, gram)
+                    before = held.setdefault(part, now)
+                    if before is now:
+                        size += len(part)
+                    elif before != now:
+                        held[part] = min(before, now)
+                        again.append(max(before, now))
+                if size > HELD or len(again) > 100_000:
+                    yield from out()
+                    size = 0
+        yield from out()
 
     # A left join, like the one that cuts the texts in the end, so that both share one shuffle of the texts.
     parts = texts.join(wanted, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
-        cut, f"gram long, doc_id {kind}, start long, part binary")
+        cut, f"gram long, doc_id {kind}, run long, part binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        rows = ((gram, doc, run >> 8, run & 255 if part is None else part)
+                for batch in batches for gram, doc, run, part in zip(*(c.to_pylist() for c in batch.columns)))
         out: list[tuple[int, int, int]] = []
         for row in repeated_runs(rows, length):
             out.append(row)
@@ -267,7 +317,7 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
     def spans(out: list[tuple[int, int, int]]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out)], names=["doc_id", "first", "last"])
 
-    return (parts.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
+    return (parts.repartition("gram").sortWithinPartitions("gram", "doc_id", "run")
             .mapInArrow(compare, "doc_id long, first long, last long"))
 
 

@@ -107,6 +107,21 @@ def test_repeats_match_a_table_of_all_strings(docs, shard, monkeypatch):
         assert {d: len(g) for d, g in gone.items()} == {d: c[1] for d, c in cut_plainly(rows, 100).items() if c[1]}
 
 
+def test_repeated_rows_are_no_repetition_of_themselves(spark):
+    once = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, once), (1, once), (2, "x" + once), (3, None), (3, None)]
+    cut = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in cut) == [(1, 0), (1, 0), (2, len(once)), (3, 0), (3, 0)]
+
+
+def test_a_common_gram_is_spread():
+    grams = np.array([5, 9, 5, 5, 7, 5, 9])
+    made = repeats.spread(grams)
+    assert (made & (1 << repeats.GRAM_BITS) - 1 == grams).all()
+    assert (made == grams).tolist() == [True, True, True, False, True, False, True]
+    assert len(set(made[[3, 5]].tolist())) == 2
+
+
 def test_token_histogram_sums(docs):
     import base64
     import tiktoken
