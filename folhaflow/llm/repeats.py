@@ -8,7 +8,7 @@ are compared only with other runs of that gram: the shards.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -184,7 +184,6 @@ def repeated_runs(rows: Iterator[tuple[int, int, int, bytes]], length: int) -> I
 
     Rows are sorted by gram, document and start.  A text that came before
     under the same gram is repeated as a whole; the others go to suffix arrays.
-    A number in place of a text says how many starts are known to be repeated.
     """
     shards, held, size, gram, seen, several = Shards(length), [], 0, None, {}, False
 
@@ -198,9 +197,6 @@ def repeated_runs(rows: Iterator[tuple[int, int, int, bytes]], length: int) -> I
 
     begun = 0
     for key, doc, start, text in rows:
-        if isinstance(text, int):
-            yield doc, start, start + text - 1
-            continue
         if key != gram:
             if several:
                 yield from flush(True)
@@ -282,7 +278,7 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
                     continue
                 doc, text = batch.column(0)[at].as_py(), next(text_bytes(batch.column(1).slice(at, 1)))
                 found = batch.column(2).slice(at, 1).flatten()
-                for run, gram in zip(found.field("run").to_pylist(), found.field("gram").to_pylist()):
+                for run, gram in zip(*(found.field(f).to_numpy().tolist() for f in ("run", "gram"))):
                     first, until = run >> 8, (run >> 8) + (run & 255) + length - 1
                     if until > len(text):  # a run of another text with the same doc_id
                         continue
@@ -303,19 +299,30 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
         cut, f"gram long, doc_id {kind}, run long, part binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((gram, doc, run >> 8, run & 255 if part is None else part)
-                for batch in batches for gram, doc, run, part in zip(*(c.to_pylist() for c in batch.columns)))
+        known: list[pa.RecordBatch] = []
+
+        def rows() -> Iterator[tuple[int, int, int, bytes]]:
+            for batch in batches:
+                gram, doc, run = (c.to_numpy() for c in batch.columns[:3])
+                moved = batch.column(3).is_valid().to_numpy(zero_copy_only=False)
+                known.append(spans(doc[~moved], run[~moved] >> 8, (run[~moved] >> 8) + (run[~moved] & 255) - 1))
+                # A gram with one row has nothing to be compared with; one at either end may go on in another batch.
+                beside = gram[1:] == gram[:-1]
+                rest = np.flatnonzero(moved & (np.append(True, beside) | np.append(beside, True)))
+                yield from zip(gram[rest].tolist(), doc[rest].tolist(), (run[rest] >> 8).tolist(),
+                               batch.column(3).take(pa.array(rest)).to_pylist())
+
         out: list[tuple[int, int, int]] = []
-        for row in repeated_runs(rows, length):
+        for row in repeated_runs(rows(), length):
             out.append(row)
             if len(out) == 10_000:
-                yield spans(out)
-                out = []
-        if out:
-            yield spans(out)
+                yield from [spans(*zip(*out)), *known]
+                out.clear()
+                known.clear()
+        yield from [*(spans(*zip(*out)) for _ in out[:1]), *known]
 
-    def spans(out: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out)], names=["doc_id", "first", "last"])
+    def spans(*columns: Iterable[int]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "first", "last"])
 
     return (parts.repartition("gram").sortWithinPartitions("gram", "doc_id", "run")
             .mapInArrow(compare, "doc_id long, first long, last long"))
