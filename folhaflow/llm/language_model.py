@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -84,8 +85,7 @@ def frequent_words(counts: DataFrame) -> tuple[Words, int]:
 def places(words: Words, text: bytes) -> tuple[list[bytes], np.ndarray]:
     """Places of a text's tokens among the frequent words (-1: none), and the tokens that have none."""
     tokens = [*text.lower().split(), END]
-    get = words.places.get
-    found = np.array([get(t, -1) for t in tokens], np.int32)
+    found = np.fromiter(map(words.places.get, tokens, repeat(-1)), np.int32, len(tokens))
     return [tokens[i] for i in np.flatnonzero(found < 0).tolist()], found
 
 
