@@ -228,17 +228,41 @@ def repeated_runs(rows: Iterator[tuple[int, int, int, bytes]], length: int) -> I
     yield from flush(several)
 
 
-def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with its texts as compressed bytes, which take less room in a shuffle (null: an empty text)."""
+
+    def pack(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([len(t).to_bytes(8, "little") + pa.compress(t, "zstd", asbytes=True)
+                          for t in text_bytes(batch.column("text"))], pa.binary())]
+
+    return extend(docs, pack, "text binary")
+
+
+def unpacked(text: bytes) -> bytes:
+    """The bytes of a text that ``packed_texts`` compressed."""
+    size = int.from_bytes(text[:8], "little")
+    return pa.decompress(text[8:], size, "zstd", asbytes=True) if size else b""
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
+def repeated_starts(docs: DataFrame, packed: DataFrame, length: int = 100) -> DataFrame:
     """``(doc_id, first, last)``: runs of starts whose ``length``-byte string starts earlier elsewhere.
 
     Earlier means in a smaller ``doc_id`` or before in the same document.
     Grams that occur once in the corpus cannot belong to a repeated string and
     drop out before any text moves.  Of equal texts among a task's documents
     only the first one moves.  A repeated row is no repetition of itself.
+    ``packed`` holds the same rows with packed texts.
     """
     prepare(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text")
+    runs_name = unused_name(docs, "runs_of_grams")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,12 +274,12 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
                 yield pa.record_batch([part.column(0).take(owner), pa.array(first << 8 | count), pa.array(spread(gram))],
                                       names=["doc_id", "run", "gram"])
 
-    grams = texts.mapInArrow(scan, f"doc_id {kind}, run long, gram long")
+    grams = docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, run long, gram long")
     beside = Window.partitionBy("gram").orderBy("gram")
     shared = grams.withColumns({"before": F.lag("gram").over(beside), "after": F.lead("gram").over(beside)})
     own = F.col("gram").bitwiseAND(F.lit((1 << GRAM_BITS) - 1)).alias("gram")
     wanted = (shared.filter(F.col("before").isNotNull() | F.col("after").isNotNull() | (F.col("gram") >= 1 << GRAM_BITS))
-              .groupBy("doc_id").agg(F.collect_list(F.struct("run", own)).alias("runs")))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("run", own)).alias(runs_name)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, tuple[int, int, int]] = {}
@@ -274,10 +298,11 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
 
         for batch in batches:
             for at in range(batch.num_rows):
-                if not batch.column(2)[at].is_valid:
+                shared_runs = batch.column(runs_name).slice(at, 1)
+                if shared_runs.null_count:
                     continue
-                doc, text = batch.column(0)[at].as_py(), next(text_bytes(batch.column(1).slice(at, 1)))
-                found = batch.column(2).slice(at, 1).flatten()
+                doc, text = batch.column("doc_id")[at].as_py(), unpacked(batch.column("text")[at].as_py())
+                found = shared_runs.flatten()
                 for run, gram in zip(*(found.field(f).to_numpy().tolist() for f in ("run", "gram"))):
                     first, until = run >> 8, (run >> 8) + (run & 255) + length - 1
                     if until > len(text):  # a run of another text with the same doc_id
@@ -294,9 +319,8 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
                     size = 0
         yield from out()
 
-    # A left join, like the one that cuts the texts in the end, so that both share one shuffle of the texts.
-    parts = texts.join(wanted, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
-        cut, f"gram long, doc_id {kind}, run long, part binary")
+    # A left join of all columns, like the one that cuts the texts in the end, so that both share one shuffle.
+    parts = packed.join(wanted, "doc_id", "left").mapInArrow(cut, f"gram long, doc_id {kind}, run long, part binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: list[pa.RecordBatch] = []
@@ -336,12 +360,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     runs) and ``kept`` (the remaining bytes, which may begin or end inside a
     character), in place of ``text``.
     """
-    found = (repeated_starts(docs, length).groupBy(F.col("doc_id"))
-             .agg(F.collect_list(F.struct("first", "last")).alias("repeated_spans")))
+    packed, spans_name = packed_texts(docs), unused_name(docs, "repeated_spans")
+    found = (repeated_starts(docs, packed, length).groupBy("doc_id")
+             .agg(F.collect_list(F.struct("first", "last")).alias(spans_name)))
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         sizes, removed, count, kept = [], [], [], []
-        for text, spans in zip(text_bytes(batch.column("text")), batch.column("repeated_spans")):
+        for text, spans in zip(map(unpacked, text_bytes(batch.column("text"))), batch.column(spans_name)):
             pieces, at, gone = [], 0, 0
             for first, last in sorted((s["first"], s["last"]) for s in spans.as_py() or []):
                 gone += first > at or not pieces
@@ -353,8 +378,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             count.append(gone)
         return [*(pa.array(x, pa.int64()) for x in (sizes, removed, count)), pa.array(kept, pa.binary())]
 
-    return extend(docs.join(found, "doc_id", "left"), cut, "n_bytes long, n_removed long, n_spans long, kept binary",
-                  drop=("text", "repeated_spans"))
+    return extend(packed.join(found, "doc_id", "left"), cut, "n_bytes long, n_removed long, n_spans long, kept binary",
+                  drop=("text", spans_name))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
