@@ -17,6 +17,8 @@ from folhaflow.llm.recurrent import Network
 
 #: Frequent words known to every task, word classes, and documents that give the network its start.
 HEAD, CLASSES, FIRST_DOCS = 150_000, 32, 2000
+#: Tokens that a task gathers before it trains on them, so that a few long texts do not leave most lanes idle.
+GATHERED = 4_000_000
 #: Smoothing of every count.
 ADDED = 0.1
 #: The end of a text, counted as a token; no word is empty.
@@ -117,12 +119,17 @@ def train_network(docs: DataFrame, words: Words) -> Network:
     start = sc.broadcast(network.values)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, tokens = Network(CLASSES, values=start.value.copy()), 0
+        own, tokens, texts, size = Network(CLASSES, values=start.value.copy()), 0, [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                texts = [shared.value.classes[places(shared.value, t)[1]] for t in text_bytes(batch.column(0).slice(at, 4096))]
-                own.train(texts, 0.001)
-                tokens += sum(map(len, texts))
+            for text in text_bytes(batch.column(0)):
+                texts.append(shared.value.classes[places(shared.value, text)[1]].astype(np.uint8))
+                size += len(texts[-1])
+                if size >= GATHERED:
+                    own.train(texts, 0.001)
+                    tokens, texts, size = tokens + size, [], 0
+        if texts:
+            own.train(texts, 0.001)
+            tokens += size
         if tokens:
             yield pa.record_batch([pa.array([tokens], pa.int64()), pa.array([own.values], pa.list_(pa.float32()))],
                                   names=["tokens", "values"])

@@ -56,9 +56,22 @@ def streams(texts: list[np.ndarray], classes: int, most: int = 384) -> Streams:
     return Streams(given.reshape(shape), wanted.reshape(shape), begins.reshape(shape), places)
 
 
-def softsign(x: np.ndarray) -> np.ndarray:
-    """x / (1 + abs(x)): an S-shaped curve like tanh, several times cheaper."""
-    return x / (1 + np.abs(x))
+def softsign(x: np.ndarray, held: np.ndarray) -> None:
+    """Turn x into x / (1 + abs(x)), an S-shaped curve like tanh but several times cheaper; ``held`` is overwritten."""
+    np.abs(x, out=held)
+    held += 1
+    x /= held
+
+
+@dataclass
+class Trace:
+    """What the steps of one window computed: arrays of steps x units x lanes."""
+
+    before: np.ndarray
+    gates: np.ndarray
+    kept: np.ndarray
+    fresh: np.ndarray
+    after: np.ndarray
 
 
 @dataclass
@@ -79,26 +92,34 @@ class Network:
     def views(self, flat: np.ndarray) -> list[np.ndarray]:
         return [flat[end - a * b:end].reshape(a, b) for end, (a, b) in zip(self.ends, self.shapes)]
 
-    def forward(self, s: Streams, at: int, state: np.ndarray) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
-        """Run one window from ``state`` (units x lanes); returns what each step computed and the last state."""
+    def forward(self, s: Streams, at: int, state: np.ndarray) -> Trace:
+        """Run one window from ``state`` (units x lanes)."""
         table, gates, new, _, _ = self.views(self.values)
-        table = np.ascontiguousarray(table.T)
-        h, trace = self.hidden, []
-        for given, begins in zip(s.given[at:at + WINDOW], s.begins[at:at + WINDOW]):
-            if begins.any():
-                state = state * ~begins
-            x = table[given].T
-            both = softsign(gates @ state + x[:2 * h])
+        given, begins = s.given[at:at + WINDOW], s.begins[at:at + WINDOW]
+        h, (steps, width) = self.hidden, given.shape
+        inputs, anew = np.take(table, given, axis=1), begins.any(axis=1).tolist()
+        trace = Trace(*(np.empty((steps, units, width), table.dtype) for units in (h, 2 * h, h, h, h)))
+        held = np.empty((2 * h, width), table.dtype)
+        for t in range(steps):
+            before, both, kept, fresh, after = trace.before[t], trace.gates[t], trace.kept[t], trace.fresh[t], trace.after[t]
+            np.multiply(state, ~begins[t] if anew[t] else 1, out=before)
+            np.matmul(gates, before, out=both)
+            both += inputs[:2 * h, t]
+            softsign(both, held)
             both *= 0.5
             both += 0.5
-            kept = both[h:] * state
-            fresh = softsign(new @ kept + x[2 * h:])
-            before, state = state, state + both[:h] * (fresh - state)
-            trace.append((before, both, kept, fresh, state))
-        return trace, state
+            np.multiply(both[h:], before, out=kept)
+            np.matmul(new, kept, out=fresh)
+            fresh += inputs[2 * h:, t]
+            softsign(fresh, held[:h])
+            np.subtract(fresh, before, out=after)
+            after *= both[:h]
+            after += before
+            state = after
+        return trace
 
     def odds(self, states: np.ndarray) -> np.ndarray:
-        """Odds of the classes (rows) after each state (columns), which a sum makes probabilities."""
+        """Odds of the classes (steps x classes x lanes) after each state, which a sum makes probabilities."""
         *_, out, bias = self.views(self.values)
         scores = out @ states
         scores += bias
@@ -111,51 +132,58 @@ class Network:
         found = np.zeros(s.wanted.shape, np.float32)
         state = np.zeros((self.hidden, s.given.shape[1]), np.float32)
         for at in range(0, len(found), WINDOW):
-            trace, state = self.forward(s, at, state)
-            wanted = s.wanted[at:at + WINDOW].ravel()
-            odds = self.odds(np.hstack([t[-1] for t in trace]))
-            logs = np.log(odds[wanted, np.arange(len(wanted))] / odds.sum(axis=0))
-            found[at:at + WINDOW] = logs.reshape(-1, found.shape[1])
+            states = self.forward(s, at, state).after
+            odds, state = self.odds(states), states[-1]
+            wanted = np.take_along_axis(odds, s.wanted[at:at + WINDOW, None] % self.classes, axis=1)
+            found[at:at + WINDOW] = np.log(wanted[:, 0] / odds.sum(axis=1))
         return found.ravel()[s.places]
 
-    def slopes(self, s: Streams, at: int, trace: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    def slopes(self, s: Streams, at: int, trace: Trace) -> np.ndarray:
         """Gradient of the mean loss over one window."""
         slope = np.zeros_like(self.values)
         d_table, d_gates, d_new, d_out, d_bias = self.views(slope)
         _, gates, new, out, _ = self.views(self.values)
-        h, width = self.hidden, s.given.shape[1]
-        states = np.hstack([t[-1] for t in trace])
-        wanted = s.wanted[at:at + WINDOW].ravel()
+        h, (steps, _, width) = self.hidden, trace.after.shape
+        wanted = s.wanted[at:at + WINDOW, None]
         share = (wanted >= 0).astype(np.float32) / np.float32(max(1, (wanted >= 0).sum()))
-        miss = self.odds(states)
-        miss *= share / miss.sum(axis=0)
-        miss[wanted, np.arange(len(wanted))] -= share
-        d_out += miss @ states.T
-        d_bias += miss.sum(axis=1, keepdims=True)
+        miss = self.odds(trace.after)
+        miss *= share / miss.sum(axis=1, keepdims=True)
+        wanted = wanted % self.classes
+        np.put_along_axis(miss, wanted, np.take_along_axis(miss, wanted, axis=1) - share, axis=1)
+        d_out += (miss @ trace.after.transpose(0, 2, 1)).sum(axis=0)
+        d_bias += miss.sum(axis=(0, 2))[:, None]
         down = out.T @ miss
-        carry, inputs = np.zeros((h, width), np.float32), np.zeros((3 * h, len(trace) * width), np.float32)
-        for t in reversed(range(len(trace))):
-            before, both, kept, fresh, _ = trace[t]
-            update, reset = both[:h], both[h:]
-            lane = slice(t * width, (t + 1) * width)
-            total = down[:, lane] + carry
-            steep = 1 - np.abs(fresh)
-            d_fresh = total * update * steep * steep
-            d_kept = new.T @ d_fresh
-            d_both = 1 - np.abs(2 * both - 1)
-            d_both *= d_both * np.float32(0.5)
-            d_both[:h] *= total * (fresh - before)
-            d_both[h:] *= d_kept * before
-            inputs[:2 * h, lane], inputs[2 * h:, lane] = d_both, d_fresh
-            carry = total * (1 - update) + d_kept * reset + gates.T @ d_both
-            if s.begins[at + t].any():
+        # Factors that do not depend on later steps, for the whole window.
+        update, reset = trace.gates[:, :h], trace.gates[:, h:]
+        bend = 1 - np.abs(2 * trace.gates - 1)
+        bend *= bend * np.float32(0.5)
+        bend[:, :h] *= trace.fresh - trace.before
+        bend[:, h:] *= trace.before
+        steep = 1 - np.abs(trace.fresh)
+        steep *= steep * update
+        stay = 1 - update
+        anew = s.begins[at:at + WINDOW].any(axis=1).tolist()
+        inputs, carry = np.empty((steps, 3 * h, width), slope.dtype), np.zeros((h, width), slope.dtype)
+        back_new, back_gates = np.ascontiguousarray(new.T), np.ascontiguousarray(gates.T)
+        for t in reversed(range(steps)):
+            d_both, d_fresh, total = inputs[t, :2 * h], inputs[t, 2 * h:], down[t]
+            total += carry
+            np.multiply(total, steep[t], out=d_fresh)
+            d_kept = back_new @ d_fresh
+            np.multiply(total, bend[t, :h], out=d_both[:h])
+            np.multiply(d_kept, bend[t, h:], out=d_both[h:])
+            np.matmul(back_gates, d_both, out=carry)
+            total *= stay[t]
+            carry += total
+            d_kept *= reset[t]
+            carry += d_kept
+            if anew[t]:
                 carry *= ~s.begins[at + t]
-        d_gates += inputs[:2 * h] @ np.hstack([t[0] for t in trace]).T
-        d_new += inputs[2 * h:] @ np.hstack([t[2] for t in trace]).T
-        given = s.given[at:at + WINDOW].ravel()
-        chosen = np.zeros((self.classes + 1, len(given)), np.float32)
-        chosen[given, np.arange(len(given))] = 1
-        d_table += inputs @ chosen.T
+        d_gates += (inputs[:, :2 * h] @ trace.before.transpose(0, 2, 1)).sum(axis=0)
+        d_new += (inputs[:, 2 * h:] @ trace.kept.transpose(0, 2, 1)).sum(axis=0)
+        chosen = np.zeros((steps, width, self.classes + 1), np.float32)
+        np.put_along_axis(chosen, s.given[at:at + WINDOW, :, None], 1, axis=2)
+        d_table += (inputs @ chosen).sum(axis=0)
         return slope
 
     def train(self, texts: list[np.ndarray], rate: float) -> None:
@@ -164,7 +192,8 @@ class Network:
         state = np.zeros((self.hidden, s.given.shape[1]), np.float32)
         mean, square = np.zeros_like(self.values), np.zeros_like(self.values)
         for n, at in enumerate(range(0, len(s.given), WINDOW), 1):
-            trace, state = self.forward(s, at, state)
+            trace = self.forward(s, at, state)
+            state = trace.after[-1]
             slope = self.slopes(s, at, trace)
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)

@@ -233,11 +233,11 @@ def test_network_gradient():
     begin = np.zeros((4, s.given.shape[1]))
 
     def loss():
-        trace, _ = net.forward(s, 0, begin)
-        odds, wanted = net.odds(np.hstack([t[-1] for t in trace])), s.wanted.ravel()
+        odds = np.hstack(list(net.odds(net.forward(s, 0, begin).after)))
+        wanted = s.wanted.ravel()
         return -np.log(odds[wanted, np.arange(len(wanted))] / odds.sum(axis=0))[wanted >= 0].mean()
 
-    slope = net.slopes(s, 0, net.forward(s, 0, begin)[0])
+    slope = net.slopes(s, 0, net.forward(s, 0, begin))
     for i in range(0, len(slope), 7):
         kept = net.values[i]
         net.values[i] = kept + 1e-5
