@@ -5,10 +5,8 @@ the header with the ``Nome_EasyApp`` (work post) and ``CONTRATO`` columns;
 each later row maps a post to a contract.  The lookup key is the post's
 match key; the first surviving row of a key wins.
 
-The mapping is a DataFrame, never a driver-side dict.  It is applied with
-a broadcast hash join when its size is proven below a bound (the lookup
-has at most as many rows as the mapping sheets), and with a shuffle join
-otherwise.
+The mapping is a DataFrame, never a driver-side dict; Spark picks the join
+that applies it from measured sizes.
 """
 
 from __future__ import annotations
@@ -59,8 +57,8 @@ def mapping_entries(rows: DataFrame, group: str = "mapping_id") -> DataFrame:
     """Data rows of valid versions that survive the filters, with their key.
 
     Kept: name and contract not NULL (missing tokens are NULL) and a
-    non-empty key.  Columns: ``<group>, row_idx, post_key, contract``
-    (contract stripped, case kept).
+    non-empty key.  Columns: ``<group>, row_idx, post_key, post, contract``
+    (post and contract stripped, case kept).
     """
     # Rows equal in (version, row_idx) are identical copies: a hash distinct is exact.
     rows = rows.select(group, "row_idx", "cells").distinct()
@@ -70,12 +68,12 @@ def mapping_entries(rows: DataFrame, group: str = "mapping_id") -> DataFrame:
     name = F.get(cells, F.col("name_pos"))
     contract = F.get(cells, F.col("contract_pos"))
     data = data.select(
-        group, "row_idx", match_key(name).alias("post_key"), name.alias("_name"),
+        group, "row_idx", match_key(name).alias("post_key"), ustrip(name).alias("post"),
         ustrip(contract).alias("contract"),
     )
     return data.filter(
-        F.col("_name").isNotNull() & F.col("contract").isNotNull() & (F.col("post_key") != "")
-    ).drop("_name")
+        F.col("post").isNotNull() & F.col("contract").isNotNull() & (F.col("post_key") != "")
+    )
 
 
 def mapping_table(rows: DataFrame, group: str = "mapping_id") -> DataFrame:
@@ -156,6 +154,30 @@ def mapping_version_diff(rows: DataFrame) -> DataFrame:
     )
 
 
+def next_draft(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """The latest valid version, and every post in use that it lacks.
+
+    Columns: ``post_key, post`` (as the latest version spells it, else the
+    most frequent spelling in ``records``), ``contract`` (from the latest
+    version that has the key; NULL: to be filled in), ``from_mapping_id`` and
+    ``n_records``.
+    """
+    issued = F.struct("published_at", "mapping_id")
+    # The version list has one row per published version.
+    valid = versions(rows).filter("valid").withColumn("latest", issued == F.max(issued).over(Window.partitionBy()))
+    entries = mapping_entries(rows).groupBy("mapping_id", "post_key").agg(F.min(F.struct("row_idx", "contract", "post")).alias("entry"))
+    known = entries.join(valid, "mapping_id").groupBy("post_key").agg(
+        F.max(F.struct("published_at", "mapping_id", "latest", "entry")).alias("known"))
+    spellings = records.groupBy(match_key(F.col("post")).alias("post_key"), "post").agg(F.count("*").alias("n"))
+    used = spellings.filter("post_key <> ''").groupBy("post_key").agg(
+        F.sum("n").alias("n"), F.min(F.struct(-F.col("n"), "post"))["post"].alias("spelling"))
+    latest = F.coalesce("known.latest", F.lit(False))
+    return known.join(used, "post_key", "full_outer").filter(latest | F.col("n").isNotNull()).select(
+        "post_key", F.when(latest, F.col("known.entry.post")).otherwise(F.col("spelling")).alias("post"),
+        F.col("known.entry.contract").alias("contract"), F.col("known.mapping_id").alias("from_mapping_id"),
+        F.coalesce("n", F.lit(0)).alias("n_records"))
+
+
 def lookup_for(table: DataFrame, mapping_id: int | None, rows: DataFrame | None = None) -> DataFrame:
     """``post_key, contract`` of one version (default: the latest published)."""
     if mapping_id is None:

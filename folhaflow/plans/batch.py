@@ -131,7 +131,7 @@ def run_export(spark: SparkSession, data_dir: str, out_dir: str, max_lines: int
     uploads = T.workbooks(spark, data_dir)
     decoded_path = _land(W.decode_workbooks(uploads), f"{out_dir}/decoded")
     decoded = spark.read.parquet(decoded_path)
-    rows = T.sheet_rows(spark, data_dir).unionByName(W.as_deliveries(uploads, decoded))
+    rows = all_deliveries(spark, data_dir, decoded)
     ctx = ReportContext(spark, data_dir, sheet_rows=rows)
     valid = M.mapping_headers(ctx.mapping_rows).filter("valid").select("mapping_id")
     known = rows.select("report_id").unionByName(uploads.select("report_id"))
@@ -148,6 +148,11 @@ def run_export(spark: SparkSession, data_dir: str, out_dir: str, max_lines: int
     return spark.read.parquet(_land(outcomes, f"{out_dir}/outcomes"))
 
 
+def all_deliveries(spark: SparkSession, data_dir: str, decoded: DataFrame) -> DataFrame:
+    """Landed sheet rows together with those of decoded report uploads."""
+    return T.sheet_rows(spark, data_dir).unionByName(W.as_deliveries(T.workbooks(spark, data_dir), decoded))
+
+
 def _land(df: DataFrame, path: str) -> str:
     df.write.mode("overwrite").parquet(path)
     return path
@@ -210,9 +215,7 @@ def run_workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dic
 def run_workbook_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Decode report uploads, union them with the landed sheet rows as deliveries, land the records."""
     landed = run_workbook_ingest(spark, data_dir, os.path.join(out_dir, "ingest"))
-    uploads = T.workbooks(spark, data_dir)
-    decoded = spark.read.parquet(landed["decoded"])
-    union = T.sheet_rows(spark, data_dir).unionByName(W.as_deliveries(uploads, decoded))
+    union = all_deliveries(spark, data_dir, spark.read.parquet(landed["decoded"]))
     records = ReportContext(spark, data_dir, sheet_rows=union).records
     landed["records"] = _land(
         records.repartition("report_id").sortWithinPartitions("report_id", "row_idx"),

@@ -24,9 +24,12 @@ from folhaflow.operators import quality as Q
 from folhaflow.operators import reports as R
 from folhaflow.operators import summaries as S
 from folhaflow.plans import batch as B
+from folhaflow.plans import corrections as K
 from folhaflow.plans import export as X
+from folhaflow.plans import readback as RB
 from folhaflow.plans import render as RN
 from folhaflow.plans import requests as P
+from folhaflow.plans import uploads as UP
 from folhaflow.plans import upsert as U
 from folhaflow.sources import deliveries as D
 from folhaflow.session import checkpoint_dir
@@ -549,3 +552,45 @@ def block_post_hints(spark: SparkSession, data_dir: str, mapping_id: int | None
 def contract_headcount_changes(spark: SparkSession, data_dir: str, mapping_id: int | None = None) -> DataFrame:
     """People per contract and month, with joiners and leavers against the previous month."""
     return S.contract_headcount_changes(ReportContext(spark, data_dir, mapping_id).assigned_with_month)
+
+
+# ---- corrections, uploads and read-back ----------------------------------------------------
+
+def report_run_uploaded_mapping(spark: SparkSession, data_dir: str, mapping_file_id: int | None = None) -> DataFrame:
+    """The report job over landed and uploaded reports with an uploaded mapping workbook; returns the assigned records."""
+    out = UP.run_with_uploaded_mapping(spark, data_dir, RN.run_folder(spark, "uploaded-mapping"), mapping_file_id)
+    return spark.read.parquet(out["assigned"])
+
+
+def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file: in use, superseded, or rejected and why."""
+    return UP.delivery_ledger(T.sheet_rows(spark, data_dir), *_decoded(spark, data_dir))
+
+
+def contract_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each contract's monthly money moved since it was first reported, by corrections and by mapping versions."""
+    mapping = T.mapping_rows(spark, data_dir)
+    return K.contract_restatements(T.sheet_rows(spark, data_dir), mapping, M.mapping_table(mapping))
+
+
+def outdated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported contract workbooks to issue again, because their report was corrected after the request."""
+    tables = M.mapping_table(T.mapping_rows(spark, data_dir))
+    return K.outdated_exports(T.sheet_rows(spark, data_dir), _validated(spark, data_dir), tables)
+
+
+def next_mapping_draft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the next mapping sheet, write it as CSV (``Nome_EasyApp``, ``CONTRATO``) and return it with its sources."""
+    folder = RN.run_folder(spark, "mapping-draft")
+    M.next_draft(T.mapping_rows(spark, data_dir), ReportContext(spark, data_dir).records).write.parquet(f"{folder}/draft")
+    draft = spark.read.parquet(f"{folder}/draft")
+    sheet = draft.orderBy("post_key").select(F.col("post").alias("Nome_EasyApp"), F.col("contract").alias("CONTRATO"))
+    sheet.write.option("header", True).option("escape", '"').csv(f"{folder}/sheet")
+    return draft
+
+
+def export_archive_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all archives, open every workbook in them and compare it with the manifest."""
+    folder = RN.run_folder(spark, "archive-contents")
+    B.run_export_batch(spark, data_dir, f"{folder}/archives").write.parquet(f"{folder}/index")
+    return RB.compare_entries(RB.archive_entries(spark, folder), export_manifest(spark, data_dir))
