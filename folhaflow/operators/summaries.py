@@ -24,6 +24,11 @@ def contract_summary(assigned: DataFrame) -> DataFrame:
     summary = assigned.groupBy("report_id", "contract").agg(
         F.count("*").alias("n_records"), _total().alias("total_amount")
     )
+    return with_text_and_rank(summary)
+
+
+def with_text_and_rank(summary: DataFrame) -> DataFrame:
+    """Add the BRL text and the code-point rank to records and money per ``(report_id, contract)``."""
     rank = F.row_number().over(Window.partitionBy("report_id").orderBy("contract"))
     return summary.select(
         "report_id", "contract", "n_records", "total_amount",

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from folhaflow import config as C
 from folhaflow.functions.values import TOTAL_TYPE
 from folhaflow.operators.mapping import assign_contracts
+from folhaflow.operators.summaries import with_text_and_rank
 from folhaflow.plans import upsert as U
 
 
@@ -48,8 +49,8 @@ def start_report_ingest(rows: DataFrame, out_dir: str, checkpoint_location: str,
 
 
 def contract_figures(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``report_id, contract, n_records, total_amount`` of every current report."""
-    return U.current_rows(spark, out_dir, "summary").select("report_id", "contract", "n_records", "total_amount")
+    """Records and money per contract of every current report, in the columns of ``contract_summary``."""
+    return with_text_and_rank(U.current_rows(spark, out_dir, "summary"))
 
 
 def unmapped_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
