@@ -1,7 +1,8 @@
-"""SentencePiece encoding and decoding by a Viterbi search over many words at once."""
+"""SentencePiece encoding and decoding, by merges or a Viterbi search over many words at once."""
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from folhaflow.llm.common import prepare, table, text_bytes, tokenizer_file
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of distinct words that are matched at once, and words remembered by a task.
 CHUNK, REMEMBERED = 1 << 18, 1 << 20
+#: Words of one length from which merging them side by side is faster than one by one, and the longest such words.
+BESIDE, SHORT = 12, 64
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class Vocabulary:
     ids: np.ndarray
     seen: np.ndarray
     longest: int
+    merges: bool
 
 
 def piece_key(piece: bytes) -> int:
@@ -41,9 +45,8 @@ def piece_key(piece: bytes) -> int:
 def read_vocabulary(model: bytes) -> Vocabulary:
     """Read a model file that has byte pieces.
 
-    Unigram models keep their log probabilities.  Merge-order models have
-    ranks in their place (whole numbers); these become log probabilities by
-    Zipf's law, so that the search works the same way for both.
+    Unigram models have log probabilities as scores.  Merge-order models have
+    whole numbers in their place, the highest for the first merge.
     """
     import sentencepiece
 
@@ -52,10 +55,6 @@ def read_vocabulary(model: bytes) -> Vocabulary:
     scores = np.array([source.get_score(i) for i in range(size)])
     plain = np.array([not (source.is_control(i) or source.is_unknown(i) or source.is_byte(i) or source.is_unused(i))
                       for i in range(size)])
-    if (scores == np.round(scores)).all():
-        rank = np.empty(size)
-        rank[np.lexsort((np.arange(size), -scores))] = np.arange(1, size + 1)
-        scores = -np.log(rank) - np.log(np.log(size) + 0.5772)
     bytes_at = np.array([source.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
     pieces = [source.id_to_piece(i).replace("▁", " ").encode() if plain[i] else b"" for i in range(size)]
     for b, i in enumerate(bytes_at.tolist()):
@@ -66,7 +65,7 @@ def read_vocabulary(model: bytes) -> Vocabulary:
     seen = np.zeros(1 << 20, bool)
     seen[keys * BASE >> np.uint64(44)] = True
     return Vocabulary(pieces, scores.astype(np.float32), bytes_at, keys[order], chosen[order].astype(np.int32), seen,
-                      max(len(pieces[i]) for i in chosen.tolist()))
+                      max(len(pieces[i]) for i in chosen.tolist()), bool((scores == np.round(scores)).all()))
 
 
 def match(vocabulary: Vocabulary, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,10 +87,10 @@ def match(vocabulary: Vocabulary, data: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def encode_words(vocabulary: Vocabulary, words: list[bytes]) -> list[np.ndarray]:
-    """Best segmentation of each non-empty word into piece ids.
+    """Segmentation of each non-empty word into piece ids: by merges, or the best-scoring one.
 
-    Words of equal length advance together, one byte at a time; ties go to
-    the shorter last piece.  A byte that no piece covers becomes a byte piece.
+    Words of equal length advance together.  A byte that no piece covers
+    becomes a byte piece.
     """
     sizes = np.array([len(w) for w in words])
     order = np.argsort(sizes, kind="stable")
@@ -102,18 +101,24 @@ def encode_words(vocabulary: Vocabulary, words: list[bytes]) -> list[np.ndarray]
         start = int(ends[at] - sizes[order[at]])
         to = max(at + 1, int(np.searchsorted(ends, start + CHUNK, side="right")))
         part = order[at:to]
-        ids, scores = match(vocabulary, np.frombuffer(b"".join(words[i] for i in part.tolist()), np.uint8))
+        data = np.frombuffer(b"".join(words[i] for i in part.tolist()), np.uint8)
+        ids, scores = match(vocabulary, data)
         firsts = ends[at:to] - sizes[part] - start
         for length in np.unique(sizes[part]).tolist():
             same = sizes[part] == length
-            for i, found in zip(part[same].tolist(), advance(ids, scores, firsts[same], length)):
+            found_ids = (merge(ids, scores, firsts[same], length, data) if vocabulary.merges
+                         else advance(ids, scores, firsts[same], length))
+            for i, found in zip(part[same].tolist(), found_ids):
                 result[i] = found
         at = to
     return result
 
 
 def advance(ids: np.ndarray, scores: np.ndarray, firsts: np.ndarray, length: int) -> Iterator[np.ndarray]:
-    """Viterbi over words of one length that start at ``firsts``; gives each word's ids."""
+    """Viterbi over words of one length that start at ``firsts``; gives each word's ids.
+
+    One byte at a time; ties go to the shorter last piece.
+    """
     n = len(firsts)
     best = np.zeros((length + 1, n), np.float32)
     back = np.zeros((length + 1, n), np.int32)
@@ -134,8 +139,82 @@ def advance(ids: np.ndarray, scores: np.ndarray, firsts: np.ndarray, length: int
     return (row[length - k:] for row, k in zip(out, count.tolist()))
 
 
+def merge(ids: np.ndarray, scores: np.ndarray, firsts: np.ndarray, length: int, data: np.ndarray) -> Iterator[np.ndarray]:
+    """Merge the characters of words of one length that start at ``firsts``; gives each word's ids.
+
+    Of all neighbours that form a piece, those with the highest score merge
+    first, the leftmost on a tie, until none are left.
+    """
+    n, place = len(firsts), np.arange(length)
+    begins = (data[firsts[:, None] + place] & 0xC0) != 0x80
+    begins[:, 0] = True
+    # Where the part that begins at a place ends, and where the part before it begins.
+    after = np.full((n, length + 1), length)
+    after[:, :-1][:, :-1] = np.minimum.accumulate(np.where(begins, place, length)[:, :0:-1], axis=1)[:, ::-1]
+    before = np.full((n, length + 1), -1)
+    before[:, 1:] = np.maximum.accumulate(np.where(begins, place, 0), axis=1)
+
+    def gains(rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        width = end - start
+        found = scores[np.minimum(width, len(scores)) - 1, firsts[rows] + start]
+        return np.where(width > len(scores), -np.inf, found).astype(np.float32)
+
+    gain = np.full((n, length), -np.inf, np.float32)
+    rows, start = np.nonzero(begins & (after[:, :-1] < length))
+    gain[rows, start] = gains(rows, start, after[rows, after[rows, start]])
+    if n < BESIDE or length > SHORT:
+        for row, first in enumerate(firsts.tolist()):
+            begins[row], after[row] = merge_word(scores, first, begins[row], after[row], before[row], gain[row])
+    rows = np.arange(n)
+    while n >= BESIDE and length <= SHORT and len(rows):
+        start = gain.argmax(axis=1)
+        own = np.flatnonzero(gain[np.arange(len(rows)), start] > -np.inf)
+        if 2 * len(own) < len(rows):
+            rows, gain, start, own = rows[own], gain[own], start[own], np.arange(len(own))
+        row, start = rows[own], start[own]
+        middle = after[row, start]
+        end = after[row, middle]
+        begins[row, middle], after[row, start], before[row, end] = False, end, start
+        gain[own, middle], gain[own, start] = -np.inf, -np.inf
+        more = np.flatnonzero(end < length)
+        gain[own[more], start[more]] = gains(row[more], start[more], after[row[more], end[more]])
+        more = np.flatnonzero(start > 0)
+        left = before[row[more], start[more]]
+        gain[own[more], left] = gains(row[more], left, end[more])
+    # A character that is no piece falls apart into bytes.
+    width = after[:, :-1] - place
+    lone = begins & (width > 1)
+    rows, start = np.nonzero(lone)
+    lone[rows, start] = gains(rows, start, after[rows, start]) == -np.inf
+    if lone.any():
+        apart = np.take_along_axis(lone, np.maximum.accumulate(np.where(begins, place, 0), axis=1), axis=1)
+        begins, width = begins | apart, np.where(apart, 1, width)
+    rows, start = np.nonzero(begins)
+    flat = ids[width[rows, start] - 1, firsts[rows] + start]
+    ends = np.cumsum(begins.sum(axis=1)).tolist()
+    return (flat[a:b] for a, b in zip([0, *ends], ends))
+
+
+def merge_word(scores: np.ndarray, first: int, *state: np.ndarray) -> tuple[list[bool], list[int]]:
+    """The same merges for one word by a queue, which stays fast for very long words."""
+    begins, after, before, gain = (x.tolist() for x in state)
+    length, none = len(gain), -np.inf
+    queue = [(-g, i, after[after[i]]) for i, g in enumerate(gain) if g > none]
+    heapq.heapify(queue)
+    while queue:
+        _, start, end = heapq.heappop(queue)
+        middle = after[start]
+        if not begins[start] or middle == length or after[middle] != end:
+            continue
+        begins[middle], after[start], before[end] = False, end, start
+        for a, b in ((start, after[end] if end < length else 0), (before[start] if start else 0, end if start else 0)):
+            if 0 < b - a <= len(scores) and (score := float(scores[b - a - 1, first + a])) > none:
+                heapq.heappush(queue, (-score, a, b))
+    return begins, after
+
+
 def word_pattern(vocabulary: Vocabulary) -> re.Pattern[bytes]:
-    """Where texts may be cut without changing the best segmentation: before spaces, around line ends."""
+    """Where texts may be cut without changing the segmentation: before spaces, around line ends."""
     line = b"" if any(b"\n" in p for p in vocabulary.pieces if len(p) > 1) else b"\n"
     return re.compile(rb" *[^ " + line + rb"]+| +" + (rb"|\n" if line else b""))
 

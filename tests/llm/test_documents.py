@@ -1,5 +1,6 @@
 """Training-data jobs on small invented tables, against plain statements of what they promise."""
 
+import dataclasses
 import hashlib
 import os
 import random
@@ -185,6 +186,8 @@ def test_pieces_restore_texts_and_score_best(docs):
     assert all(r["restored"] and r["n_pieces"] == len(r["pieces"]) for r in encoded.collect())
     assert {r["doc_id"]: r["text"] for r in pieces.decode_pieces(encoded, model).collect()} == texts
     vocabulary = pieces.read_vocabulary(model)
+    zipf = -np.log(np.maximum(1, np.minimum(32_000, -vocabulary.scores))).astype(np.float32) - 3
+    vocabulary = dataclasses.replace(vocabulary, scores=zipf, merges=False)  # as a model with log probabilities
     known = {vocabulary.pieces[i]: float(vocabulary.scores[i]) for i in vocabulary.ids.tolist()}
     single = float(vocabulary.scores.min()) - 10
 
@@ -201,6 +204,18 @@ def test_pieces_restore_texts_and_score_best(docs):
         assert sum(known.get(p, single) for p in parts) == pytest.approx(best(word), abs=1e-3)
 
 
+def test_merges_give_the_ids_of_the_library():
+    import sentencepiece
+
+    model = tokenizer_file("piece_bpe_32k.model")
+    library, encoder = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.Encoder(pieces.read_vocabulary(model))
+    rng = random.Random(6)
+    letters = "etaoinshrdlu" * 3 + "  éßñ中文日本\n\t\0🙂ᚠ.,1"
+    texts = ["thed", "", " ", "\n", "a" * 5000, "é" * 700, "ᚠ🙂x", *((t or "").replace("▁", "") for _, t, *_ in invented(150))]
+    texts += ["".join(rng.choices(letters, k=rng.randint(1, 300))) for _ in range(600)]
+    assert [i.tolist() for i in encoder.encode([t.encode() for t in texts])] == library.encode(texts)
+
+
 def test_scores_follow_the_counts_and_beat_them(spark):
     rng = random.Random(5)
     words = [["the", "house", "Water", "w%d"], ["der", "und", "nicht", "v%d"]]
