@@ -3,7 +3,9 @@
 Two equal strings of ``length`` bytes hold the same smallest gram (a short
 substring, ordered by hash) at the same place.  Each possible start of such a
 string therefore belongs to one gram, and runs of starts with the same gram
-are compared only with other runs of that gram: the shards.
+are compared only with other runs of that gram: the shards.  Where a gram
+stands in very many different surroundings, each start goes by a hash of its
+whole string instead, so that no shard has to hold all of them.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ GRAM, PIECE, SHARD = 32, 1 << 17, 1 << 20
 GRAM_BITS = 48
 #: Bytes of different texts that a task holds while it looks for copies among its own documents.
 HELD = 1 << 24
+#: Different texts around one gram from which its starts are compared string by string, and documents drawn to find such grams.
+COMMON, DRAWN = 10_000, 20_000
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -59,6 +63,53 @@ def runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return tuple(np.concatenate(p).astype(np.int64) for p in zip(*parts))
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash, as long as a gram's, of the ``length``-byte string at each start."""
+    total = np.zeros(len(starts), np.uint64)
+    if len(starts):
+        words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+        for at in (*range(0, length - 8, 8), length - 8):
+            total ^= words[starts + at]
+            total *= np.uint64(0x9E3779B97F4A7C15)
+            total ^= total >> np.uint64(29)
+        total *= np.uint64(0xD6E8FEB86659FD93)
+    return (total >> np.uint64(64 - GRAM_BITS)).astype(np.int64)
+
+
+def split_runs(data: np.ndarray, length: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``runs``, with those of ``common`` grams (sorted) split into single starts under the hash of their string."""
+    first, count, gram = runs(data, length)
+    if not len(common) or not len(gram):
+        return first, count, gram
+    wide = common[np.minimum(np.searchsorted(common, gram), len(common) - 1)] == gram
+    sizes = count[wide]
+    starts = np.repeat(first[wide] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return (np.concatenate([first[~wide], starts]), np.concatenate([count[~wide], np.ones_like(starts)]),
+            np.concatenate([gram[~wide], string_hashes(data, starts, length)]))
+
+
+def common_grams(docs: DataFrame, length: int) -> np.ndarray:
+    """Grams with about ``COMMON`` different texts around them or more, judged by a sample of the documents.
+
+    The choice only decides how starts are grouped, not which are found.
+    """
+    rate = min(1.0, DRAWN / max(1, docs.count()))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in text_bytes(batch.column(0)):
+                data = np.frombuffer(text, np.uint8)
+                first, count, gram = runs(data, length)
+                # A run is shorter than two strings, so its first and last string tell its text.
+                ends = string_hashes(data, first, length) * 3 + string_hashes(data, first + count - 1, length)
+                yield pa.record_batch([pa.array(gram), pa.array(ends)], names=["gram", "around"])
+
+    drawn = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * rate).select("text")
+    found = (drawn.mapInArrow(look, "gram long, around long").distinct().groupBy("gram").count()
+             .filter(F.col("count") >= max(3.0, COMMON * rate)).select("gram").collect())
+    return np.array(sorted(r[0] for r in found), np.int64)
+
+
 def spread(grams: np.ndarray) -> np.ndarray:
     """Set the third and later places of each gram apart, so that a very common gram fills no single task.
 
@@ -257,10 +308,12 @@ def repeated_starts(docs: DataFrame, packed: DataFrame, length: int = 100) -> Da
     Earlier means in a smaller ``doc_id`` or before in the same document.
     Grams that occur once in the corpus cannot belong to a repeated string and
     drop out before any text moves.  Of equal texts among a task's documents
-    only the first one moves.  A repeated row is no repetition of itself.
+    only the first one moves.  Grams in very many different surroundings give
+    way to hashes of whole strings, to which all of this applies as well.  A
+    repeated row is no repetition of itself.
     ``packed`` holds the same rows with packed texts.
     """
-    prepare(docs)
+    common = prepare(docs).sparkContext.broadcast(common_grams(docs, length))
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs_name = unused_name(docs, "runs_of_grams")
 
@@ -268,7 +321,7 @@ def repeated_starts(docs: DataFrame, packed: DataFrame, length: int = 100) -> Da
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                found = [runs(np.frombuffer(t, np.uint8), length) for t in text_bytes(part.column(1))]
+                found = [split_runs(np.frombuffer(t, np.uint8), length, common.value) for t in text_bytes(part.column(1))]
                 owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 first, count, gram = (np.concatenate(x) for x in zip(*found))
                 yield pa.record_batch([part.column(0).take(owner), pa.array(first << 8 | count), pa.array(spread(gram))],

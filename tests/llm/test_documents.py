@@ -108,6 +108,27 @@ def test_repeats_match_a_table_of_all_strings(docs, shard, monkeypatch):
         assert {d: len(g) for d, g in gone.items()} == {d: c[1] for d, c in cut_plainly(rows, 100).items() if c[1]}
 
 
+def test_a_line_in_many_surroundings_fills_no_group(spark, monkeypatch):
+    rng = random.Random(8)
+    line = "a line of fifty bytes that stands in every text 12"
+
+    def around():
+        return "".join(rng.choices("abcdefgh ", k=rng.randint(80, 200)))
+
+    shared = [around() for _ in range(5)]
+    rows = [(i, around() + (shared[i % 5] if i % 3 else "") + line + (shared[i % 4] if i % 2 else around())) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(repeats, "COMMON", 20)
+    common, groups = repeats.common_grams(docs, 100), defaultdict(set)
+    for _, text in rows:
+        data = text.encode()
+        for first, count, gram in zip(*repeats.split_runs(np.frombuffer(data, np.uint8), 100, common)):
+            groups[gram].add(data[first:first + count + 99])
+    assert len(common) and max(map(len, groups.values())) < 20
+    cut = repeats.remove_repeats(docs).withColumn("hash", F.sha2("kept", 256)).collect()
+    assert cut_plainly(rows, 100) == {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["hash"]) for r in cut}
+
+
 def test_repeated_rows_are_no_repetition_of_themselves(spark):
     once = " ".join(f"word{i}" for i in range(60))
     rows = [(1, once), (1, once), (2, "x" + once), (3, None), (3, None)]
