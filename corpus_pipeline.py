@@ -22,8 +22,14 @@ from folhaflow.session import checkpoint_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language (no text, or no letter in it); ``lang`` becomes the predicted one."""
-    found = identify_languages(docs, learn_languages(docs)).filter("lang_pred <> 'und'")
+    """Drop documents without a language (no text, or no letter in it); ``lang`` becomes the predicted one.
+
+    If no document has a ``lang`` to learn from, the column stays as it is.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).filter("lang_pred <> 'und'")
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

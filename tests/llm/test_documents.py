@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from folhaflow.llm import language, language_model, mixing, pieces, repeats, simhash, token_counts
 from folhaflow.llm.common import held_out, tokenizer_file
 from folhaflow.llm.components import connected_components
@@ -194,6 +195,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_documents_stay_when_none_has_a_language(spark):
+    rows = [(1, "the house", None), (2, None, None), (3, "12 !?\n", None), (4, "1\n日本", None), (5, "", None)]
+    kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
+
+
 def test_codewords_are_apart():
     for n in (1, 2, 5, 12):
         codes = language.codewords(n)
