@@ -72,26 +72,16 @@ def spanning_links(n: int, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np
             return moved, label[moved]
 
 
-def embedding_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """Links and near-duplicate class of every vector: ``(vec_id, n_links, component_id, kept)``.
-
-    Two vectors link if their cosine, in double precision, is ``threshold`` or
-    more.  ``n_links`` counts the other vectors linked directly,
-    ``component_id`` is the smallest ``vec_id`` reachable, ``kept`` marks that
-    vector.  Unusable vectors (see :func:`usable_vectors`) link with nothing.
-
-    Equal vectors are compared once.  Linked directions are at most
-    sqrt(2 - 2 threshold) apart, so after cutting the first principal axis
-    into slabs of that width a vector only meets its own slab and the next.
+def near_pairs(unique: DataFrame, threshold: float) -> DataFrame:
+    """Links among different vectors of one length: ``a, b, n``.
+
+    A row with ``a = b`` adds ``n`` to the number of vectors linked to it;
+    the others have ``n`` 0 and join what is linked, though not pair by pair.
+    Linked directions are at most sqrt(2 - 2 threshold) apart, so after cutting
+    the first principal axis into slabs of that width a vector only meets its
+    own slab and the next.
     """
-    prepare(vectors)
-    usable = usable_vectors(vectors)
-    unique = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
-    count = unique.count()
-    if not count:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    axes = principal_axes(unique, count)
+    axes = principal_axes(unique, unique.count())
     width = float(np.sqrt(2 - 2 * threshold)) + 1e-6
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     axis = F.array(*map(F.lit, axes[:, 0].tolist()))
@@ -126,7 +116,26 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
                     pa.array(np.concatenate([ids[linked], ids[high]])),
                     pa.array(np.concatenate([links[linked], np.zeros(len(low))]).astype(np.int64))], names=["a", "b", "n"])
 
-    found = pairs.join(tiles, ["slab", "tile"]).select("own", "rows", "same").mapInArrow(run, "a long, b long, n long").checkpoint()
+    return pairs.join(tiles, ["slab", "tile"]).select("own", "rows", "same").mapInArrow(run, "a long, b long, n long")
+
+
+def embedding_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Links and near-duplicate class of every vector: ``(vec_id, n_links, component_id, kept)``.
+
+    Two vectors link if their cosine, in double precision, is ``threshold`` or
+    more.  ``n_links`` counts the other vectors linked directly,
+    ``component_id`` is the smallest ``vec_id`` reachable, ``kept`` marks that
+    vector.  Unusable vectors (see :func:`usable_vectors`) link with nothing,
+    others only with vectors of their own length.  Equal vectors are compared once.
+    """
+    prepare(vectors)
+    usable = usable_vectors(vectors)
+    unique = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
+    lengths = [r[0] for r in unique.select(F.size("embedding")).distinct().collect()]
+    found = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
+    for length in lengths:
+        found = found.unionByName(near_pairs(unique.filter(F.size("embedding") == length), threshold))
+    found = found.checkpoint()
     classes = connected_components(found)
     links = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("links"))
     described = (unique.join(links, "vec_id", "left").join(classes.withColumnRenamed("id", "vec_id"), "vec_id", "left")

@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folhaflow.llm.common import prepare, table
-from folhaflow.llm.vectors import matrix, usable_vectors
+from folhaflow.llm.vectors import block_counts, looked_up, matrix, usable_vectors
 
 #: Vectors in a block of the index, and queries that search it together.
 INDEX_BLOCK, QUERY_BLOCK = 8192, 1024
@@ -35,9 +36,11 @@ def index_vectors(vectors: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                codes, norms, fits = one_bit_codes(matrix(batch.column(1)))
-                yield pa.record_batch([*batch.columns, pa.array([c.tobytes() for c in codes], pa.binary()),
+            sizes = pc.list_value_length(batch.column(1))
+            for size in sizes.unique():
+                part = batch.filter(pc.equal(sizes, size))
+                codes, norms, fits = one_bit_codes(matrix(part.column(1)))
+                yield pa.record_batch([*part.columns, pa.array([c.tobytes() for c in codes], pa.binary()),
                                        pa.array(norms), pa.array(fits)],
                                       names=["vec_id", "embedding", "code", "norm", "fit"])
 
@@ -73,21 +76,22 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, sure: f
 
     Both tables have ``vec_id`` and ``embedding``.  Returns ``query_id, rank,
     vec_id, score``, nearest first, ties to the smaller ``vec_id``; fewer rows
-    than ``k`` give them all.  Unusable vectors take no part.  Every row is
-    indexed; blocks of queries meet blocks of the index, so no task holds more
+    than ``k`` give them all.  Unusable vectors take no part; vectors are compared
+    with those of their own length.  Every row is indexed; blocks of queries meet blocks of the index, so no task holds more
     than one of each, and each pair of blocks returns ``k`` rows a query.
     """
     prepare(vectors)
     rows = usable_vectors(vectors)
-    blocks = max(1, -(-rows.count() // INDEX_BLOCK))
     asked = usable_vectors(queries)
-    groups = max(1, -(-asked.count() // QUERY_BLOCK))
-    place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
-    index = index_vectors(rows).groupBy(place(blocks).alias("block")).agg(
+    blocks, groups = block_counts(rows, "embedding", INDEX_BLOCK), block_counts(asked, "embedding", QUERY_BLOCK)
+    size = F.size("embedding").alias("size")
+    place = lambda counts: F.pmod(F.xxhash64("vec_id"), looked_up(counts, F.size("embedding")))
+    index = index_vectors(rows).groupBy(size, place(blocks).alias("block")).agg(
         F.collect_list(F.struct("vec_id", "embedding", "code", "norm", "fit")).alias("rows"))
-    packed = asked.groupBy(place(groups).alias("group")).agg(
+    packed = asked.groupBy(size, place(groups).alias("group")).agg(
         F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    pairs = packed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    every = F.transform(F.sequence(F.lit(1).cast("long"), looked_up(blocks, F.col("size"))), lambda b: b - 1)
+    pairs = packed.withColumn("block", F.explode(every))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +108,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, sure: f
                                        pa.array(np.concatenate([f[2] for f in found]))],
                                       names=["query_id", "vec_id", "score"])
 
-    found = pairs.join(index, "block").select("queries", "rows").mapInArrow(run, "query_id long, vec_id long, score double")
+    found = pairs.join(index, ["size", "block"]).select("queries", "rows").mapInArrow(run, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from folhaflow.llm.byte_pairs import ByteEncoder
 from folhaflow.llm.common import prepare, table, tokenizer_file
 
-#: How byte-pair rank files of this kind split a text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 def token_lengths(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     """Add ``n_tokens``: the encoded length of each whole text (null or empty: 0).
@@ -24,12 +21,9 @@ def token_lengths(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFram
     shared = prepare(docs).sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, shared.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+        encoder = ByteEncoder(shared.value)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column(0)]
+            lengths = [len(encoder.encode(t.as_py() or "")) for t in batch.column(0)]
             yield pa.record_batch([pa.array(lengths, pa.int64())], names=["n_tokens"])
 
     return docs.select(text).mapInArrow(encode, "n_tokens long")

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from folhaflow.llm import language, language_model, mixing, pieces, repeats, simhash, token_counts
+from folhaflow.llm import byte_pairs, language, language_model, mixing, pieces, repeats, simhash, token_counts
 from folhaflow.llm.common import held_out, tokenizer_file
 from folhaflow.llm.components import connected_components
 
@@ -151,7 +151,7 @@ def test_token_histogram_sums(docs):
 
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("t", pat_str=token_counts.PATTERN, mergeable_ranks=merges, special_tokens={})
+    encoding = tiktoken.Encoding("t", pat_str=byte_pairs.PATTERN, mergeable_ranks=merges, special_tokens={})
     sizes = [len(encoding.encode_ordinary(r["text"] or "")) for r in docs.collect()]
     rows = token_counts.length_histogram(token_counts.token_lengths(docs, ranks)).collect()
     assert sorted(r["n_tokens"] for r in rows) == sorted(set(sizes))
@@ -162,6 +162,13 @@ def test_token_histogram_sums(docs):
         assert r["quantile"] == pytest.approx(sum(s <= n for s in sizes) / len(sizes))
 
 
+def test_very_long_white_space_is_counted(spark):
+    docs = spark.createDataFrame([(" " * 1_500_000 + "x",), ("\n" * 1_200_000,)], "text string")
+    lengths = token_counts.token_lengths(docs, tokenizer_file("byte_bpe_50k.tiktoken")).collect()
+    # A space is a token, two line breaks are one.
+    assert sorted(r[0] for r in lengths) == [600_000, 1_500_000]
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randint(0, 30), s) for i, s in enumerate(["a"] * 900 + ["b"] * 30 + [None] * 200 + ["c"] * 100)]

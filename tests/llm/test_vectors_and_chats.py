@@ -52,6 +52,17 @@ def test_embedding_links_are_complete(vectors, monkeypatch):
     assert got == {**want, **{i: (0, i, True) for i, _ in ODD}}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.1]), (4, [0.0, 1.0]), (5, [1.0]), (6, [-2.0]), (7, [3.0])]
+    rows += [(10 + i, [1.0, float(i), 0.0]) for i in range(9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(2)
+    links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_links.embedding_groups(table).collect()}
+    assert [links[i] for i in range(1, 8)] == [(2, 1), (2, 1), (2, 1), (0, 4), (1, 5), (0, 6), (1, 5)]
+    found = neighbours.nearest_vectors(table.filter("vec_id < 6"), table, k=2).collect()
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in found} == {
+        (1, 1): 2, (1, 2): 3, (2, 1): 1, (2, 2): 3, (3, 1): 1, (3, 2): 2, (4, 1): 3, (4, 2): 1, (5, 1): 7, (5, 2): 6}
+
+
 def test_empty_vector_tables(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_vectors(none, none).count() == embedding_links.embedding_groups(none).count() == 0
