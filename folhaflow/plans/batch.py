@@ -92,8 +92,7 @@ def run_report_batch(spark: SparkSession, data_dir: str, out_dir: str, mapping_i
     )
     archives = os.path.join(out_dir, "archives")
     validated, rows, manifest = export_plan(spark, data_dir, requests, sheet_rows=sheet_rows)
-    RN.write_archives(RN.export_lines(rows, manifest), P.archive_names(validated), archives).write.mode(
-        "overwrite").parquet(os.path.join(out_dir, "archive_index"))
+    _land(written_archives(rows, manifest, P.archive_names(validated), archives), os.path.join(out_dir, "archive_index"))
     return ReportBatchOutput(*(os.path.join(out_dir, n) for n in names), archives=archives)
 
 
@@ -110,15 +109,21 @@ def export_plan(spark: SparkSession, data_dir: str, requests: DataFrame | None =
     return validated, X.export_rows(req_records), manifest
 
 
+def written_archives(rows: DataFrame, manifest: DataFrame, names: DataFrame, out_dir: str, max_lines: int = C.MAX_SHEET_ROWS) -> DataFrame:
+    """Write the archives of all requests below ``out_dir``; one row per request with something to write."""
+    written = RN.write_archives(RN.export_lines(rows, manifest, names, max_lines), out_dir)
+    place = F.concat_ws("/", "folder", "archive_name").alias("archive")
+    return names.select("request_id", "report_id", "archive_name", place).join(written, "archive").drop("archive")
+
+
 def run_export_batch(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write one archive per valid request that has something to export.
+    """Write one archive per valid request that has something to export, once; returns what was written.
 
     Contracts too long for one sheet are left out of their archive and
     listed by ``oversize_contracts``.
     """
     validated, rows, manifest = export_plan(spark, data_dir)
-    lines = RN.export_lines(rows, manifest)
-    return RN.write_archives(lines, P.archive_names(validated), out_dir)
+    return spark.read.parquet(_land(written_archives(rows, manifest, P.archive_names(validated), out_dir), f"{out_dir}/archive_index"))
 
 
 def run_export(spark: SparkSession, data_dir: str, out_dir: str, max_lines: int = C.MAX_SHEET_ROWS) -> DataFrame:
@@ -141,10 +146,9 @@ def run_export(spark: SparkSession, data_dir: str, out_dir: str, max_lines: int
     usable = validated.join(valid, "mapping_id", "left_semi")
     records = X.request_records(usable, keyed, ctx.mapping_table)
     manifest = spark.read.parquet(_land(X.export_manifest(X.kept_contracts(usable, keyed, ctx.mapping_table)), f"{out_dir}/manifest"))
-    lines = RN.export_lines(X.export_rows(records), manifest, max_lines)
-    _land(RN.write_archives(lines, P.archive_names(validated), f"{out_dir}/archives"), f"{out_dir}/archive_index")
-    outcomes = X.export_outcomes(validated, manifest, valid, ctx.current.select("report_id"),
-                                 ctx.errors, P.archive_names(validated), max_lines)
+    names = P.archive_names(validated)
+    _land(written_archives(X.export_rows(records), manifest, names, f"{out_dir}/archives", max_lines), f"{out_dir}/archive_index")
+    outcomes = X.export_outcomes(validated, manifest, valid, ctx.current.select("report_id"), ctx.errors, names, max_lines)
     return spark.read.parquet(_land(outcomes, f"{out_dir}/outcomes"))
 
 

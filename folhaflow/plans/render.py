@@ -1,10 +1,10 @@
-"""Render export workbooks and archives on the executors.
+"""Write export workbooks and archives, a piece at a time.
 
-The export lines are shuffled once by request; each group (one report's
-records under one request) is rendered to per-contract workbooks in
-contract order and, for archives, packed into one deflated ZIP that the
-task writes under a temporary name and renames, so a retried task never
-leaves a half-written archive behind.  A group never exceeds one report.
+The XML of every sheet line is made by column expressions.  One pass then
+compresses each workbook in a task of its own and hands it on in pieces of a
+few megabytes; a second pass appends the finished workbooks to their archives.
+Neither pass holds more than a batch of lines or a piece of a workbook, however
+long a contract or an archive is.
 """
 
 from __future__ import annotations
@@ -13,84 +13,159 @@ import io
 import os
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from folhaflow import config as C
+from folhaflow.functions.values import TOTAL_TYPE
 from folhaflow.session import checkpoint_dir, ship_package
-from folhaflow.sources.xlsx import write_contract_sheet
-
-WORKBOOK_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("contract", T.StringType()),
-    T.StructField("entry_no", T.IntegerType()),
-    T.StructField("entry_name", T.StringType()),
-    T.StructField("n_bytes", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-])
-
-ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("report_id", T.StringType()),
-    T.StructField("archive_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("n_entries", T.IntegerType()),
-    T.StructField("n_bytes", T.LongType()),
-])
-
-_LINE_COLUMNS = ["request_id", "contract", "line", "is_total", "name", "tax_id", "post", "amount",
-                 "entry_no", "entry_name", "sheet_title", "n_columns"]
-
-
-def export_lines(rows: DataFrame, manifest: DataFrame, max_lines: int = C.MAX_SHEET_ROWS) -> DataFrame:
-    """Export lines joined with their entry's names and layout; oversize entries are left out."""
-    entries = manifest.filter(F.col("n_records") + 2 <= max_lines).select(
+from folhaflow.sources import xlsx
+
+#: Bytes of a workbook handed on at a time.
+PIECE = 4_000_000
+PIECES = "archive string, entry_no int, entry_name string, piece int, content binary"
+
+
+def export_lines(rows: DataFrame, manifest: DataFrame, names: DataFrame, max_lines: int = C.MAX_SHEET_ROWS) -> DataFrame:
+    """Export lines with their workbook's names and layout; entries too long for a sheet are left out.
+
+    ``names`` gives the ``folder`` and ``archive_name`` of each request.
+    """
+    entries = manifest.filter(F.col("n_records") + 2 <= max_lines).join(names, "request_id").select(
         "request_id", "contract", "entry_no", "entry_name", "sheet_title", "n_columns",
-        "report_id", "suffix",
-    )
-    return rows.join(entries, ["request_id", "contract"])
+        F.concat_ws("/", "folder", "archive_name").alias("archive"))
+    return rows.join(entries, ["request_id", "contract"]).withColumn("sheet_no", F.lit(1))
 
 
-def _render_contract(pdf: pd.DataFrame, style) -> tuple[bytes, dict]:
-    pdf = pdf.sort_values("line")
-    body = pdf[~pdf["is_total"]]
-    total = pdf[pdf["is_total"]]["amount"]
-    first = pdf.iloc[0]
-    rows = [
-        (r.name, r.tax_id, r.post, _number(r.amount))
-        for r in body.itertuples(index=False)
-    ]
-    total_value = _number(total.iloc[0]) if len(total) else "0"
-    content = write_contract_sheet(first["sheet_title"], rows, int(first["n_columns"]) == 4, total_value, style)
-    return content, first
+def line_xml() -> Column:
+    """The row element of a sheet line: a record, or the total right of the word TOTAL."""
+    def escaped(text: Column) -> Column:
+        text = F.regexp_replace(text, "[\\x00-\\x08\\x0b\\x0c\\x0e-\\x1f\\ufffe\\uffff]", "")
+        for sign, name in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+            text = F.replace(text, F.lit(sign), F.lit(name))
+        return text
 
+    def text(value: Column, style: int) -> Column:
+        return F.concat(F.lit(f'<c s="{style}" t="inlineStr"><is><t xml:space="preserve">'), F.coalesce(escaped(value), F.lit("")), F.lit("</t></is></c>"))
 
-def _number(value) -> str:
-    text = format(value, "f") if value is not None else "0"
-    if "." in text:
-        text = text.rstrip("0").rstrip(".")
-    return text or "0"
+    def number(style: int) -> Column:
+        # Six decimals, without the zeros at their end.
+        plain = F.regexp_replace(F.coalesce("amount", F.lit(0)).cast(TOTAL_TYPE).cast("string"), r"\.?0*$", "")
+        return F.concat(F.lit(f'<c s="{style}"><v>'), plain, F.lit("</v></c>"))
 
+    shows_post = F.col("n_columns") == 4
+    record = F.concat(text(F.col("name"), xlsx.ST_LEFT), text(F.col("tax_id"), xlsx.ST_TAX_ID),
+                      F.when(shows_post, text(F.col("post"), xlsx.ST_LEFT)).otherwise(""), number(xlsx.ST_AMOUNT))
+    empty = f'<c s="{xlsx.ST_TOTAL_FILL}"/>'
+    total = F.concat(F.when(shows_post, empty * 2).otherwise(empty), text(F.lit("TOTAL"), xlsx.ST_TOTAL_LABEL), number(xlsx.ST_TOTAL_AMOUNT))
+    return F.concat(F.lit('<row r="'), F.col("line").cast("string"), F.lit('">'), F.when(F.col("is_total"), total).otherwise(record), F.lit("</row>"))
 
-def render_workbooks(lines: DataFrame, style: C.ExportStyle | None = None) -> DataFrame:
-    """One styled workbook per ``(request_id, contract)``."""
-    style = style or C.ExportStyle()
 
-    def render(pdf: pd.DataFrame) -> pd.DataFrame:
-        content, first = _render_contract(pdf, style)
-        return pd.DataFrame([{
-            "request_id": int(first["request_id"]), "contract": first["contract"],
-            "entry_no": int(first["entry_no"]), "entry_name": first["entry_name"],
-            "n_bytes": len(content), "content": content,
-        }])
+class _Outbox(io.RawIOBase):
+    """Takes what is written and gives it out again."""
+
+    def __init__(self):
+        self.parts, self.size = [], 0
+
+    def writable(self) -> bool:
+        return True
+
+    def write(self, data) -> int:
+        self.parts.append(bytes(data))
+        self.size += len(data)
+        return len(data)
+
+    def take(self) -> bytes:
+        data = b"".join(self.parts)
+        self.parts, self.size = [], 0
+        return data
+
 
+def _part(name: str) -> zipfile.ZipInfo:
+    # A fixed date: the same lines always give the same bytes.
+    info = zipfile.ZipInfo(name)
+    info.compress_type = zipfile.ZIP_DEFLATED
+    return info
+
+
+def workbook_pieces(lines: DataFrame, style: C.ExportStyle | None = None) -> DataFrame:
+    """The styled workbook of every ``(archive, entry_no)``, in numbered pieces.
+
+    Takes ``archive, entry_no, entry_name, sheet_title, n_columns, sheet_no,
+    line, is_total, name, tax_id, post, amount``.
+    """
+    style = style or C.ExportStyle()
     ship_package(lines.sparkSession)
-    return lines.select(*_LINE_COLUMNS).groupBy("request_id", "contract").applyInPandas(render, WORKBOOK_SCHEMA)
+    place = ["archive", "entry_no", "sheet_no"]
+    ordered = (lines.select(*place, "entry_name", "sheet_title", (F.col("n_columns") == 4).alias("shows_post"), "line", line_xml().alias("xml"))
+               .repartition("archive", "entry_no").sortWithinPartitions(*place, "line").drop("line"))
+
+    def sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[str]]]:
+        """What each run of lines of one sheet has in common, and the lines."""
+        for batch in batches:
+            keys, xml = batch.drop_columns("xml").to_pylist(), batch.column("xml").to_pylist()
+            start = 0
+            for at in range(1, len(xml) + 1):
+                if at == len(xml) or keys[at] != keys[start]:
+                    yield keys[start], xml[start:at]
+                    start = at
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outbox, book, sheet, titles, last, number = _Outbox(), None, None, [], None, 0
+
+        def piece() -> pa.RecordBatch:
+            return pa.record_batch([[last["archive"]], pa.array([last["entry_no"]], pa.int32()), [last["entry_name"]],
+                                    pa.array([number], pa.int32()), pa.array([outbox.take()], pa.binary())],
+                                   names=["archive", "entry_no", "entry_name", "piece", "content"])
+
+        def finish() -> None:
+            sheet.write(xlsx.SHEET_END.encode())
+            sheet.close()
+
+        for key, xml in sheets(batches):
+            same_book = last is not None and (key["archive"], key["entry_no"]) == (last["archive"], last["entry_no"])
+            if last is not None and key != last:
+                finish()
+                if not same_book:
+                    for name, text in xlsx.package_parts(titles, style).items():
+                        book.writestr(_part(name), text)
+                    book.close()
+                    yield piece()
+            if not same_book:
+                book, titles, number = zipfile.ZipFile(outbox, "w"), [], 0
+            if key != last:
+                more = f" ({key['sheet_no']})" if key["sheet_no"] > 1 else ""
+                titles.append(key["sheet_title"][:C.SHEET_TITLE_MAX - len(more)] + more)
+                sheet = book.open(_part(f"xl/worksheets/sheet{len(titles)}.xml"), "w", force_zip64=True)
+                sheet.write(xlsx.sheet_start(key["shows_post"], style).encode())
+            last = key
+            for at in range(0, len(xml), 2000):
+                sheet.write("".join(xml[at:at + 2000]).encode())
+                if outbox.size > PIECE:
+                    yield piece()
+                    number += 1
+        if last is not None:
+            finish()
+            for name, text in xlsx.package_parts(titles, style).items():
+                book.writestr(_part(name), text)
+            book.close()
+            yield piece()
+
+    return ordered.mapInArrow(write, PIECES)
+
+
+def render_workbooks(lines: DataFrame, style: C.ExportStyle | None = None) -> DataFrame:
+    """One styled workbook per ``(archive, entry_no)``, as a whole."""
+    pieces = F.sort_array(F.collect_list(F.struct("piece", "content")))
+    content = F.aggregate(pieces, F.lit(b""), lambda all_, p: F.concat(all_, p["content"]))
+    return workbook_pieces(lines, style).groupBy("archive", "entry_no", "entry_name").agg(content.alias("content")).select(
+        "archive", "entry_no", "entry_name", F.octet_length("content").cast("long").alias("n_bytes"), "content")
 
 
 def local_path(uri: str) -> str:
@@ -101,51 +176,57 @@ def local_path(uri: str) -> str:
     raise ValueError(f"not a path of this machine: {uri!r}")
 
 
-def write_file(target: str, data: bytes) -> None:
-    """Write a whole file to a path or URI (file, s3, gs, hdfs, ...): first under another name, then moved."""
+@contextmanager
+def new_file(target: str):
+    """A stream to a path or URI (file, s3, gs, hdfs, ...); the file appears under its name once it is complete."""
     store, path = FileSystem.from_uri(target) if "://" in target or target.startswith("file:") else (LocalFileSystem(), target)
     folder = path.rpartition("/")[0]
     store.create_dir(folder, recursive=True)
     part = f"{folder}/.{uuid.uuid4().hex}.part"
     with store.open_output_stream(part) as stream:
-        stream.write(data)
+        yield stream
     store.move(part, path)
 
 
-def write_archives(lines: DataFrame, archive_names: DataFrame, out_dir: str,
-                   style: C.ExportStyle | None = None) -> DataFrame:
-    """Write one ZIP per request to ``<out_dir>/<report_id>/<request_id>/<archive_name>``.
+def write_archives(lines: DataFrame, out_dir: str, style: C.ExportStyle | None = None) -> DataFrame:
+    """Write one ZIP per ``archive`` (a path below ``out_dir``) with its workbooks in entry order.
 
-    Archives live in their report's folder; the request level below it
-    keeps two requests of the same report and month from overwriting each
-    other.  Returns one row per written archive.  Each task writes to a
-    unique temporary name in the target folder and renames it into place.
+    Returns ``archive, path, n_entries, n_bytes`` of every written archive.  A
+    retried task writes the same file again.
     """
-    style = style or C.ExportStyle()
-    folder_of = (lambda r: f"{out_dir.rstrip('/')}/{r['report_id']}/{int(r['request_id'])}")
-    names = archive_names.select("request_id", "archive_name")
-    grouped = lines.join(names, "request_id").select(*_LINE_COLUMNS, "report_id", "archive_name")
-
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        buf = io.BytesIO()
-        entries = pdf[["entry_no", "contract"]].drop_duplicates().sort_values("entry_no")
-        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-            for contract in entries["contract"]:
-                part = pdf[pdf["contract"] == contract]
-                content, meta = _render_contract(part, style)
-                zf.writestr(meta["entry_name"], content)
-        data = buf.getvalue()
-        final = f"{folder_of(first)}/{first['archive_name']}"
-        write_file(final, data)
-        return pd.DataFrame([{
-            "request_id": int(first["request_id"]), "report_id": first["report_id"],
-            "archive_name": first["archive_name"], "path": final,
-            "n_entries": int(len(entries)), "n_bytes": len(data),
-        }])
-
-    ship_package(lines.sparkSession)
-    return grouped.groupBy("request_id").applyInPandas(pack, ARCHIVE_SCHEMA)
+    pieces = workbook_pieces(lines, style).repartition("archive").sortWithinPartitions("archive", "entry_no", "piece")
+
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[tuple[str, int, bytes]]]]:
+        rows = ((r.column("archive")[0].as_py(), r.column("entry_name")[0].as_py(), r.column("piece")[0].as_py(), r.column("content")[0].as_py())
+                for batch in batches for r in (batch.slice(i, 1) for i in range(batch.num_rows)))
+        waiting = next(rows, None)
+        while waiting:
+            name = waiting[0]
+
+            def own() -> Iterator[tuple[str, int, bytes]]:
+                nonlocal waiting
+                while waiting and waiting[0] == name:
+                    yield waiting[1:]
+                    waiting = next(rows, None)
+
+            yield name, own()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, parts in archives(batches):
+            path, entry, entries = f"{out_dir.rstrip('/')}/{name}", None, 0
+            with new_file(path) as stream:
+                with zipfile.ZipFile(stream, "w") as archive:
+                    for entry_name, piece, content in parts:
+                        if piece == 0:
+                            if entry:
+                                entry.close()
+                            entry, entries = archive.open(_part(entry_name), "w", force_zip64=True), entries + 1
+                        entry.write(content)
+                    entry.close()
+                size = stream.tell()
+            yield pa.record_batch([[name], [path], pa.array([entries], pa.int32()), [size]], names=["archive", "path", "n_entries", "n_bytes"])
+
+    return pieces.mapInArrow(pack, "archive string, path string, n_entries int, n_bytes long")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

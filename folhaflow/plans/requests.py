@@ -70,11 +70,11 @@ def validate_requests(requests: DataFrame, known_reports: DataFrame, known_mappi
 
 
 def archive_names(validated: DataFrame) -> DataFrame:
-    """Archive name and folder of every valid request."""
+    """Archive name and folder of every valid request; no two requests share a folder."""
     ok = validated.filter(F.col("status") == STATUS_OK)
     return ok.select(
         "request_id", "report_id", archive_name(F.col("suffix")).alias("archive_name"),
-        F.col("report_id").alias("folder"),
+        F.concat_ws("/", "report_id", F.col("request_id").cast("string")).alias("folder"),
     )
 
 
@@ -127,6 +127,6 @@ WITH v AS (""" + REQUEST_VALIDATION_SQL + """)
 SELECT request_id, report_id,
        'RELATORIO VA POR CONTRATO ' || lpad(CAST(ref_month AS VARCHAR), 2, '0') || '-'
        || lpad(CAST(ref_year AS VARCHAR), 4, '0') || '.zip' AS archive_name,
-       report_id AS folder
+       report_id || '/' || request_id AS folder
 FROM v WHERE status = 'OK'
 """

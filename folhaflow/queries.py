@@ -499,8 +499,8 @@ def workbook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One styled workbook per kept contract of each valid request."""
-    _, rows, manifest = B.export_plan(spark, data_dir)
-    return RN.render_workbooks(RN.export_lines(rows, manifest))
+    validated, rows, manifest = B.export_plan(spark, data_dir)
+    return RN.render_workbooks(RN.export_lines(rows, manifest, P.archive_names(validated)))
 
 
 def export_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -592,5 +592,5 @@ def next_mapping_draft(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_archive_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all archives, open every workbook in them and compare it with the manifest."""
     folder = RN.run_folder(spark, "archive-contents")
-    B.run_export_batch(spark, data_dir, f"{folder}/archives").write.parquet(f"{folder}/index")
+    B.run_export_batch(spark, data_dir, folder)
     return RB.compare_entries(RB.archive_entries(spark, folder), export_manifest(spark, data_dir))

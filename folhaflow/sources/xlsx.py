@@ -1,9 +1,8 @@
 """Office Open XML workbook codec used inside Spark tasks.
 
 Values only: the reader turns one workbook's bytes into sheet rows of cell
-text; the writer renders one per-contract sheet.  Both work on one file at
-a time and are called from ``mapInPandas`` / ``applyInPandas`` jobs, so a
-batch of workbooks is decoded in parallel across executors.
+text; the writer gives the fixed parts of a per-contract workbook.  Both are
+called from jobs that work on many files in parallel across executors.
 """
 
 from __future__ import annotations
@@ -196,29 +195,7 @@ def _cell_text(c, shared: list[str], date_styles: set[int]) -> str | None:
 
 # ---- writer -------------------------------------------------------------------------
 
-_CONTENT_TYPES = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-    '<Default Extension="xml" ContentType="application/xml"/>'
-    '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-    '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-    '<Override PartName="/xl/styles.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
-    "</Types>"
-)
-_ROOT_RELS = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/>'
-    "</Relationships>"
-)
-_WB_RELS = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
-    '<Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" Target="styles.xml"/>'
-    "</Relationships>"
-)
+XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
 
 # Cell style indexes in the styles part written below.
 ST_HEADER, ST_LEFT, ST_TAX_ID, ST_AMOUNT, ST_TOTAL_FILL, ST_TOTAL_LABEL, ST_TOTAL_AMOUNT = range(1, 8)
@@ -257,77 +234,42 @@ def _styles(style) -> str:
     )
 
 
-def _col(i: int) -> str:
-    return "ABCDEFGHIJKLMNOPQRSTUVWXYZ"[i]
-
-
 def _xml(text: str) -> str:
     """Text for XML: control characters that it cannot hold are dropped."""
     return escape(_NOT_XML.sub("", text), {'"': "&quot;"})
 
 
-def _str_cell(ref: str, text: str, style: int) -> str:
+def sheet_start(shows_post: bool, style) -> str:
+    """A worksheet up to the end of its header row; the top row stays in view."""
+    columns = [("NOME", style.name_width), ("CPF", style.tax_id_width), ("POSTO", style.post_width), ("VALOR", style.amount_width)]
+    columns = [c for c in columns if shows_post or c[0] != "POSTO"]
+    widths = "".join(f'<col min="{i}" max="{i}" width="{w}" customWidth="1"/>' for i, (_, w) in enumerate(columns, 1))
+    header = "".join(f'<c s="{ST_HEADER}" t="inlineStr"><is><t>{label}</t></is></c>' for label, _ in columns)
     return (
-        f'<c r="{ref}" s="{style}" t="inlineStr"><is><t xml:space="preserve">{_xml(text)}</t></is></c>'
-    )
-
-
-def _num_cell(ref: str, value, style: int) -> str:
-    return f'<c r="{ref}" s="{style}"><v>{value}</v></c>'
-
-
-def write_contract_sheet(sheet_title: str, rows, shows_post: bool, total, style) -> bytes:
-    """Render one per-contract workbook.
-
-    ``rows``: ``(name, tax_id, post, amount)`` in sheet order.  Text is always
-    written as text (never as a formula); the total is a value.
-    """
-    headers = ["NOME", "CPF", "POSTO", "VALOR"] if shows_post else ["NOME", "CPF", "VALOR"]
-    n_cols = len(headers)
-    amount_col = n_cols - 1
-    out = []
-    out.append('<row r="1">' + "".join(_str_cell(f"{_col(i)}1", h, ST_HEADER) for i, h in enumerate(headers)) + "</row>")
-    line = 1
-    for name, tax, post, amount in rows:
-        line += 1
-        cells = [_str_cell(f"A{line}", name or "", ST_LEFT), _str_cell(f"B{line}", tax or "", ST_TAX_ID)]
-        if shows_post:
-            cells.append(_str_cell(f"C{line}", post or "", ST_LEFT))
-        cells.append(_num_cell(f"{_col(amount_col)}{line}", amount, ST_AMOUNT))
-        out.append(f'<row r="{line}">' + "".join(cells) + "</row>")
-    line += 1
-    total_cells = []
-    for i in range(n_cols):
-        ref = f"{_col(i)}{line}"
-        if i == amount_col - 1:
-            total_cells.append(_str_cell(ref, "TOTAL", ST_TOTAL_LABEL))
-        elif i == amount_col:
-            total_cells.append(_num_cell(ref, total, ST_TOTAL_AMOUNT))
-        else:
-            total_cells.append(f'<c r="{ref}" s="{ST_TOTAL_FILL}"/>')
-    out.append(f'<row r="{line}">' + "".join(total_cells) + "</row>")
-    widths = [style.name_width, style.tax_id_width] + ([style.post_width] if shows_post else []) + [style.amount_width]
-    cols = "".join(
-        f'<col min="{i + 1}" max="{i + 1}" width="{w}" customWidth="1"/>' for i, w in enumerate(widths)
-    )
-    sheet = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-        '<sheetViews><sheetView workbookViewId="0"><pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/></sheetView></sheetViews>'
-        f"<cols>{cols}</cols><sheetData>{''.join(out)}</sheetData></worksheet>"
-    )
-    workbook = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
-        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-        f'<sheets><sheet name="{_xml(sheet_title)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
-    )
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        zf.writestr("_rels/.rels", _ROOT_RELS)
-        zf.writestr("xl/workbook.xml", workbook)
-        zf.writestr("xl/_rels/workbook.xml.rels", _WB_RELS)
-        zf.writestr("xl/styles.xml", _styles(style))
-        zf.writestr("xl/worksheets/sheet1.xml", sheet)
-    return buf.getvalue()
+        f'{XML}<worksheet xmlns="{MAIN[1:-1]}"><sheetViews><sheetView workbookViewId="0">'
+        '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/></sheetView></sheetViews>'
+        f'<cols>{widths}</cols><sheetData><row r="1">{header}</row>')
+
+
+SHEET_END = "</sheetData></worksheet>"
+
+
+def package_parts(titles: list[str], style) -> dict[str, str]:
+    """All parts of a workbook but its sheets, which are ``xl/worksheets/sheet1.xml`` and so on."""
+    office, package = REL[1:-1], "http://schemas.openxmlformats.org/package/2006"
+    kind = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+    numbers = range(1, len(titles) + 1)
+    types = [("workbook", "sheet.main"), ("styles", "styles"), *((f"worksheets/sheet{i}", "worksheet") for i in numbers)]
+    targets = [*((f"rId{i}", "worksheet", f"worksheets/sheet{i}.xml") for i in numbers), ("styles", "styles", "styles.xml")]
+    relation = lambda name, type_, target: f'<Relationship Id="{name}" Type="{office}/{type_}" Target="{target}"/>'
+    relations = lambda items: f'{XML}<Relationships xmlns="{PKG_REL[1:-1]}">{"".join(relation(*i) for i in items)}</Relationships>'
+    sheets = "".join(f'<sheet name="{_xml(t)}" sheetId="{i}" r:id="rId{i}"/>' for i, t in enumerate(titles, 1))
+    return {
+        "[Content_Types].xml": f'{XML}<Types xmlns="{package}/content-types">'
+                               '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+                               + "".join(f'<Override PartName="/xl/{part}.xml" ContentType="{kind}.{t}+xml"/>' for part, t in types) + "</Types>",
+        "_rels/.rels": relations([("rId1", "officeDocument", "xl/workbook.xml")]),
+        "xl/workbook.xml": f'{XML}<workbook xmlns="{MAIN[1:-1]}" xmlns:r="{office}"><sheets>{sheets}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": relations(targets),
+        "xl/styles.xml": _styles(style),
+    }

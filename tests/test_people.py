@@ -46,6 +46,15 @@ def test_entry_names_differ_in_every_archive(spark):
     assert names == {"A": "A", "A (2)": "A (2)", "a": "a (3)", "a (2)": "a (2) (2)", "b": "b"}
 
 
+def test_thousands_of_contracts_are_numbered(spark):
+    # Made-up contracts: 3,000 names that only differ in the signs a file name lacks, and as many distinct ones.
+    rows = [(1, "R", "07-2026", c, 1, Decimal(1)) for i in range(3000) for c in (f"C{i}", "X" + "/" * (i + 1))]
+    df = spark.createDataFrame(rows, "request_id long, report_id string, suffix string, contract string, n_records long, total_amount decimal(38,6)")
+    manifest = {r.contract: (r.entry_name.split("      ")[0], r.n_same) for r in export_manifest(df).collect()}
+    assert manifest["C7"] == ("C7", 1) and manifest["X/"] == ("X_", 3000) and manifest["X" + "/" * 3000] == ("X_ (3000)", 3000)
+    assert len({name.lower() for name, _ in manifest.values()}) == 6000
+
+
 def test_median_band_on_a_large_group(spark):
     # Made-up amounts: one large contract with many repeated values and a small one.
     df = spark.range(200_000).select(

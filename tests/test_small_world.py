@@ -72,7 +72,7 @@ def test_every_request_and_contract_has_an_outcome(spark, world):
     archive = "/RELATORIO VA POR CONTRATO 07-2026.zip"
     got = {(r.request_id, r.contract): (r.outcome, r.n_records, r.archive) for r in Q.export_run(spark, world, max_lines=3).collect()}
     assert got == {
-        (101, "ALFA"): ("TOO_MANY_ROWS", 2, None), (101, "alfa"): ("EXPORTED", 1, "R1" + archive), (102, "ALFA"): ("EXPORTED", 1, "R2" + archive),
+        (101, "ALFA"): ("TOO_MANY_ROWS", 2, None), (101, "alfa"): ("EXPORTED", 1, "R1/101" + archive), (102, "ALFA"): ("EXPORTED", 1, "R2/102" + archive),
         (103, None): ("BAD_HEADER", 0, None), (104, None): ("UNKNOWN_REPORT", 0, None), (105, None): ("BAD_MAPPING", 0, None)}
 
 
@@ -86,7 +86,8 @@ def test_archives_hold_the_workbooks(spark, world):
 
 
 def test_archives_go_to_a_uri(tmp_path):
-    RN.write_file(f"file://{tmp_path}/new/a.zip", b"x")
+    with RN.new_file(f"file://{tmp_path}/new/a.zip") as stream:
+        stream.write(b"x")
     assert (tmp_path / "new/a.zip").read_bytes() == b"x" and len(list((tmp_path / "new").iterdir())) == 1
 
 
