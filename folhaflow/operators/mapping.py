@@ -18,21 +18,16 @@ from folhaflow import config as C
 from folhaflow.functions.text import match_key, null_tokens, ustrip
 
 
-
-def _header_position(cells_with_pos: DataFrame, label: str, group: str) -> DataFrame:
-    """Position of the header cell matching ``label`` per ``group``.
+def _header_position(cells: Column, label: str) -> Column:
+    """Position of the header cell that reads ``label``, ignoring case and padding; NULL when absent.
 
     A spreadsheet reader renames a repeated identical header (``X``, ``X.1``),
     so only the first occurrence of each exact text can match; among the
     matches that differ only in case or padding, the rightmost wins.
     """
-    first = Window.partitionBy(group, "cell")
-    return (
-        cells_with_pos.withColumn("_first", F.col("pos") == F.min("pos").over(first))
-        .filter(F.col("_first") & (F.lower(ustrip(F.col("cell"))) == label))
-        .groupBy(group)
-        .agg(F.max("pos").cast("int").alias("pos"))
-    )
+    places = F.transform(cells, lambda cell, i: F.when(
+        (F.lower(ustrip(cell)) == label) & (F.array_position(cells, cell) == i + 1), i))
+    return F.array_max(places).cast("int")
 
 
 def mapping_headers(rows: DataFrame, group: str = "mapping_id") -> DataFrame:
@@ -40,17 +35,10 @@ def mapping_headers(rows: DataFrame, group: str = "mapping_id") -> DataFrame:
 
     Columns: ``<group>, name_pos, contract_pos, valid``.
     """
-    header = rows.filter(F.col("row_idx") == 0).select(
-        group, F.posexplode_outer("cells").alias("pos", "cell")
-    )
-    header = header.filter(F.col("cell").isNotNull())
-    groups = rows.select(group).distinct()
-    name = _header_position(header, C.MAPPING_NAME_LABEL, group).withColumnRenamed("pos", "name_pos")
-    contract = _header_position(header, C.MAPPING_CONTRACT_LABEL, group).withColumnRenamed(
-        "pos", "contract_pos"
-    )
-    out = groups.join(name, group, "left").join(contract, group, "left")
-    return out.withColumn("valid", F.col("name_pos").isNotNull() & F.col("contract_pos").isNotNull())
+    header = rows.groupBy(group).agg(F.max(F.when(F.col("row_idx") == 0, F.col("cells"))).alias("cells"))
+    return header.select(group, _header_position(F.col("cells"), C.MAPPING_NAME_LABEL).alias("name_pos"),
+                         _header_position(F.col("cells"), C.MAPPING_CONTRACT_LABEL).alias("contract_pos")).withColumn(
+        "valid", F.col("name_pos").isNotNull() & F.col("contract_pos").isNotNull())
 
 
 def mapping_entries(rows: DataFrame, group: str = "mapping_id") -> DataFrame:
@@ -61,9 +49,8 @@ def mapping_entries(rows: DataFrame, group: str = "mapping_id") -> DataFrame:
     (post and contract stripped, case kept).
     """
     # Rows equal in (version, row_idx) are identical copies: a hash distinct is exact.
-    rows = rows.select(group, "row_idx", "cells").distinct()
     heads = mapping_headers(rows, group).filter("valid")
-    data = rows.filter(F.col("row_idx") > 0).join(heads, group)
+    data = rows.filter(F.col("row_idx") > 0).select(group, "row_idx", "cells").distinct().join(heads, group)
     cells = null_tokens(F.col("cells"))
     name = F.get(cells, F.col("name_pos"))
     contract = F.get(cells, F.col("contract_pos"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folhaflow import config as C
@@ -69,51 +69,37 @@ def identity_groups(records: DataFrame) -> DataFrame:
     )
 
 
-def _deletions(df: DataFrame, col: str) -> DataFrame:
-    """Every string obtained from ``col`` by deleting one character (and the string itself)."""
-    s = F.col(col)
-    pos = F.explode(F.sequence(F.lit(1), F.greatest(F.char_length(s), F.lit(1)))).alias("_p")
-    one = df.select("*", pos).select(
-        *[c for c in df.columns if c != col],
-        F.concat(F.substring(s, 1, F.col("_p") - 1), F.expr(f"substring(`{col}`, _p + 1)")).alias(col),
-    )
-    return df.unionByName(one).distinct()
-
-
-def deletion_neighbourhood(keys: DataFrame, key_col: str, depth: int) -> DataFrame:
-    """``key_col, variant``: all strings reachable from each key by up to ``depth`` deletions."""
-    cur = keys.select(key_col, F.col(key_col).alias("variant"))
-    for _ in range(depth):
-        cur = _deletions(cur, "variant")
-    return cur
+def _segments(length: Column) -> Column:
+    """The four segments of a key of ``length`` characters: ``no, start`` (from 0) and ``size``."""
+    edge = lambda i: F.floor(length * i / 4).cast("int")
+    return F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.struct(i.alias("no"), edge(i).alias("start"), (edge(i + 1) - edge(i)).alias("size")))
 
 
 def nearest_keys(unmapped_keys: DataFrame, mapped: DataFrame, max_distance: int = 3) -> DataFrame:
     """For each unmapped key, the mapped key with the smallest edit distance (ties: smallest key).
 
-    Candidates are exact: two strings within edit distance ``k`` share a
-    string reachable from each by at most ``k`` deletions, so joining the
-    deletion neighbourhoods finds every pair within ``k`` and no other
-    pairs need to be compared.  Distances are then computed with
-    ``levenshtein``.
+    ``max_distance`` is 3 at most.  Up to three edits leave one of a mapped key's
+    four segments whole, moved by no more than the edits before it.  So mapped
+    keys are stored by their segments, unmapped ones look up their own text
+    around each segment's place, and only pairs that share one are compared.
 
     ``unmapped_keys``: ``post_key, n_records``; ``mapped``: ``post_key, contract``.
     """
-    a = deletion_neighbourhood(unmapped_keys.select("post_key"), "post_key", max_distance)
-    b = deletion_neighbourhood(
-        mapped.select(F.col("post_key").alias("nearest_key")), "nearest_key", max_distance
-    )
-    pairs = a.join(b, "variant").select("post_key", "nearest_key").distinct()
-    dist = F.levenshtein("post_key", "nearest_key")
-    scored = pairs.select("post_key", "nearest_key", dist.alias("distance")).filter(
-        F.col("distance") <= max_distance
-    )
-    best = scored.groupBy("post_key").agg(F.min(F.struct("distance", "nearest_key")).alias("b"))
-    out = best.select("post_key", F.col("b.nearest_key").alias("nearest_key"), F.col("b.distance").cast("int").alias("distance"))
-    out = out.join(mapped.select(F.col("post_key").alias("nearest_key"), "contract"), "nearest_key")
-    return out.join(unmapped_keys, "post_key").select(
-        "post_key", "nearest_key", "distance", "contract", "n_records"
-    )
+    length = F.char_length("post_key")
+    stored = mapped.select(F.col("post_key").alias("nearest_key"), length.alias("length"), F.explode(_segments(length)).alias("s"))
+    stored = stored.select("nearest_key", "length", "s.no", F.expr("substring(nearest_key, s.start + 1, s.size)").alias("text"))
+    around = F.sequence(F.lit(-max_distance), F.lit(max_distance))
+    looked = unmapped_keys.select("post_key", length.alias("own"), F.explode(around).alias("longer")).withColumn("length", F.col("own") + F.col("longer"))
+    looked = looked.filter("length > 0").select("*", F.explode(_segments(F.col("length"))).alias("s")).select("*", F.explode(around).alias("moved"))
+    start = F.col("s.start") - F.col("moved")
+    looked = looked.filter((F.abs("moved") + F.abs(F.col("longer") - F.col("moved")) <= max_distance)
+                           & (start >= 0) & (start + F.col("s.size") <= F.col("own")))
+    looked = looked.select("post_key", "length", "s.no", F.expr("substring(post_key, s.start - moved + 1, s.size)").alias("text"))
+    pairs = looked.join(stored, ["length", "no", "text"]).select("post_key", "nearest_key").distinct()
+    scored = pairs.withColumn("distance", F.levenshtein("post_key", "nearest_key", max_distance)).filter("distance >= 0")
+    best = scored.groupBy("post_key").agg(F.min(F.struct("distance", "nearest_key")).alias("b")).select("post_key", "b.*")
+    return best.join(mapped.select(F.col("post_key").alias("nearest_key"), "contract"), "nearest_key").join(unmapped_keys, "post_key").select(
+        "post_key", "nearest_key", "distance", "contract", "n_records")
 
 
 def approx_distinct_people(assigned_with_month: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
@@ -151,15 +137,38 @@ def approx_amount_quantiles(assigned: DataFrame, accuracy: int = 10000) -> DataF
         "contract", F.element_at(F.lit(qs), F.col("i") + 1).alias("q"), F.col("amount").cast("decimal(28,6)").alias("amount"))
 
 
-def frequent_unmapped_posts(assigned: DataFrame, threshold: float = 0.0075) -> DataFrame:
-    """Unmapped post keys carrying at least ``threshold`` of the unmapped records.
+def frequent_unmapped_posts(assigned: DataFrame, threshold: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Unmapped post keys carrying about ``threshold`` of the unmapped records or more, with estimated counts.
 
-    Counts per key are combined map-side, so only one partial count per key
-    and partition crosses the shuffle; keys above the threshold (between the
-    0.5% and 1% bounds) are reported with their count.
+    Each task keeps a frequent-items sketch of ``tracked`` keys at most, and only
+    the sketches are merged, so rare keys are never counted one by one.  A
+    count is off by less than four records in ``tracked``.
     """
     unmapped = assigned.filter(F.col("contract") == F.lit(C.UNMAPPED))
-    counts = unmapped.groupBy("post_key").agg(F.count("*").alias("est_records"))
-    total = unmapped.agg(F.count("*").alias("n")).select(F.lit(1).alias("_one"), "n")
-    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return joined.filter(F.col("est_records") >= F.col("n") * threshold).select("post_key", "est_records")
+    most = int(1 / threshold) + 1
+    found = unmapped.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(post_key, {2 * most}, {tracked})").alias("top"))
+    return found.select("n", F.inline("top").alias("post_key", "est_records")).filter(F.col("est_records") >= F.col("n") * threshold).select(
+        "post_key", "est_records")
+
+
+def tax_id_corrections(records: DataFrame) -> DataFrame:
+    """The tax ID that a person with a missing or wrong-length one has elsewhere.
+
+    ``records``: clean records with ``tax_cell``, the printed text.  A cell with 11
+    digits is sound.  Records show one person when their name and post keys are
+    equal and not empty.  The suggestion is the tax ID that most of the
+    person's sound records carry (ties: smallest); records whose own tax ID is
+    already that one are left out.
+
+    Sound records are counted per person and tax ID first, so a name that many
+    records share meets the suspect ones as one row.
+    """
+    digits = F.length(F.regexp_replace(F.coalesce("tax_cell", F.lit("")), r"\P{Nd}", ""))
+    keyed = records.withColumns({"name_key": match_key(F.col("name")), "post_key": match_key(F.col("post")), "sound": digits == C.TAX_ID_WIDTH})
+    keyed = keyed.filter("name_key <> '' and post_key <> ''")
+    person = ["name_key", "post_key"]
+    carried = keyed.filter("sound").groupBy(*person, F.col("tax_id").alias("suggested")).agg(F.count("*").alias("n"))
+    best = carried.groupBy(*person).agg(F.min(F.struct(-F.col("n"), "suggested")).alias("best"), F.count("*").alias("n_candidates"))
+    best = best.select(*person, F.col("best.suggested").alias("suggested_tax_id"), (-F.col("best.col1")).alias("n_records"), "n_candidates")
+    return keyed.filter("not sound").join(best, person).filter("suggested_tax_id <> tax_id").select(
+        "report_id", "row_idx", "name", "tax_id", "suggested_tax_id", "n_records", "n_candidates")

@@ -69,6 +69,26 @@ def current_rows(spark: SparkSession, target: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{target}/{name}").join(last, ["report_id", "version"], "left_semi").drop("version")
 
 
+def compact(spark: SparkSession, target: str, new_target: str, tables: tuple[str, ...] = ("records",)) -> None:
+    """Write a copy of the store that holds the current delivery of each report and nothing else.
+
+    Replaced deliveries, landed copies and results of earlier batches are left
+    out; ``tables`` names the results to take along.  The current delivery keeps
+    its landed rows, also if it gave no records, so older ones that arrive later
+    are still ignored.  ``target`` is not changed: go on with ``new_target`` and
+    remove ``target`` once nothing reads it.
+    """
+    version = f"v{uuid.uuid4().hex}"
+    applied = spark.read.parquet(f"{target}/applied")
+    landed = spark.read.parquet(f"{target}/rows").join(applied.select("report_id", "version").distinct(), ["report_id", "version"], "left_semi")
+    current = landed.join(D.current_deliveries(landed).select("report_id", "file_id"), ["report_id", "file_id"], "left_semi")
+    current.drop("version").dropDuplicates(["file_id", "sheet_idx", "row_idx"]).write.parquet(f"{new_target}/rows/version={version}")
+    for name in tables:
+        current_rows(spark, target, name).write.parquet(f"{new_target}/{name}/version={version}")
+    applied.groupBy("report_id").agg(F.max("number").alias("number")).select("report_id", F.lit(version).alias("version"), "number").write.parquet(
+        f"{new_target}/applied")
+
+
 def target_records(spark: SparkSession, target: str) -> DataFrame:
     """Clean records of every report plus the ``file_id`` they came from."""
     return current_rows(spark, target, "records").select(

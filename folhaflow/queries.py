@@ -26,6 +26,7 @@ from folhaflow.operators import summaries as S
 from folhaflow.plans import batch as B
 from folhaflow.plans import corrections as K
 from folhaflow.plans import export as X
+from folhaflow.plans import monthly as MO
 from folhaflow.plans import readback as RB
 from folhaflow.plans import render as RN
 from folhaflow.plans import requests as P
@@ -594,3 +595,30 @@ def export_archive_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = RN.run_folder(spark, "archive-contents")
     B.run_export_batch(spark, data_dir, folder)
     return RB.compare_entries(RB.archive_entries(spark, folder), export_manifest(spark, data_dir))
+
+
+def records_compaction(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
+    """Apply all deliveries in batches, compacting the store after each; return the records it then holds by file."""
+    run = RN.run_folder(spark, "records-compaction")
+    store = os.path.join(run, "store-0")
+    for number, batch in enumerate(U.delivery_batches(T.sheet_rows(spark, data_dir), n_batches), 1):
+        U.apply_batch(spark, batch, store)
+        compacted = os.path.join(run, f"store-{number}")
+        U.compact(spark, store, compacted)
+        store = compacted
+    return spark.read.parquet(f"{store}/records").groupBy("file_id", "report_id").agg(F.count("*").alias("n_records"))
+
+
+def tax_id_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax IDs that people with a missing or wrong-length one have elsewhere."""
+    return L.tax_id_corrections(R.clean_records(ReportContext(spark, data_dir).classified, "tax_cell"))
+
+
+def monthly_archives(spark: SparkSession, data_dir: str, mapping_id: int | None = None, max_lines: int = C.MAX_SHEET_ROWS) -> DataFrame:
+    """Write one archive per report month, a workbook per contract over all companies; where each record went."""
+    return MO.run_monthly_archives(spark, data_dir, RN.run_folder(spark, "monthly-archives"), mapping_id, max_lines)
+
+
+def mapping_upload_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People and money that each uploaded mapping would move between contracts, against the published one."""
+    return UP.review_uploaded_mappings(spark, data_dir, RN.run_folder(spark, "mapping-review"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -39,6 +40,42 @@ def test_nearest_key_is_within_three_edits(spark):
     assert got == {"PORTARIA SUL": ("PORTARIA SU", 1, "A"), "PORTAL": ("PORTAO", 1, "C")}
 
 
+def test_nearest_keys_equal_comparing_all_pairs(spark):
+    rng = random.Random(5)
+    change = lambda k: "".join(rng.choice(["", c + "X", "Y", c, c, c, c, c, c, c, c, c]) for c in k)
+    mapped = sorted({"".join(rng.choices("AB ", k=rng.randint(1, 16))) for _ in range(150)})
+    unmapped = sorted({change(k) for k in mapped} | {"A", "B" * 30} - {""})
+    expected = {}
+    distances = spark.createDataFrame([(u, m) for u in unmapped if u for m in mapped], "u string, m string").select("u", "m", F.levenshtein("u", "m").alias("d"))
+    for r in distances.filter("d <= 3").collect():
+        expected[r.u] = min(expected.get(r.u, (9, "")), (r.d, r.m))
+    got = P.nearest_keys(spark.createDataFrame([(u, 1) for u in unmapped if u], "post_key string, n_records long"),
+                         spark.createDataFrame([(m, "C") for m in mapped], "post_key string, contract string")).collect()
+    assert {r.post_key: (r.distance, r.nearest_key) for r in got} == expected and len(expected) > 100
+
+
+def test_frequent_posts_are_found_among_many_rare_ones(spark):
+    # Made-up keys: 60,000 that occur once or twice, some frequent ones and some just too rare to report.
+    rare = spark.range(90_000).select(F.concat(F.lit("K"), (F.col("id") % 60_000).cast("string")).alias("post_key"))
+    common = {"": 5000, "A": 2000, "B": 1100, "C": 450, "D": 300}
+    rows = rare.unionByName(spark.createDataFrame([(k,) for k, n in common.items() for _ in range(n)], "post_key string")).repartition(7)
+    total = 90_000 + sum(common.values())
+    got = {r.post_key: r.est_records for r in P.frequent_unmapped_posts(rows.withColumn("contract", F.lit("SEM_CONTRATO"))).collect()}
+    assert {k for k, n in common.items() if n > 0.01 * total} <= set(got) <= {k for k, n in common.items() if n >= 0.005 * total}
+    assert all(abs(n - common[k]) <= 0.005 * total for k, n in got.items())
+    assert P.frequent_unmapped_posts(rows.withColumn("contract", F.lit("A"))).count() == 0
+
+
+def test_tax_ids_are_found_elsewhere(spark):
+    rows = [(1, "Ána  Lima", "Sul", "000.000.001-11", "00000000111"), (2, "ANA LIMA", "sul", "00000000111", "00000000111"),
+            (3, "Ana Lima", "SUL", "999.999.999-99", "99999999999"), (4, "ana lima", "Sul", None, ""), (5, "Ana Lima", "Sul", "111", "00000000111"),
+            (6, "Ana Lima", "Norte", "12", "00000000012"), (7, "Bia", "Sul", "1", "00000000001"), (8, None, "Sul", None, ""),
+            (9, "Ana Lima", "Sul", "١٢٣", "123")]
+    records = spark.createDataFrame([("R", *r) for r in rows], "report_id string, row_idx long, name string, post string, tax_cell string, tax_id string")
+    got = {r.row_idx: tuple(r)[3:] for r in P.tax_id_corrections(records).collect()}
+    assert got == {4: ("", "00000000111", 2, 2), 9: ("123", "00000000111", 2, 2)}
+
+
 def test_entry_names_differ_in_every_archive(spark):
     rows = [(1, "R", "07-2026", c, 1, Decimal(1)) for c in ("A", "A (2)", "a", "b", "a (2)")]
     df = spark.createDataFrame(rows, "request_id long, report_id string, suffix string, contract string, n_records long, total_amount decimal(38,6)")

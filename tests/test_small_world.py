@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from folhaflow import queries as Q
 from folhaflow.plans import render as RN
 from folhaflow.plans import upsert as U
+from folhaflow.plans.monthly import run_monthly_archives
 from folhaflow.sources import tables as T
 from folhaflow.sources import xlsx
 from tests.small_world import write_world
@@ -85,6 +86,19 @@ def test_archives_hold_the_workbooks(spark, world):
     assert cells == [["NOME", "CPF", "VALOR"], ["Ana", ANA, "10"], ["Ana", ANA, "5"], [None, "TOTAL", "15"]]
 
 
+def test_months_have_one_archive_each(spark, world, scratch):
+    got = sorted(map(tuple, run_monthly_archives(spark, world, scratch, max_lines=3).collect()))
+    assert got == [("R1", 1, "2026-06", "ALFA", 1, 2), ("R1", 2, "2026-06", "alfa", 1, 2), ("R1", 3, "2026-06", "ALFA", 2, 2),
+                   ("R2", 1, "2026-07", "ALFA", 1, 2), ("R2", 2, "2026-07", "SEM_CONTRATO", 1, 2)]
+    with zipfile.ZipFile(f"{scratch}/archives/RELATORIO VA POR CONTRATO 06-2026.zip") as archive:
+        assert archive.namelist() == ["ALFA      06-2026.xlsx", "alfa (2)      06-2026.xlsx"]
+        rows = [(sheet, cells) for sheet, _, _, cells in xlsx.read_workbook(archive.read("ALFA      06-2026.xlsx"))]
+    head = ["NOME", "CPF", "VALOR"]
+    assert rows == [(0, head), (0, ["Ana", ANA, "10"]), (1, head), (1, ["Ana", ANA, "5"]), (1, [None, "TOTAL", "15"])]
+    with pytest.raises(ValueError):
+        run_monthly_archives(spark, world, scratch, max_lines=2)
+
+
 def test_archives_go_to_a_uri(tmp_path):
     with RN.new_file(f"file://{tmp_path}/new/a.zip") as stream:
         stream.write(b"x")

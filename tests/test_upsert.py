@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from folhaflow import queries as Q
@@ -31,3 +32,25 @@ def test_records_upsert_query_matches_clean_records(spark, sf001):
     got = sorted((r.report_id, r.row_idx, r.amount) for r in Q.records_upsert(spark, sf001).collect())
     want = sorted((r.report_id, r.row_idx, r.amount) for r in Q.clean_records(spark, sf001).collect())
     assert got == want
+
+
+def test_compaction_keeps_current_deliveries_only(spark, scratch):
+    # Made-up deliveries: R1 is corrected, R2's later file has no header; rows land twice.
+    sheet = [["NOME", "CPF", "POSTO", "VALOR"], ["Ana", "1", "Sul", "5,00"], ["Bia", "2", "Sul", "6,00"]]
+    start = dt.datetime(2026, 6, 1)
+    files = {11: ("R1", 1, sheet), 12: ("R1", 2, sheet[:2]), 21: ("R2", 1, sheet), 22: ("R2", 3, [["notes"]]), 31: ("R3", 1, sheet), 13: ("R1", 0, sheet)}
+    batch = lambda *ids: spark.createDataFrame(
+        [(i, files[i][0], "C", "f", start + dt.timedelta(days=files[i][1]), 0, "S", n, cells) for i in ids for n, cells in enumerate(files[i][2])] * 2, T.SHEET_ROWS_SCHEMA)
+    stores = [os.path.join(scratch, f"store-{n}") for n in range(4)]
+    held = lambda store: {r.file_id: r["count"] for r in spark.read.parquet(f"{store}/records").groupBy("file_id").count().collect()}
+    for ids in ((11, 21), (12, 22, 31)):
+        U.apply_batch(spark, batch(*ids), stores[0])
+    assert held(stores[0]) == {11: 2, 21: 2, 12: 1, 31: 2}
+    U.compact(spark, stores[0], stores[1])
+    assert held(stores[1]) == {12: 1, 31: 2} and spark.read.parquet(f"{stores[1]}/rows").count() == 2 + 1 + 3
+    assert _rows(U.target_records(spark, stores[1])) == _rows(U.target_records(spark, stores[0]))
+    U.apply_batch(spark, batch(13, 21), stores[1])  # older deliveries, one of them of a report without records
+    U.compact(spark, stores[1], stores[2])
+    U.compact(spark, stores[2], stores[3])
+    assert held(stores[2]) == held(stores[3]) == {12: 1, 31: 2}
+    assert _rows(U.target_records(spark, stores[3])) == _rows(U.target_records(spark, stores[0]))
