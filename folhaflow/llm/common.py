@@ -58,6 +58,19 @@ def extend(df: DataFrame, make: Callable[[pa.RecordBatch], list[pa.Array]], adde
     return df.mapInArrow(run, StructType([df.schema[c] for c in kept] + new.fields))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
+def set_aside(df: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with its columns of these names renamed, so that a step may add its own; and what gives back all of ``df``'s columns."""
+    other = {c: unused_name(df, f"own_{c}") for c in df.columns if c in names}
+    return df.withColumnsRenamed(other), [F.col(f"`{other.get(c, c)}`").alias(c) for c in df.columns]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file in ``folder`` (default: the ``TOKENIZER_DIR`` setting)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:

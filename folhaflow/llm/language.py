@@ -79,18 +79,18 @@ def fit(languages: list[str], rows: np.ndarray, labels: np.ndarray, steps: int =
 def learn_languages(docs: DataFrame, train_rows: int = 4000) -> LanguageModel:
     """Fit on a bounded sample of the labelled rows: about ``train_rows``, spread evenly over the languages.
 
-    Rows without text or ``lang`` teach nothing.  Rows are chosen by a hash of
-    their text, so reruns agree.  Without any row the model knows no language.
+    Rows without text or ``lang`` teach nothing, and copies of a text in one
+    language count once.  Rows are chosen by a hash of their text, so reruns agree.  Without any row the model knows no language.
     """
     prepare(docs)
-    rows = docs.filter("text is not null and lang is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = docs.filter("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0))
     languages = sorted(counts)
     each = train_rows / len(languages)
     shares = F.create_map(*(F.lit(v) for lang in languages for v in (lang, min(1.0, each / counts[lang]))))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000
+    drawn = F.pmod("key", F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +98,7 @@ def learn_languages(docs: DataFrame, train_rows: int = 4000) -> LanguageModel:
             yield pa.record_batch([batch.column(0), pa.array(made, pa.binary())], names=["lang", "x"])
 
     sample = sorted((r["lang"], bytes(r["x"])) for r in
-                    rows.filter(drawn).mapInArrow(run, "lang string, x binary").collect())
+                    rows.filter(drawn).dropDuplicates(["lang", "key"]).select("lang", "text").mapInArrow(run, "lang string, x binary").collect())
     present = sorted({lang for lang, _ in sample})
     if not present:
         return learn_languages(docs, train_rows * 10)

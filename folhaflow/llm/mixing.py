@@ -87,6 +87,7 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix takes from every document of the data folder."""
-    mixed = mix_sources(table(spark, data_dir, "documents"))
+    """Words that the mix takes from every document of the data folder, good documents first."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mixed = mix_sources(with_quality(docs, table(spark, data_dir, "labels")), F.col("quality_weight"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folhaflow.llm.common import extend, prepare, table, text_bytes
+from folhaflow.llm.common import extend, prepare, table, text_bytes, unused_name
 
 #: Bytes of a gram, bytes of text scanned at once, and bytes under one suffix array.
 GRAM, PIECE, SHARD = 32, 1 << 17, 1 << 20
@@ -295,13 +295,6 @@ def unpacked(text: bytes) -> bytes:
     return pa.decompress(text[8:], size, "zstd", asbytes=True) if size else b""
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """``name``, made longer until no column of ``df`` has it."""
-    while name in {c.lower() for c in df.columns}:
-        name += "_"
-    return name
-
-
 def repeated_starts(docs: DataFrame, packed: DataFrame, length: int = 100) -> DataFrame:
     """``(doc_id, first, last)``: runs of starts whose ``length``-byte string starts earlier elsewhere.
 

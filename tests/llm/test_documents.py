@@ -2,6 +2,7 @@
 
 import dataclasses
 import hashlib
+import math
 import os
 import random
 from collections import defaultdict
@@ -208,6 +209,65 @@ def test_documents_stay_when_none_has_a_language(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
 
 
+def test_a_very_common_text_teaches_its_language_once(spark):
+    rows = [("un texte très commun",) * 1] * 3000 + [(f"le mot {i}",) for i in range(500)]
+    docs = spark.createDataFrame([(t, "fr") for t, in rows] + [(f"the word {i}", "en") for i in range(500)], "text string, lang string")
+    seen = []
+    fit, language.fit = language.fit, lambda names, x, y: seen.append(len(x)) or fit(names, x, y)
+    try:
+        language.learn_languages(docs, 200)
+        language.learn_languages(docs, 100_000)
+    finally:
+        language.fit = fit
+    assert 100 < seen[0] < 320 and seen[1] == 1001
+
+
+def test_mix_takes_good_documents_first(spark):
+    rng = random.Random(9)
+    docs = [(i, "w " * rng.randint(1, 30), "ab"[i % 2], rng.choice([2.0, 1.0, 0.5])) for i in range(3000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string, quality double")
+    got = {r["doc_id"]: r for r in mixing.mix_sources(table, F.col("quality")).collect()}
+    draws = {r[0]: r[1] for r in table.select("doc_id", (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(7)), 11) + 0.5) / 2.0 ** 53).collect()}
+    for source in "ab":
+        own = sorted((-math.log(draws[i]) / q, i, len(t) // 2) for i, t, s, q in docs if s == source)
+        size = sum(n for *_, n in own)
+        epochs, before = got[own[0][1]]["target"] // size, 0
+        for _, i, n in own:
+            assert got[i]["copies"] == epochs + (before + n / 2 <= got[i]["target"] - epochs * size)
+            before += n
+    taken = lambda quality: np.mean([got[i]["copies"] for i, _, s, q in docs if q == quality and s == "a"])
+    assert taken(2.0) > taken(1.0) + 0.1 > taken(0.5) + 0.2
+
+
+def test_pipeline_stages_keep_extra_columns(spark, tmp_path):
+    """Each stage on texts made up for it, with columns named like those that stages add."""
+    extra = ["copies", "copy", "kept", "n_bytes", "n_removed", "n_spans", "score", "lang_pred", "ambiguous", "quality_weight", "times"]
+    passage = "".join(random.Random(1).choices("abcdefgh é", k=150))
+    rows = [(1, "the house and the garden of the town", "en"), (2, "la maison et le jardin de la ville", "fr"), (3, "12 34", "en"),
+            (4, "é" + passage + "ü\ufffd", "fr"), (5, "x" + passage + "ö", "fr"), (6, "the house and the garden of the town", "en")]
+    docs = spark.createDataFrame([(*r, "s", len(r[1]), *(f"{c}{r[0]}" for c in extra)) for r in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"{c} string" for c in extra))
+    spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    def after(stage):
+        out = getattr(corpus_pipeline, stage)(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        found = out.collect()
+        assert all(r[c] == f"{c}{r['doc_id']}" for r in found for c in extra)
+        return {r["doc_id"]: r for r in found}
+
+    assert set(after("keep_languages")) == {1, 2, 4, 5, 6}
+    assert set(after("drop_near_duplicates")) == {1, 2, 3, 4, 5}
+    cut = after("drop_repeated_passages")  # "ü" and "ö" begin with the same byte
+    assert cut[4]["text"] == rows[3][1] and cut[5]["text"] == "x" and cut[5]["n_chars"] == 1 and cut[1]["text"] == cut[6]["text"]
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()
+    assert sorted({r["doc_id"] for r in mixed}) == [1, 2, 3, 4, 5, 6] and mixed[0]["copies"].startswith("copies")
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    texts = [r["text"] for r in pieces.decode_pieces(encoded, tokenizer_file("piece_bpe_32k.model")).collect()]
+    assert sorted(texts) == sorted([rows[0][1], rows[1][1], rows[3][1], "x"])
+
+
 def test_codewords_are_apart():
     for n in (1, 2, 5, 12):
         codes = language.codewords(n)
