@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhaflow.llm.common import table, tokenizer_file
+from folhaflow.llm.common import set_aside, table, tokenizer_file, unused_name
 from folhaflow.llm.language import identify_languages, learn_languages
 from folhaflow.llm.mixing import mix_sources, with_quality
 from folhaflow.llm.pieces import encode_pieces
@@ -29,8 +29,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = learn_languages(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model).filter("lang_pred <> 'und'")
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    plain, own = set_aside(docs, ("lang_pred", "score", "ambiguous"))
+    return identify_languages(plain, model).filter("lang_pred <> 'und'").withColumn("lang", F.col("lang_pred")).select(own)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,21 +42,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document holds; texts left empty go.
 
-    ``n_chars`` follows the text.  Halves of characters that a cut divides become U+FFFD.
+    ``n_chars`` follows the text.  A character that a cut divides goes as a whole.
     """
-    left = remove_repeats(docs).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
-    left = left.filter(F.length("text") > 0)
+    plain, own = set_aside(docs, ("n_bytes", "n_removed", "n_spans", "kept"))
+    # U+FFFD marks divided characters; those that a text has itself are put aside first.
+    mark, other = F.lit("\ufffd"), F.lit("\ufdd0\ufdd1")
+    text = F.make_valid_utf8(F.replace(F.col("kept").cast("string"), mark, other))
+    left = remove_repeats(plain).withColumn("text", F.replace(F.replace(text, mark, F.lit("")), other, mark)).filter(F.length("text") > 0)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    return left.select(own)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target shares; good documents come first."""
-    weighted = with_quality(docs, table(spark, data_dir, "labels"))
-    copies = mix_sources(weighted, F.col("quality_weight")).filter("copies > 0")
-    return (docs.join(copies.select("doc_id", "copies"), "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns))
+    weighted = with_quality(docs.select("doc_id", "source", "text"), table(spark, data_dir, "labels"))
+    times, copy = unused_name(docs, "times"), unused_name(docs, "copy")
+    taken = mix_sources(weighted, F.col("quality_weight")).groupBy("doc_id").agg(F.max("copies").alias(times)).filter(F.col(times) > 0)
+    return docs.join(taken, "doc_id").withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(times)))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
