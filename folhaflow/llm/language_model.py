@@ -1,4 +1,4 @@
-"""Language-model scoring: word counts of the whole corpus and a recurrent network over word classes."""
+"""Language-model scoring: word counts of the whole corpus and a recurrent network over words and their classes."""
 
 from __future__ import annotations
 
@@ -9,14 +9,20 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folhaflow.llm.common import held_out, prepare, table, text_bytes
-from folhaflow.llm.recurrent import Network
+from folhaflow.llm.recurrent import Network, Signs
 
 #: Frequent words known to every task, word classes, and documents that give the network its start.
 HEAD, CLASSES, FIRST_DOCS = 150_000, 32, 2000
+#: Words with weights of their own, and words that the network tells apart within a class.
+READ, SLOTS = 4096, 32
+#: Numbers of the network in one row while tasks' results are averaged, and tasks averaged together.
+PART, TEAM = 8192, 200
 #: Tokens that a task gathers before it trains on them, so that a few long texts do not leave most lanes idle.
 GATHERED = 4_000_000
 #: Smoothing of every count.
@@ -27,12 +33,16 @@ END = b""
 
 @dataclass(frozen=True)
 class Words:
-    """Frequent words with their class and logs; class 0 holds all other words."""
+    """Frequent words with the sign that the network knows them by, and logs; class 0 holds all other words.
+
+    ``log_in_slot`` is a word's share of its slot, which less frequent words of a class share.
+    """
 
     places: dict[bytes, int]
-    classes: np.ndarray
+    signs: np.ndarray
+    known: Signs
     log_count: np.ndarray
-    log_in_class: np.ndarray
+    log_in_slot: np.ndarray
     log_total: float
     log_rest: float
 
@@ -77,10 +87,21 @@ def frequent_words(counts: DataFrame) -> tuple[Words, int]:
     ended = np.array([x[1] == END for x in head], bool)
     share = np.cumsum(np.where(ended, 0, n)) / max(1.0, n[~ended].sum())
     classes = np.where(ended, 1, 2 + np.minimum((share * (CLASSES - 2)).astype(int), CLASSES - 3)).astype(np.int32)
-    mass = np.bincount(classes, n + ADDED, CLASSES)
+    # The most frequent words of each class have a slot and a sign of their own.
+    order = np.argsort(classes, kind="stable")
+    rank = np.empty(len(head), np.int64)
+    rank[order] = np.arange(len(head)) - np.searchsorted(classes[order], classes[order])
+    read = (np.arange(len(head)) < READ) | ended
+    slots = np.where(read & (rank < SLOTS), rank, SLOTS)
+    signs = np.where(read, np.cumsum(read) - 1, read.sum() + classes)
+    mass = np.bincount(classes * (SLOTS + 1) + slots, n + ADDED, CLASSES * (SLOTS + 1)).reshape(CLASSES, SLOTS + 1)
+    mass[0, SLOTS] = 1
+    prior = np.log(np.maximum(mass / np.maximum(mass.sum(axis=1, keepdims=True), 1e-300), 1e-300))
+    known = Signs(np.concatenate([classes[read], np.arange(CLASSES)]).astype(np.int32), np.concatenate([slots[read], np.full(CLASSES, SLOTS)]).astype(np.int32),
+                  np.where(mass > 0, prior, -1e9).astype(np.float32))
     rest = tokens - n.sum() + ADDED * (distinct - len(n) + 1)
-    return Words({x[1]: i for i, x in enumerate(head)}, np.append(classes, 0).astype(np.int32),
-                 np.append(np.log10(n + ADDED), 0), np.append(np.log10((n + ADDED) / mass[classes]), 0),
+    return Words({x[1]: i for i, x in enumerate(head)}, np.append(signs, read.sum()).astype(np.uint16), known,
+                 np.append(np.log10(n + ADDED), 0), np.append(np.log10((n + ADDED) / mass[classes, slots]), 0),
                  float(np.log10(tokens + ADDED * (distinct + 1))), float(np.log10(rest))), int(tokens)
 
 
@@ -101,28 +122,29 @@ def train_network(docs: DataFrame, words: Words) -> Network:
     sc = prepare(docs).sparkContext
     shared = sc.broadcast(words)
     count = docs.count()
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, FIRST_DOCS / max(1, count))
+    docs = docs.select("text", F.xxhash64("text").alias("key"))
+    drawn = F.pmod("key", F.lit(1_000_000)) < 1_000_000 * min(1.0, FIRST_DOCS / max(1, count))
 
-    def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.classes[places(shared.value, t)[1]].astype(np.uint8).tobytes() for t in text_bytes(batch.column(0))]
-            yield pa.record_batch([pa.array(found, pa.binary())], names=["classes"])
+            found = [shared.value.signs[places(shared.value, t)[1]].tobytes() for t in text_bytes(batch.column(0))]
+            yield pa.record_batch([pa.array(found, pa.binary())], names=["signs"])
 
-    first = sorted(bytes(r[0]) for r in docs.filter(drawn).select("text").mapInArrow(classed, "classes binary").collect())
-    network = Network(CLASSES)
+    first = sorted(bytes(r[0]) for r in docs.filter(drawn).dropDuplicates(["key"]).select("text").mapInArrow(signed, "signs binary").collect())
+    network = Network(words.known)
     if first:
         order = np.random.default_rng(1).permutation(len(first))
-        sample = [np.frombuffer(first[i], np.uint8).astype(np.int32) for i in order]
+        sample = [np.frombuffer(first[i], np.uint16).astype(np.int32) for i in order]
         for rate in (0.02, 0.01, 0.005):
             for at in range(0, len(sample), 250):
                 network.train(sample[at:at + 250], rate)
     start = sc.broadcast(network.values)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, tokens, texts, size = Network(CLASSES, values=start.value.copy()), 0, [], 0
+        own, tokens, texts, size = Network(shared.value.known, values=start.value.copy()), 0, [], 0
         for batch in batches:
             for text in text_bytes(batch.column(0)):
-                texts.append(shared.value.classes[places(shared.value, text)[1]].astype(np.uint8))
+                texts.append(shared.value.signs[places(shared.value, text)[1]])
                 size += len(texts[-1])
                 if size >= GATHERED:
                     own.train(texts, 0.001)
@@ -131,16 +153,22 @@ def train_network(docs: DataFrame, words: Words) -> Network:
             own.train(texts, 0.001)
             tokens += size
         if tokens:
-            yield pa.record_batch([pa.array([tokens], pa.int64()), pa.array([own.values], pa.list_(pa.float32()))],
-                                  names=["tokens", "values"])
-
-    learnt = docs.select("text").mapInArrow(learn, "tokens long, values array<float>")
-    means = (learnt.select("tokens", F.posexplode("values")).groupBy("pos")
-             .agg((F.sum(F.col("col") * F.col("tokens")) / F.sum("tokens")).alias("v")).collect())
+            parts = [own.values[at:at + PART].astype(np.float64) * tokens for at in range(0, len(own.values), PART)]
+            yield pa.record_batch([pa.array(np.arange(len(parts))), pa.array(np.full(len(parts), TaskContext.get().partitionId() // TEAM)),
+                                   pa.array(np.full(len(parts), tokens)), pa.array(parts, pa.list_(pa.float64()))], names=["part", "team", "tokens", "total"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.sum([row.values.to_numpy() for chunk in table.column("total").chunks for row in chunk], axis=0)
+        return pa.table({"part": table.column("part")[:1], "tokens": pa.array([pc.sum(table.column("tokens")).as_py()]),
+                         "total": pa.array([total], pa.list_(pa.float64()))})
+
+    shape = "part long, tokens long, total array<double>"
+    learnt = docs.select("text").mapInArrow(learn, "part long, team long, tokens long, total array<double>")
+    sums = learnt.groupBy("part", "team").applyInArrow(add, shape).groupBy("part").applyInArrow(add, shape).collect()
     values = start.value.copy()
-    for r in means:
-        values[r["pos"]] = r["v"]
-    return Network(CLASSES, values=values)
+    for r in sums:
+        values[r["part"] * PART:(r["part"] + 1) * PART] = np.array(r["total"]) / r["tokens"]
+    return Network(words.known, values=values)
 
 
 def score_documents(docs: DataFrame, train: DataFrame) -> DataFrame:
@@ -148,8 +176,9 @@ def score_documents(docs: DataFrame, train: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     ``base_score`` is the smoothed unigram model.  ``score`` multiplies, for
-    each token, the network's probability of the word's class given all of the
-    text before it and the word's share of its class.  A null or empty text
+    each token, the network's probabilities of the word's class and of the word in
+    it, both given all of the text before; words that are too rare for that
+    share a probability by their counts.  A null or empty text
     is one end token.  Repeated ``doc_id`` values are scored as one document.
 
     Frequent words are looked up inside the tasks.  The others go to the table
@@ -169,7 +198,7 @@ def score_documents(docs: DataFrame, train: DataFrame) -> DataFrame:
                 split = [places(known, t) for t in text_bytes(part.column(1))]
                 sizes = np.array([len(p) for _, p in split])
                 flat = np.concatenate([p for _, p in split])
-                logs = network.log_chances([known.classes[p] for _, p in split]) / np.log(10) + known.log_in_class[flat]
+                logs = network.log_chances([known.signs[p] for _, p in split]) / np.log(10) + known.log_in_slot[flat]
                 firsts = np.cumsum(sizes) - sizes
                 sums = [np.add.reduceat(x, firsts) for x in (flat >= 0, known.log_count[flat], logs.astype(np.float64))]
                 rare = np.flatnonzero(flat < 0)

@@ -333,22 +333,51 @@ def test_scores_follow_the_counts_and_beat_them(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) * 0.9
 
 
-def test_network_gradient():
-    from folhaflow.llm.recurrent import Network, streams
-
-    rng = np.random.default_rng(0)
-    net = Network(5, 4)
-    net.values = net.values.astype(np.float64)
-    s = streams([rng.integers(0, 5, n).astype(np.int32) for n in (7, 3, 9, 1)], 5, 3)
-    begin = np.zeros((4, s.given.shape[1]))
+def small_network():
+    """Seven signs in three classes; the last class has words with a slot and others that share one."""
+    from folhaflow.llm.recurrent import Network, Signs
+
+    prior = np.log([[1e-9, 1e-9, 1], [0.7, 0.3, 1e-9], [0.5, 0.2, 0.3]])
+    prior[0, :2] = prior[1, 2] = -1e9
+    net = Network(Signs(np.array([0, 1, 1, 2, 2, 2, 2]), np.array([2, 0, 1, 0, 1, 2, 2]), prior), 4)
+    net.values = np.random.default_rng(1).standard_normal(len(net.values)) * 0.5
+    return net
+
+
+def chances_by_hand(net, text):
+    """Log probabilities of one text's signs, a word at a time."""
+    table, gates, new, out, bias, slots = net.views(net.values)
+    sign, h, state, before, logs = lambda x: x / (1 + np.abs(x)), net.hidden, np.zeros(net.hidden), len(net.signs.classes), []
+    softmax = lambda x: np.exp(x) / np.exp(x).sum()
+    for word in text:
+        given = table[:, before]
+        both = (sign(gates @ state + given[:2 * h]) + 1) / 2
+        fresh = sign(new @ (both[h:] * state) + given[2 * h:])
+        state, before = state + both[:h] * (fresh - state), word
+        kind, slot = net.signs.classes[word], net.signs.slots[word]
+        inside = softmax(slots.reshape(*net.signs.prior.shape, h)[kind] @ state + net.signs.prior[kind])
+        logs.append(np.log(softmax(out @ state + bias[:, 0])[kind]) + np.log(inside[slot]))
+    return logs
+
+
+def test_network_scores_word_by_word():
+    net, rng = small_network(), np.random.default_rng(2)
+    texts = [rng.integers(0, 7, n) for n in (70, 3, 1, 40, 33)]
+    assert net.log_chances(texts) == pytest.approx(np.concatenate([chances_by_hand(net, t) for t in texts]), abs=1e-4)
+    # Two words of one class in exchanged places.
+    one, other = (net.log_chances([np.array(t)]).sum() for t in ([0, 1, 3, 2, 0], [0, 2, 3, 1, 0]))
+    assert abs(one - other) > 1e-3
 
-    def loss():
-        odds = np.hstack(list(net.odds(net.forward(s, 0, begin).after)))
-        wanted = s.wanted.ravel()
-        return -np.log(odds[wanted, np.arange(len(wanted))] / odds.sum(axis=0))[wanted >= 0].mean()
 
-    slope = net.slopes(s, 0, net.forward(s, 0, begin))
-    for i in range(0, len(slope), 7):
+def test_network_gradient():
+    from folhaflow.llm.recurrent import streams
+
+    net, rng = small_network(), np.random.default_rng(0)
+    texts = [rng.integers(0, 7, n).astype(np.int32) for n in (7, 3, 9, 1)]
+    s = streams(texts, 7, 3)
+    loss = lambda: -np.mean(np.concatenate([chances_by_hand(net, t) for t in texts]))
+    slope = net.slopes(s, 0, net.forward(s, 0, np.zeros((4, s.given.shape[1]))))
+    for i in range(0, len(slope), 5):
         kept = net.values[i]
         net.values[i] = kept + 1e-5
         up = loss()
