@@ -60,9 +60,9 @@ def test_written_workbooks_read_back(spark, monkeypatch):
         sheets[sheet].append(cells)
     head = ["NOME", "CPF", "VALOR"]
     assert sheets[0] == [head, ["Ana <&>", "001", "5.5"]]
-    assert sheets[1][:2] == [head, [" Bia 0 ", None, "100"]] and len(sheets[1]) == 302 and sheets[1][-1] == [None, "TOTAL", "9.25"]
+    assert sheets[1][:2] == [head, [" Bia 0 ", "", "100"]] and len(sheets[1]) == 302 and sheets[1][-1] == [None, "TOTAL", "9.25"]
     assert [cells for *_, cells in xlsx.read_workbook(books["B.xlsx"])] == [
-        ["NOME", "CPF", "POSTO", "VALOR"], [None, "2", "Sul", "-0.01"], [None, None, "TOTAL", "-0.01"]]
+        ["NOME", "CPF", "POSTO", "VALOR"], ["", "2", "Sul", "-0.01"], [None, None, "TOTAL", "-0.01"]]
 
 
 def test_workbooks_carry_their_styles(spark):
