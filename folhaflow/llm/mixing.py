@@ -39,11 +39,16 @@ def cyclic_weights(totals: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> D
     return totals.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
 
 
-def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 7) -> DataFrame:
+def word_count() -> Column:
+    """Words of a text; 0 for a null one."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 7, size: Column | None = None) -> DataFrame:
     """How often the mix takes each document: ``copies``, beside sizes and targets.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; a document's size is its
-    number of words (null text: 0).  A source whose target is more than its
+    number of words (null text: 0), or ``size`` if given, and then no text is needed.  A source whose target is more than its
     size gives whole epochs first.  The rest is chosen by exponential keys
     divided by the document's quality (default 1): documents are taken in key
     order while the middle of a document lies within the remaining budget, so
@@ -59,7 +64,7 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 7) -
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     sized = docs.select(
         "doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        (word_count() if size is None else size).alias("size"),
         (-F.log(uniform) / (F.lit(1.0) if quality is None else quality)).alias("key"))
     sized = sized.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES)).checkpoint()
     slices = sized.groupBy("source_key", "slice").agg(F.first("source").alias("source"), F.sum("size").alias("words"))
@@ -86,8 +91,13 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(known, "doc_id", "left").withColumn("quality_weight", weight).drop("quality_label")
 
 
+def mix_by_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """:func:`mix_sources` by labelled quality; words are counted first, so the labels never meet whole texts."""
+    sized = with_quality(docs.select("doc_id", "source", word_count().alias("words")), labels)
+    return mix_sources(sized, F.col("quality_weight"), size=F.col("words"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from every document of the data folder, good documents first."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    mixed = mix_sources(with_quality(docs, table(spark, data_dir, "labels")), F.col("quality_weight"))
+    mixed = mix_by_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
