@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from folhaflow.llm.common import set_aside, table, tokenizer_file, unused_name
 from folhaflow.llm.language import identify_languages, learn_languages
-from folhaflow.llm.mixing import mix_sources, with_quality
+from folhaflow.llm.mixing import mix_by_quality
 from folhaflow.llm.pieces import encode_pieces
 from folhaflow.llm.repeats import remove_repeats
 from folhaflow.llm.simhash import simhash_groups
@@ -56,9 +56,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target shares; good documents come first."""
-    weighted = with_quality(docs.select("doc_id", "source", "text"), table(spark, data_dir, "labels"))
     times, copy = unused_name(docs, "times"), unused_name(docs, "copy")
-    taken = mix_sources(weighted, F.col("quality_weight")).groupBy("doc_id").agg(F.max("copies").alias(times)).filter(F.col(times) > 0)
+    taken = mix_by_quality(docs, table(spark, data_dir, "labels")).groupBy("doc_id").agg(F.max("copies").alias(times)).filter(F.col(times) > 0)
     return docs.join(taken, "doc_id").withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(times)))).select(docs.columns)
 
 
