@@ -32,15 +32,15 @@ START = dt.datetime(2026, 6, 30, 12)
 REQUESTS = [(101, "R1", 2, True), (102, "R2", 2, False), (103, "R4", 2, True), (104, "R9", 2, True), (105, "R1", 3, True)]
 
 
-def sheet_rows() -> list[tuple]:
+def sheet_rows(files: list[tuple] = FILES) -> list[tuple]:
     return [(file, report, company, f"{report}.xlsx", START + dt.timedelta(days=day), 0, "Plan1", i, cells)
-            for file, report, company, rows, day in FILES for i, cells in enumerate(rows)]
+            for file, report, company, rows, day in files for i, cells in enumerate(rows)]
 
 
-def write_world(spark: SparkSession, folder: str) -> str:
+def write_world(spark: SparkSession, folder: str, files: list[tuple] = FILES, uploads: list[tuple] = ()) -> str:
     """Write the four input tables to ``folder``."""
     maps = [(m, START - dt.timedelta(days=10 - m if m < 3 else 30), i, cells) for m, rows in MAPPINGS.items() for i, cells in enumerate(rows)]
     requests = [(i, r, m, START, START.date(), None, None, keep) for i, r, m, keep in REQUESTS]
-    for name, rows in (("va_sheet_rows", sheet_rows()), ("post_mapping_rows", maps), ("export_requests", requests), ("va_workbooks", [])):
+    for name, rows in (("va_sheet_rows", sheet_rows(files)), ("post_mapping_rows", maps), ("export_requests", requests), ("va_workbooks", list(uploads))):
         spark.createDataFrame(rows, T.SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
     return folder
