@@ -124,7 +124,8 @@ class Network:
         table, gates, new, *_ = self.views(self.values)
         given, begins = s.given[at:at + WINDOW], s.begins[at:at + WINDOW]
         h, (steps, width) = self.hidden, given.shape
-        inputs, anew = np.take(table, given, axis=1), begins.any(axis=1).tolist()
+        # All places exist; "clip" only spares numpy the slower check for places out of range.
+        inputs, anew = np.take(table, given, axis=1, mode="clip"), begins.any(axis=1).tolist()
         trace = Trace(*(np.empty((steps, units, width), table.dtype) for units in (h, 2 * h, h, h, h)))
         held = np.empty((2 * h, width), table.dtype)
         for t in range(steps):
@@ -220,7 +221,7 @@ class Network:
             back[:, part] = weights[rows].T @ odds
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        down += np.take(back, place, axis=1).reshape(h, steps, width).transpose(1, 0, 2)
+        down += np.take(back, place, axis=1, mode="clip").reshape(h, steps, width).transpose(1, 0, 2)
         # Factors that do not depend on later steps, for the whole window.
         update, reset = trace.gates[:, :h], trace.gates[:, h:]
         bend = 1 - np.abs(2 * trace.gates - 1)
@@ -252,7 +253,7 @@ class Network:
         given = s.given[at:at + WINDOW].ravel()
         order = np.argsort(given.astype(np.uint16), kind="stable")
         met, firsts = np.unique(given[order], return_index=True)
-        d_table[:, met] = np.add.reduceat(np.take(side_by_side(inputs), order, axis=1), firsts, axis=1)
+        d_table[:, met] = np.add.reduceat(np.take(side_by_side(inputs), order, axis=1, mode="clip"), firsts, axis=1)
         return slope
 
     def train(self, texts: list[np.ndarray], rate: float) -> None:
