@@ -29,13 +29,14 @@ from folhaflow.sources import workbooks as W
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
-def dropped_workbooks(spark: SparkSession, folder: str, files_per_batch: int = 100) -> DataFrame:
+def dropped_workbooks(spark: SparkSession, folder: str, bytes_per_batch: int = 128_000_000) -> DataFrame:
     """Stream of the workbooks that arrive as ``<folder>/<report_id>/<file_id>/<arrival>/<file name>``.
 
-    ``arrival`` counts microseconds since 1970 (UTC).
+    ``arrival`` counts microseconds since 1970 (UTC).  Every batch has a fixed
+    cost, so batches are cut by size: thousands of small workbooks go together.
     """
     found = (spark.readStream.format("binaryFile").schema(BINARY_FILES).option("recursiveFileLookup", True)
-             .option("maxFilesPerTrigger", files_per_batch).load(folder))
+             .option("maxBytesPerTrigger", bytes_per_batch).load(folder))
     part = lambda n: F.element_at(F.split("path", "/"), -n)
     return found.select(part(3).cast("long").alias("file_id"), part(4).alias("report_id"), F.lit(None).cast("string").alias("company"),
                         part(1).alias("file_name"), F.timestamp_micros(part(2).cast("long")).alias("received_at"), "content")
@@ -83,8 +84,8 @@ def export_files(uploads: DataFrame, batch: int, lookup: DataFrame, out_dir: str
     files = land("files", lambda: uploads.drop("content"))
     decoded = land("decoded", lambda: W.decode_workbooks(uploads))
     land("sheet_rows", lambda: W.workbook_sheet_rows(files, decoded))
-    classified = R.classify_rows(D.file_sheet_rows(W.as_deliveries(files, decoded)))
-    records = land("records", lambda: assign_contracts(R.clean_records(classified, "file_id"), lookup)).withColumnRenamed("file_id", "request_id")
+    body = D.file_sheet_rows(W.as_deliveries(files, decoded))
+    records = land("records", lambda: assign_contracts(R.clean_records(R.classify_rows(body), "file_id"), lookup)).withColumnRenamed("file_id", "request_id")
     reports = files.filter(~F.col("report_id").startswith(C.MAPPING_REPORT_PREFIX))
     # The day of arrival in UTC, whatever the session's time zone.
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
@@ -95,7 +96,8 @@ def export_files(uploads: DataFrame, batch: int, lookup: DataFrame, out_dir: str
     contracts = records.groupBy("request_id", "contract").agg(F.count("*").alias("n_records"), F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"))
     manifest = X.export_manifest(contracts.join(names.select("request_id", "suffix"), "request_id"))
     land("archives", lambda: RN.write_archives(RN.export_lines(X.export_rows(records), manifest, names), f"{out_dir}/archive_files"))
-    land("outcomes", lambda: file_outcomes(reports, decoded, classified.select("file_id").distinct(), manifest, names))
+    with_header = R.report_layout(body, reports).filter(R.has_full_layout()).select("file_id")
+    land("outcomes", lambda: file_outcomes(reports, decoded, with_header, manifest, names))
 
 
 def start_folder_exports(uploads: DataFrame, lookup: DataFrame, out_dir: str, checkpoint_location: str,

@@ -82,3 +82,14 @@ def test_dropped_files_are_exported_once(spark, scratch, monkeypatch):
     assert len([d for d in os.listdir(f"{scratch}/out/decoded") if d.startswith("run=")]) == 2
     assert sorted(os.listdir(f"{scratch}/out/archive_files")) == ["1", "6"]
     assert FE.landed_table(spark, f"{scratch}/out", "sheet_rows").count() == 4 + 1 + 1 + 1 + 2
+
+
+def test_many_small_files_go_in_one_batch(spark, scratch):
+    for file_id in range(150):
+        os.makedirs(f"{scratch}/in/R{file_id}/{file_id}/0")
+        with open(f"{scratch}/in/R{file_id}/{file_id}/0/x.xlsx", "wb") as file:
+            file.write(b"made-up junk")
+    lookup = spark.createDataFrame([("SUL", "ALFA")], "post_key string, contract string")
+    FE.start_folder_exports(FE.dropped_workbooks(spark, f"{scratch}/in"), lookup, f"{scratch}/out", f"{scratch}/state").awaitTermination()
+    assert FE.landed_table(spark, f"{scratch}/out", "outcomes").filter("outcome = 'UNREADABLE'").count() == 150
+    assert len([d for d in os.listdir(f"{scratch}/out/files") if d.startswith("run=")]) == 1
