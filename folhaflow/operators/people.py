@@ -2,63 +2,52 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folhaflow import config as C
 from folhaflow.functions.text import match_key
+from folhaflow.llm.components import connected_components
+from folhaflow.session import checkpoint_dir
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 
+def _landed(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new folder below the shared checkpoint folder, in far less room than a checkpoint takes."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/people/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def identity_groups(records: DataFrame) -> DataFrame:
     """Connected components of records linked by tax ID or by (name key, post key).
 
-    Records and link values form a bipartite graph; each round every link
-    value takes the smallest label of its records and every record the
-    smallest label of its link values (min-label propagation), then every
-    record also takes the label of its label's record (label jumping, which
-    shortens long chains quickly; a label always names a record of the same
-    component).  Rounds repeat until no label changes, so the result is
-    exact whatever the chain length.  All steps are grouped aggregates with
-    map-side partial aggregation, so a link value shared by a huge number
-    of records never lands in one task whole.  Lineage is cut every round
-    with ``checkpoint()`` in the session's checkpoint folder.
+    Every tax ID and every (name, post) stands for its smallest record.  A
+    record thus links two of these, mostly one and the same; only links between
+    different ones are followed (see :func:`connected_components`), so the
+    repeated part works on people whose details vary and not on all records.
+    The result is exact whatever the chain length.  Grouping is by aggregates
+    and joins, so a value shared by a huge number of records never lands in
+    one task whole.
 
     Columns: ``report_id, row_idx, group_id`` (``report_id#row_idx`` of the
     smallest record of the component), ``group_size``.
     """
-    node = F.struct("report_id", "row_idx")
-    name_key = match_key(F.col("name"))
-    post_key = match_key(F.col("post"))
-    nodes = records.select(node.alias("node"), "tax_id", name_key.alias("nk"), post_key.alias("pk"))
-    by_tax = nodes.filter(F.col("tax_id") != "").select(
-        "node", F.struct(F.lit("tax").alias("kind"), F.col("tax_id").alias("a"), F.lit("").alias("b")).alias("link")
-    )
-    by_name_post = nodes.filter((F.col("nk") != "") & (F.col("pk") != "")).select(
-        "node", F.struct(F.lit("name").alias("kind"), F.col("nk").alias("a"), F.col("pk").alias("b")).alias("link")
-    )
-    edges = by_tax.unionByName(by_name_post).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        pulled = edges.join(link_label, "link").select("node", "label")
-        step = labels.unionByName(pulled).groupBy("node").agg(F.min("label").alias("label"))
-        of_label = step.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
-        new = (
-            step.join(of_label, "label", "left")
-            .select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") < F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
+    nodes = _landed(records.select(F.struct("report_id", "row_idx").alias("node"), "tax_id",
+                                   match_key(F.col("name")).alias("nk"), match_key(F.col("post")).alias("pk")))
+    by_tax = nodes.filter("tax_id <> ''").groupBy("tax_id").agg(F.min("node").alias("by_tax"))
+    by_post = nodes.filter("nk <> '' and pk <> ''").groupBy("nk", "pk").agg(F.min("node").alias("by_post"))
+    found = _landed(nodes.join(by_tax, "tax_id", "left").join(by_post, ["nk", "pk"], "left").select(
+        "node", F.coalesce("by_tax", "by_post", "node").alias("a"), F.coalesce("by_post", "by_tax", "node").alias("b")))
+    once = found.groupBy("node").agg(F.min("a").alias("first"), F.count("*").alias("n"))
+    # Rows given for the same record belong together as well.
+    repeated = found.join(once.filter("n > 1").select("node", "first"), "node").select(F.col("first").alias("a"), F.col("a").alias("b"))
+    groups = connected_components(found.select("a", "b").union(repeated))
+    labels = once.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
+        "node", F.coalesce("component_id", "first").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     out = labels.join(sizes, "label")
     return out.select(

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from folhaflow.llm.components import connected_components
 from folhaflow.operators import people as P
 from folhaflow.operators.people import identity_groups
 from folhaflow.operators.summaries import contract_amount_stats
@@ -115,3 +116,18 @@ def test_identity_groups_on_a_long_chain(spark):
     df = spark.createDataFrame(rows, "report_id string, row_idx long, name string, tax_id string, post string")
     got = {(r.group_id, r.group_size) for r in identity_groups(df).collect()}
     assert got == {("R#0", 300)}
+
+
+def test_people_whose_details_never_vary_need_no_following(spark, monkeypatch):
+    # Made-up records: 20 people, three times each.
+    rows = [("R", i, f"PESSOA {i % 20}", f"{i % 20:011d}", "POSTO A") for i in range(60)]
+    df = spark.createDataFrame(rows, "report_id string, row_idx long, name string, tax_id string, post string")
+    followed = []
+
+    def components(links):
+        followed.append(links.filter("a <> b").count())
+        return connected_components(links)
+
+    monkeypatch.setattr(P, "connected_components", components)
+    assert {(r.row_idx, r.group_id, r.group_size) for r in identity_groups(df).collect()} == {(i, f"R#{i % 20}", 3) for i in range(60)}
+    assert followed == [0]
