@@ -9,6 +9,7 @@ from xml.etree import ElementTree as ET
 
 from folhaflow.config import ExportStyle
 from folhaflow.plans import render as RN
+from folhaflow.plans.readback import archive_entries
 from folhaflow.sources import workbooks as W
 from folhaflow.sources import xlsx
 from tests import workbook_fixtures as FX
@@ -80,3 +81,22 @@ def test_workbooks_carry_their_styles(spark):
     assert look(total[2])[0] == style.total_format and {look(c)[1].get("rgb") for c in total} == {"FF" + style.total_fill}
     assert [float(c.get("width")) for c in sheet.iter(f"{xlsx.MAIN}col")] == [style.name_width, style.tax_id_width, style.amount_width]
     assert sheet.find(f".//{xlsx.MAIN}pane").get("topLeftCell") == "A2"
+
+
+def test_written_archives_are_read_from_their_paths(spark, scratch):
+    # Made-up lines: three short workbooks in two archives.
+    rows = [(a, n, f"{n}.xlsx", f"T{n}", 3, 1, line, total, "" if total else "Ana", "", None, Decimal(n))
+            for a, n in (("7/a.zip", 1), ("7/a.zip", 2), ("8/a.zip", 1)) for line, total in ((2, False), (3, True))]
+    written = RN.write_archives(spark.createDataFrame(rows, LINES), f"{scratch}/out").cache()
+    assert {(r.archive, r.n_entries) for r in written.collect()} == {("7/a.zip", 2), ("8/a.zip", 1)}
+    listed = written.selectExpr("cast(split(archive, '/')[0] as long) as request_id", "path")
+    assert sorted(tuple(r) for r in archive_entries(listed).collect()) == [
+        (7, "1.xlsx", "T1", 3, 1, 1.0), (7, "2.xlsx", "T2", 3, 1, 2.0), (8, "1.xlsx", "T1", 3, 1, 1.0)]
+
+
+def test_short_workbooks_share_their_fixed_parts(spark):
+    lines = spark.createDataFrame([("a", n, f"{n}.xlsx", "T", 3, 1, 2, True, "", "", None, Decimal(1)) for n in range(500)], LINES)
+    books = RN.workbook_pieces(lines).collect()
+    assert len(books) == 500 and all(zipfile.ZipFile(io.BytesIO(b.content)).testzip() is None for b in books)
+    # The parts that all workbooks share come first, the sheet and its title after them.
+    assert {zipfile.ZipFile(io.BytesIO(b.content)).namelist()[-1] for b in books} == {xlsx.WORKBOOK_PART}
