@@ -82,7 +82,9 @@ def compact(spark: SparkSession, target: str, new_target: str, tables: tuple[str
     applied = spark.read.parquet(f"{target}/applied")
     landed = spark.read.parquet(f"{target}/rows").join(applied.select("report_id", "version").distinct(), ["report_id", "version"], "left_semi")
     current = landed.join(D.current_deliveries(landed).select("report_id", "file_id"), ["report_id", "file_id"], "left_semi")
-    current.drop("version").dropDuplicates(["file_id", "sheet_idx", "row_idx"]).write.parquet(f"{new_target}/rows/version={version}")
+    # A file's rows are much alike: kept together, they take far less room on the way and in the store.
+    together = current.drop("version").repartition("file_id")
+    together.dropDuplicates(["file_id", "sheet_idx", "row_idx"]).write.parquet(f"{new_target}/rows/version={version}")
     for name in tables:
         current_rows(spark, target, name).write.parquet(f"{new_target}/{name}/version={version}")
     applied.groupBy("report_id").agg(F.max("number").alias("number")).select("report_id", F.lit(version).alias("version"), "number").write.parquet(

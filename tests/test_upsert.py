@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from folhaflow import queries as Q
 from folhaflow.context import ReportContext
 from folhaflow.plans import upsert as U
@@ -54,3 +56,15 @@ def test_compaction_keeps_current_deliveries_only(spark, scratch):
     U.compact(spark, stores[2], stores[3])
     assert held(stores[2]) == held(stores[3]) == {12: 1, 31: 2}
     assert _rows(U.target_records(spark, stores[3])) == _rows(U.target_records(spark, stores[0]))
+
+
+def test_compaction_keeps_the_rows_of_a_file_together(spark, scratch):
+    rows = spark.createDataFrame([(f, f"R{f}", "C", "a", dt.datetime(2026, 1, 1), 0, "S", i, ["x"]) for f in range(5) for i in range(50)], T.SHEET_ROWS_SCHEMA)
+    U.apply_batch(spark, rows, f"{scratch}/a")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        U.compact(spark, f"{scratch}/a", f"{scratch}/b")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    places = spark.read.parquet(f"{scratch}/b/rows").select("file_id", F.input_file_name().alias("place")).distinct()
+    assert places.count() == 5
