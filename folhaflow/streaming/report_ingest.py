@@ -20,23 +20,34 @@ from folhaflow.operators.summaries import with_text_and_rank
 from folhaflow.plans import upsert as U
 
 
+def post_figures(records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Figures per report and spelling of a post, with its contract: one lookup for all records of a post."""
+    figures = records.groupBy("report_id", "post").agg(
+        F.count("*").alias("n_records"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
+        F.min("received_at").alias("received_at"), F.min("row_idx").alias("row_idx"))
+    return assign_contracts(figures, lookup)
+
+
 def summary(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Records and money per report and contract."""
-    return assign_contracts(records, lookup).groupBy("report_id", "contract").agg(
-        F.count("*").alias("n_records"), F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"))
+    return post_figures(records, lookup).groupBy("report_id", "contract").agg(
+        F.sum("n_records").alias("n_records"), F.sum("amount").cast(TOTAL_TYPE).alias("total_amount"))
 
 
 def unmapped_posts(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Unmapped post keys per report, with counts, arrival and the first spelling."""
-    unmapped = assign_contracts(records, lookup).filter(F.col("contract") == C.UNMAPPED)
+    unmapped = post_figures(records, lookup).filter(F.col("contract") == C.UNMAPPED)
     return unmapped.groupBy("report_id", "post_key").agg(
-        F.count("*").alias("n_records"), F.min("received_at").alias("received_at"),
+        F.sum("n_records").alias("n_records"), F.min("received_at").alias("received_at"),
         F.min(F.struct("report_id", "row_idx", "post")).alias("example"))
 
 
 def start_report_ingest(rows: DataFrame, out_dir: str, checkpoint_location: str, lookup: DataFrame,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the stream; ``out_dir`` receives the landed rows, records, summaries and unmapped posts."""
+    """Start the stream; ``out_dir`` receives the landed rows, records, summaries and unmapped posts.
+
+    Every batch reads ``lookup`` anew: persist one that is costly to make.
+    """
     derived = {"summary": lambda r: summary(r, lookup), "posts": lambda r: unmapped_posts(r, lookup)}
 
     def apply(batch: DataFrame, batch_id: int) -> None:

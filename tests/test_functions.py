@@ -51,6 +51,8 @@ AMOUNT_CASES = [
     ("1.234.567", "0"),
     ("r$ 5", "0"),
     ("1e3", "1000"),
+    ("75\x85", "75"),
+    ("\u3000R$\xa05,00 ", "5"),
     ("1d", "0"),
     ("inf", "0"),
     ("1_000", "0"),
